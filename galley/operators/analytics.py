@@ -139,8 +139,14 @@ def shingle_sets(df: DataFrame, column: str = "abstract", size: int = SHINGLE_WO
     (words are runs of letters and digits); texts with fewer words have no row."""
     words = F.regexp_extract_all(F.lower(F.col(column)), F.lit(r"[\p{L}\p{N}]+"), 0)
     w = df.select("record_id", words.alias("__w")).where(F.size("__w") >= size)
-    windows = F.transform(F.sequence(F.lit(1), F.size("__w") - (size - 1)),
-                          lambda i: F.array_join(F.slice("__w", i, size), " "))
+    # Window k of the text is word k followed by the next size-1 words: zip the word array with
+    # itself shifted by 1..size-1. Lambdas see only their arguments, so the word array is never
+    # recomputed per element.
+    n = F.size("__w") - (size - 1)
+    windows = F.slice("__w", F.lit(1), n)
+    for shift in range(1, size):
+        windows = F.zip_with(windows, F.slice("__w", F.lit(1 + shift), n),
+                             lambda a, b: F.concat(a, F.lit(" "), b))
     return w.select("record_id", F.array_sort(F.array_distinct(windows)).alias("shingles"))
 
 

@@ -48,6 +48,10 @@ def with_contributors(records: DataFrame, authors: str = "authors",
     folded text (equal ones share a number, NULL last); a contributor is corresponding when its
     folded name equals the folded responsible author.
     """
+    # No lambda below refers to a column other than its own arguments. Catalyst may inline a
+    # column defined in an earlier projection into a lambda body, which would re-parse the whole
+    # list once per element; context such as the affiliation list is passed in through the
+    # accumulator of ``aggregate`` instead.
     body = F.regexp_replace(F.col(authors), "^;+|;+$", "")
     entries = F.split(body, ";")
     parts = F.transform(entries, lambda e: F.split(
@@ -58,29 +62,48 @@ def with_contributors(records: DataFrame, authors: str = "authors",
         _clean_part(F.try_element_at(p, F.lit(2))).alias("short_name"),
         _clean_part(F.try_element_at(p, F.lit(3))).alias("affiliation")))
     kept = F.filter(parsed, lambda x: x["full_name"].isNotNull() & (x["full_name"] != F.lit("")))
-    df = records.withColumn("__entries", kept).withColumn(
-        "__triples", F.transform("__entries", lambda x: F.struct(
-            x["full_name"].alias("f"), x["short_name"].alias("s"), x["affiliation"].alias("a"))))
-    # array_distinct keeps the first occurrence of each triple, so the result is in first-position
-    # order; array_position finds that first occurrence to recover its position.
-    df = df.withColumn("__distinct", F.array_distinct("__triples"))
-    df = df.withColumn("__unique", F.transform("__distinct", lambda t: F.element_at(
-        F.col("__entries"), F.array_position(F.col("__triples"), t).cast("int"))))
-    df = df.withColumn("__affs", F.array_sort(F.array_distinct(F.filter(
-        F.transform("__unique", lambda x: text.fold(x["affiliation"])), lambda a: a.isNotNull()))))
-    responsible_key = text.fold(F.col(responsible))
-    contributors = F.transform("__unique", lambda x, i: F.struct(
-        x["first_pos"].alias("first_pos"),
-        x["full_name"].alias("full_name"),
-        x["short_name"].alias("short_name"),
-        x["affiliation"].alias("affiliation"),
-        (i + 1).cast("bigint").alias("contrib_id"),
-        F.when(x["affiliation"].isNull(), F.size(F.col("__affs")) + 1)
-         .otherwise(F.array_position(F.col("__affs"), text.fold(x["affiliation"])))
-         .cast("bigint").alias("aff_id"),
-        F.coalesce(responsible_key == text.fold(x["full_name"]), F.lit(False)).alias("is_corresponding")))
+    # Exact repeats merge into their first occurrence, so entries stay in first-position order.
+    empty = F.array().cast(kept_type())
+    unique = F.aggregate(kept, empty, lambda acc, x: F.when(
+        F.exists(acc, lambda y: y["full_name"].eqNullSafe(x["full_name"])
+                 & y["short_name"].eqNullSafe(x["short_name"])
+                 & y["affiliation"].eqNullSafe(x["affiliation"])), acc)
+        .otherwise(F.concat(acc, F.array(x))))
+    df = records.withColumn("__unique", unique)
+    affs = F.array_sort(F.array_distinct(F.filter(
+        F.transform("__unique", lambda x: text.fold(x["affiliation"])), lambda a: a.isNotNull())))
+    start = F.struct(affs.alias("affs"), text.fold(F.col(responsible)).alias("key"),
+                     F.array().cast(contributor_type()).alias("out"))
+
+    def step(acc: Column, x: Column) -> Column:
+        folded_aff = text.fold(x["affiliation"])
+        row = F.struct(
+            x["first_pos"].alias("first_pos"),
+            x["full_name"].alias("full_name"),
+            x["short_name"].alias("short_name"),
+            x["affiliation"].alias("affiliation"),
+            (F.size(acc["out"]) + 1).cast("bigint").alias("contrib_id"),
+            F.when(x["affiliation"].isNull(), F.size(acc["affs"]) + 1)
+             .otherwise(F.array_position(acc["affs"], folded_aff)).cast("bigint").alias("aff_id"),
+            F.coalesce(acc["key"] == text.fold(x["full_name"]), F.lit(False)).alias("is_corresponding"))
+        return F.struct(acc["affs"].alias("affs"), acc["key"].alias("key"),
+                        F.concat(acc["out"], F.array(row)).alias("out"))
+
+    contributors = F.aggregate("__unique", start, step, lambda acc: acc["out"])
     df = df.withColumn(target, F.when(F.size("__unique") > 0, contributors))
-    return df.drop("__entries", "__triples", "__distinct", "__unique", "__affs")
+    return df.drop("__unique")
+
+
+def kept_type() -> str:
+    """Type of one parsed author entry, as a DDL string for an array."""
+    return ("array<struct<first_pos:int,full_name:string,short_name:string,"
+            "affiliation:string>>")
+
+
+def contributor_type() -> str:
+    """Type of the contributor array, as a DDL string."""
+    return ("array<struct<first_pos:int,full_name:string,short_name:string,affiliation:string,"
+            "contrib_id:bigint,aff_id:bigint,is_corresponding:boolean>>")
 
 
 def contributor_rows(records: DataFrame, source: str = "contributors",
@@ -144,10 +167,15 @@ def with_bylines(records: DataFrame, source: str = "contributors") -> DataFrame:
         F.when(x["affiliation"].isNotNull(),
                F.concat(F.lit("<sup>"), x["aff_id"].cast("string"), F.lit("</sup>")))
          .otherwise(F.lit(""))))
-    firsts = F.filter(c, lambda x, i: x["affiliation"].isNotNull() & ~F.exists(
-        F.slice(c, F.lit(1), i), lambda y: y["aff_id"] == x["aff_id"]))
-    ordered = F.array_sort(F.transform(firsts, lambda x: F.struct(
-        x["aff_id"].alias("n"), x["affiliation"].alias("a"))))
+    # The first contributor holding each affiliation number gives its spelling. The fold keeps
+    # lambdas free of references to other columns (see ``with_contributors``).
+    firsts = F.aggregate(
+        c, F.array().cast("array<struct<n:bigint,a:string>>"),
+        lambda acc, x: F.when(x["affiliation"].isNull()
+                              | F.exists(acc, lambda y: y["n"] == x["aff_id"]), acc)
+        .otherwise(F.concat(acc, F.array(F.struct(x["aff_id"].alias("n"),
+                                                  x["affiliation"].alias("a"))))))
+    ordered = F.array_sort(firsts)
     aff_list = F.transform(ordered, lambda x: F.concat(
         F.lit("<sup>"), x["n"].cast("string"), F.lit("</sup>"),
         text.escape_text(names.standardize_name(x["a"]))))

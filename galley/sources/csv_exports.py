@@ -14,7 +14,6 @@ import io
 import sys
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,11 +47,14 @@ def split_records(text: str) -> list[list[str | None]]:
 
 
 def _records_of_files(batches):
+    import pyarrow as pa
+
     csv.field_size_limit(sys.maxsize)
-    for pdf in batches:
+    for batch in batches:
         names, rows, counts, fields, exported, received = [], [], [], [], [], []
-        for name, content, exp, rec_at in zip(pdf["file_name"], pdf["content"],
-                                              pdf["exported_us"], pdf["received_us"]):
+        cols = batch.to_pydict()
+        for name, content, exp, rec_at in zip(cols["file_name"], cols["content"],
+                                              cols["exported_us"], cols["received_us"]):
             if content is None:
                 continue
             for i, rec in enumerate(split_records(content)[1:], start=1):
@@ -62,10 +64,11 @@ def _records_of_files(batches):
                 fields.append(rec)
                 exported.append(exp)
                 received.append(rec_at)
-        yield pd.DataFrame({"file_name": names, "row_no": pd.Series(rows, dtype="int32"),
-                            "n_fields": pd.Series(counts, dtype="int32"), "fields": fields,
-                            "exported_us": pd.Series(exported, dtype="Int64"),
-                            "received_us": pd.Series(received, dtype="Int64")})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(names, pa.string()), pa.array(rows, pa.int32()), pa.array(counts, pa.int32()),
+             pa.array(fields, pa.list_(pa.string())), pa.array(exported, pa.int64()),
+             pa.array(received, pa.int64())],
+            names=["file_name", "row_no", "n_fields", "fields", "exported_us", "received_us"])
 
 
 def csv_records(files: DataFrame) -> DataFrame:
@@ -78,14 +81,14 @@ def csv_records(files: DataFrame) -> DataFrame:
         return (F.unix_micros(name) if name in cols else F.lit(None)).cast("bigint")
 
     return files.select("file_name", "content", micros("exported_at").alias("exported_us"),
-                        micros("received_at").alias("received_us")).mapInPandas(
+                        micros("received_at").alias("received_us")).mapInArrow(
         _records_of_files, RECORD_SCHEMA)
 
 
 def whole_text_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read each file of ``folder`` as one value: ``(file_name, content)``, content unchanged
     (byte-order mark, line ends and final newline kept)."""
-    return (spark.read.option("wholetext", "true").text(folder)
+    return (spark.read.text(folder, wholetext=True)
             .select(F.col("_metadata.file_name").alias("file_name"),
                     F.col("value").alias("content")))
 
