@@ -128,3 +128,101 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect, input tables registered as views under their own names). Each
+# constant states what the operator of the same name returns, for the tests to compare against.
+
+CHAPTER_CASE_SQL = ("CASE modality WHEN 'Aprovado para Apresentação Oral' THEN 'Oral' "
+                    "WHEN 'Aprovado para Pôster Impresso' THEN 'Pôster' END")
+
+TOPIC_COUNTS_SQL = f"""
+SELECT {CHAPTER_CASE_SQL} AS chapter, topic, count(*) AS n
+FROM submissions
+GROUP BY ALL
+"""
+
+SECTION_TOTALS_SQL = f"""
+WITH c AS (SELECT {CHAPTER_CASE_SQL} AS chapter FROM submissions)
+SELECT 'chapter' AS level, 'Oral' AS chapter, count(*) FILTER (WHERE chapter = 'Oral') AS n FROM c
+UNION ALL
+SELECT 'chapter', 'Pôster', count(*) FILTER (WHERE chapter = 'Pôster') FROM c
+UNION ALL
+SELECT 'total', NULL, count(*) FROM c
+"""
+
+NUMBER_TOPICS_SQL = f"""
+WITH pairs AS (
+  SELECT DISTINCT {CHAPTER_CASE_SQL} AS chapter, topic FROM submissions
+)
+SELECT chapter, topic,
+       CAST(row_number() OVER (PARTITION BY chapter ORDER BY topic COLLATE pt, topic) AS INTEGER)
+         AS topic_no
+FROM pairs
+WHERE chapter IS NOT NULL AND topic IS NOT NULL
+"""
+
+DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM poster_list"
+
+COLLECT_SORTED_SET_SQL = """
+SELECT record_id,
+       CASE WHEN count(title) > 0 THEN list_sort(list_distinct(list(title))) END AS titles
+FROM poster_list
+WHERE record_id IS NOT NULL
+GROUP BY record_id
+"""
+
+KEY_FREQUENCY_SQL = """
+SELECT 'value' AS level, panel, count(*) AS n
+FROM submissions
+WHERE panel IS NOT NULL AND panel <> ''
+GROUP BY panel
+UNION ALL
+SELECT 'blank', NULL, count(*) FILTER (WHERE panel IS NULL OR panel = '') FROM submissions
+UNION ALL
+SELECT 'total', NULL, count(*) FILTER (WHERE panel IS NOT NULL AND panel <> '') FROM submissions
+"""
+
+DUPLICATE_PROFILE_SQL = """
+SELECT 'oral_list' AS list_name, count(*) AS n_rows, count(DISTINCT record_id) AS n_keys
+FROM oral_list
+UNION ALL
+SELECT 'poster_list', count(*), count(DISTINCT record_id) FROM poster_list
+"""
+
+KEY_COVERAGE_SQL = """
+SELECT 'oral_list' AS list_name, count(*) AS n
+FROM (SELECT DISTINCT record_id FROM submissions) s
+WHERE record_id IN (SELECT record_id FROM oral_list WHERE record_id IS NOT NULL)
+UNION ALL
+SELECT 'poster_list', count(*)
+FROM (SELECT DISTINCT record_id FROM submissions) s
+WHERE record_id IN (SELECT record_id FROM poster_list WHERE record_id IS NOT NULL)
+"""
+
+LABEL_BY_MEMBERSHIP_SQL = """
+SELECT record_id,
+       CASE WHEN record_id IN (SELECT record_id FROM oral_list WHERE record_id IS NOT NULL)
+            THEN 'Oral' ELSE 'Poster' END AS label
+FROM submissions
+"""
+
+TOPIC_DISTRIBUTION_SQL = """
+WITH labelled AS (
+  SELECT topic,
+         CASE WHEN record_id IN (SELECT record_id FROM oral_list WHERE record_id IS NOT NULL)
+              THEN 'Oral' ELSE 'Poster' END AS label
+  FROM submissions
+), counts AS (
+  SELECT topic, count(*) AS n_total,
+         count(*) FILTER (WHERE label = 'Oral') AS n_oral,
+         count(*) FILTER (WHERE label = 'Poster') AS n_poster
+  FROM labelled
+  GROUP BY topic
+)
+SELECT topic,
+       concat_ws(', ', CASE WHEN n_oral > 0 THEN 'Oral ' || n_oral END,
+                       CASE WHEN n_poster > 0 THEN 'Poster ' || n_poster END) AS summary,
+       n_total
+FROM counts
+"""

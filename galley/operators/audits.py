@@ -259,3 +259,46 @@ def source_audit_report(figures: dict[str, DataFrame]) -> DataFrame:
 
 def pub_id_sorted(df: DataFrame) -> list:
     return ids.pub_id_order(F.col("pub_id"))
+
+
+# Reference SQL (DuckDB dialect, input tables registered as views under their own names).
+
+CONFLICTING_DUPLICATES_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{name}' AS list_name, record_id, count(*) AS n_rows,
+       count(DISTINCT {{'t': title, 'a': abstract, 'o': topic, 'm': modality, 'r': responsible,
+                        'u': authors}}) AS n_versions,
+       count(DISTINCT {{'z': title IS NULL, 't': title}}) > 1 AS title_differs
+FROM {name}
+WHERE record_id IS NOT NULL
+GROUP BY record_id
+HAVING count(DISTINCT {{'t': title, 'a': abstract, 'o': topic, 'm': modality, 'r': responsible,
+                        'u': authors}}) > 1""" for name in ("oral_list", "poster_list"))
+
+LIST_SUBMISSION_MISMATCH_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{name}' AS list_name, l.record_id, '{c}' AS column_name, count(*) AS n_rows
+FROM {name} l JOIN submissions s ON l.record_id = s.record_id
+WHERE l.{c} IS DISTINCT FROM s.{c}
+GROUP BY l.record_id""" for name in ("oral_list", "poster_list") for c in LIST_CONTENT)
+
+ORPHAN_LIST_RECORDS_SQL = """
+SELECT 'not_submitted' AS kind, 'oral_list' AS list_name, record_id, count(*) AS n_rows
+FROM oral_list
+WHERE record_id IS NOT NULL AND record_id NOT IN (SELECT record_id FROM submissions)
+GROUP BY record_id
+UNION ALL
+SELECT 'not_submitted', 'poster_list', record_id, count(*)
+FROM poster_list
+WHERE record_id IS NOT NULL AND record_id NOT IN (SELECT record_id FROM submissions)
+GROUP BY record_id
+UNION ALL
+SELECT 'unlisted', NULL, record_id, CAST(0 AS BIGINT)
+FROM submissions
+WHERE record_id NOT IN (SELECT record_id FROM oral_list WHERE record_id IS NOT NULL
+                        UNION SELECT record_id FROM poster_list WHERE record_id IS NOT NULL)
+"""
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null,
+       """ + (f"count(*) FILTER (WHERE regexp_full_match({c}, '[ \\t\\n\\x0B\\f\\r\\xA0]*'))"
+              if c not in ("record_id", "presented_on") else "CAST(0 AS BIGINT)")
+    + " AS n_blank FROM submissions" for c in SUBMISSION_COLUMNS)

@@ -144,3 +144,25 @@ def prepared_key_check(prepared: DataFrame, strict: bool = False) -> DataFrame:
     """Repeated record codes and public identifiers of a prepared table."""
     return unique_key_check(prepared, {"record_id": F.col("record_id"), "pub_id": F.col("pub_id")},
                             strict=strict)
+
+
+# Reference SQL (DuckDB dialect, input tables registered as views under their own names).
+
+RECODE_CATEGORY_SQL = """
+SELECT record_id, modality,
+       CASE modality WHEN 'Aprovado para Apresentação Oral' THEN 'Oral'
+                     WHEN 'Aprovado para Pôster Impresso' THEN 'Pôster' END AS chapter
+FROM submissions
+"""
+
+FILTER_POSTER_CHAPTER_SQL = """
+SELECT record_id, topic, panel
+FROM submissions
+WHERE modality = 'Aprovado para Pôster Impresso'
+"""
+
+LOOKUP_ORAL_LISTED_SQL = """
+SELECT *
+FROM submissions
+WHERE record_id IN (SELECT record_id FROM oral_list WHERE record_id IS NOT NULL)
+"""
