@@ -63,6 +63,26 @@ def build_anchors(prepared: DataFrame) -> DataFrame:
         F.concat(F.lit('<a href="#'), key, F.lit('">'), label, F.lit("</a>")).alias("link"))
 
 
+def with_record_anchors(prepared: DataFrame) -> DataFrame:
+    """Add ``anchor``, the link target of each record: its public identifier without the
+    no-break space, followed by ``-r`` and the record code when several records share that
+    identifier (repeated panels), so every record has exactly one target of its own.
+
+    Identifiers are counted with a partial aggregation; the join back lets adaptive execution
+    broadcast the repeated ones when they are few, or split a hot identifier when they are not.
+    """
+    if "anchor" in prepared.columns:
+        return prepared
+    repeated = (prepared.select("pub_id").where(F.col("pub_id").isNotNull())
+                .groupBy("pub_id").agg(F.count(F.lit(1)).alias("__n"))
+                .where(F.col("__n") > 1).select("pub_id", F.lit(True).alias("__repeated")))
+    base = ids.anchor_key(F.col("pub_id"))
+    return (prepared.join(repeated, "pub_id", "left")
+            .withColumn("anchor", F.when(F.col("__repeated"), F.concat(
+                base, F.lit("-r"), F.col("record_id").cast("string"))).otherwise(base))
+            .drop("__repeated"))
+
+
 def with_bylines(prepared: DataFrame) -> DataFrame:
     """Add contributors and bylines to prepared records; records without authors keep NULLs."""
     return contrib.with_bylines(contrib.with_contributors(prepared))
@@ -86,7 +106,7 @@ def _para(cls: str, content: Column) -> Column:
 def record_paragraphs(df: DataFrame) -> Column:
     """The seven paragraphs of a record block, as an array of strings."""
     pid = F.col("pub_id")
-    anchor = F.concat(F.lit('<p class="abstractid-p"><a name="'), text.escape_attribute(ids.anchor_key(pid)),
+    anchor = F.concat(F.lit('<p class="abstractid-p"><a name="'), text.escape_attribute(F.col("anchor")),
                       F.lit('">'), text.escape_text(pid), F.lit("</a></p>"))
     event = F.concat(F.lit("Apresentação: "), F.concat_ws(
         ", ", F.date_format("presented_on", "dd/MM/yyyy"), text.escape_text(F.col("room")),
@@ -104,7 +124,7 @@ def record_paragraphs(df: DataFrame) -> Column:
 
 def record_blocks(prepared: DataFrame) -> DataFrame:
     """Each record rendered as its seven-paragraph publication block."""
-    df = with_bylines(prepared)
+    df = with_bylines(with_record_anchors(prepared))
     return df.select("chapter", "topic", "pub_id", "record_id",
                      F.array_join(record_paragraphs(df), "").alias("block"))
 
@@ -163,14 +183,14 @@ def author_index(prepared: DataFrame) -> DataFrame:
     Pairs ``(author, identifier)`` are de-duplicated on both columns first, so a prolific
     author's works are spread over many tasks until the final grouping of distinct links.
     """
-    entries = (contrib.with_contributors(prepared)
-               .select("pub_id", F.inline("contributors"))
-               .select(contrib.names.index_name(F.col("full_name")).alias("index_name"), "pub_id")
+    entries = (contrib.with_contributors(with_record_anchors(prepared))
+               .select("pub_id", "anchor", F.inline("contributors"))
+               .select(contrib.names.index_name(F.col("full_name")).alias("index_name"), "pub_id", "anchor")
                .distinct())
     pid = F.col("pub_id")
     prefix = F.substring_index(pid, text.NBSP, 1)
     digits = F.regexp_extract(F.substring(pid, F.length(prefix) + 2, 1 << 30), "^0*([0-9]*)", 1)
-    link = F.concat(F.lit('<a href="#'), text.escape_attribute(ids.anchor_key(pid)), F.lit('">'),
+    link = F.concat(F.lit('<a href="#'), text.escape_attribute(F.col("anchor")), F.lit('">'),
                     text.escape_text(pid), F.lit("</a>"))
     grouped = entries.groupBy("index_name").agg(F.array_sort(F.collect_list(F.struct(
         prefix.alias("a"), F.length(digits).alias("b"), digits.alias("c"), pid.alias("d"),
@@ -189,7 +209,7 @@ def document_body(prepared: DataFrame) -> DataFrame:
     placed last.
     """
     checkpoint_root(prepared.sparkSession)
-    df = with_bylines(prepared)
+    df = with_bylines(with_record_anchors(prepared))
     ch = shown_chapter(F.col("chapter"))
     tp = shown_topic(F.col("topic"))
     keyed = df.select(
