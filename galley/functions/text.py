@@ -120,6 +120,16 @@ def highlight_headings(c: Column, phrases=HEADING_PHRASES) -> Column:
     return F.when(c.contains(HIGHLIGHT_MARKER), c).otherwise(marked)
 
 
+# Code points that XML 1.0 does not allow anywhere in a document, escaped or not: C0 controls
+# other than tab, line feed and carriage return, and the two non-characters U+FFFE and U+FFFF.
+XML_FORBIDDEN_PATTERN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+
+
+def xml_safe(c: Column) -> Column:
+    """Replace every code point that XML 1.0 forbids with a space, so a document always parses."""
+    return F.regexp_replace(c, XML_FORBIDDEN_PATTERN, " ")
+
+
 def stray_control_count(c: Column) -> Column:
     return F.regexp_count(c, F.lit(STRAY_CONTROL_PATTERN)).cast("int")
 

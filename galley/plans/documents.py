@@ -126,7 +126,7 @@ def record_blocks(prepared: DataFrame) -> DataFrame:
     """Each record rendered as its seven-paragraph publication block."""
     df = with_bylines(with_record_anchors(prepared))
     return df.select("chapter", "topic", "pub_id", "record_id",
-                     F.array_join(record_paragraphs(df), "").alias("block"))
+                     text.xml_safe(F.array_join(record_paragraphs(df), "")).alias("block"))
 
 
 def _fixed_chapters(spark: SparkSession, order=ids.CHAPTER_ORDER) -> DataFrame:
@@ -156,8 +156,8 @@ def table_of_contents(prepared: DataFrame) -> DataFrame:
                     text.escape_text(tp), F.lit("</a>"))
     topic_lines = topics.select(
         "__rank", F.lit(1).alias("__part"), F.col("__no").alias("__seq"),
-        F.concat(F.lit("<p>- Tema "), F.col("__no").cast("string"), F.lit(" - "), link, F.lit(" ... "),
-                 F.col("n").cast("string"), F.lit(" resumos</p>")).alias("fragment"))
+        text.xml_safe(F.concat(F.lit("<p>- Tema "), F.col("__no").cast("string"), F.lit(" - "), link,
+                               F.lit(" ... "), F.col("n").cast("string"), F.lit(" resumos</p>"))).alias("fragment"))
     present = counts.groupBy("__rank", "__ch").agg(F.sum("n").alias("__sub"))
     chapters = (_fixed_chapters(spark).join(present, ["__rank", "__ch"], "full_outer")
                 .select("__rank", "__ch", F.coalesce("__sub", F.lit(0)).alias("__sub")))
@@ -195,9 +195,9 @@ def author_index(prepared: DataFrame) -> DataFrame:
     grouped = entries.groupBy("index_name").agg(F.array_sort(F.collect_list(F.struct(
         prefix.alias("a"), F.length(digits).alias("b"), digits.alias("c"), pid.alias("d"),
         link.alias("link")))).alias("__links"))
-    frags = grouped.select("index_name", F.concat(
+    frags = grouped.select("index_name", text.xml_safe(F.concat(
         F.lit("<p>"), text.escape_text(F.col("index_name")), F.lit("..."),
-        F.array_join(F.transform("__links", lambda x: x["link"]), ", "), F.lit("</p>")).alias("fragment"))
+        F.array_join(F.transform("__links", lambda x: x["link"]), ", "), F.lit("</p>"))).alias("fragment"))
     return global_row_number(frags, ids.pt_order(F.col("index_name"))).select("pos", "fragment")
 
 
@@ -225,7 +225,8 @@ def document_body(prepared: DataFrame) -> DataFrame:
         F.lit(1).alias("k_doc"), "k_ch", F.lit(1).alias("k_chs"), "k_tnull", "k_tcoll", "k_t",
         F.lit(1).alias("k_ts"), prefix.alias("k_p"), F.length(digits).alias("k_dl"), digits.alias("k_d"),
         F.col("pub_id").alias("k_id"), F.col("record_id").alias("k_r"),
-        F.posexplode("__paras").alias("k_line", "fragment"))
+        F.posexplode("__paras").alias("k_line", "__raw")).withColumn(
+        "fragment", text.xml_safe(F.col("__raw"))).drop("__raw")
     topics = keyed.select("k_ch", "k_tnull", "k_tcoll", "k_t", "__ch", "__tp").distinct()
     t_anchor = F.concat(F.lit('<h2><a name="'), topic_key(F.col("__ch"), F.col("__tp")), F.lit('">'),
                         text.escape_text(F.col("__tp")), F.lit("</a></h2>"))
@@ -274,7 +275,8 @@ def xml_dump(prepared: DataFrame) -> DataFrame:
         element("abstract", F.col("abstract_xml")),
         F.lit("</article>"), element("metadata_json", text.escape_text(F.col("metadata"))),
         F.lit("</article-dump>"))
-    body = with_meta.select(F.lit(1).alias("__part"), F.col("record_id").alias("__k"), article.alias("fragment"))
+    body = with_meta.select(F.lit(1).alias("__part"), F.col("record_id").alias("__k"),
+                            text.xml_safe(article).alias("fragment"))
     ends = prepared.sparkSession.range(1).select(F.inline(F.array(
         F.struct(F.lit(0).alias("__part"), F.lit(None).cast("bigint").alias("__k"), F.lit("<dumps>").alias("fragment")),
         F.struct(F.lit(2).alias("__part"), F.lit(None).cast("bigint").alias("__k"), F.lit("</dumps>").alias("fragment")))))
