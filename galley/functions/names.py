@@ -76,7 +76,7 @@ def citation_parts(full_name: Column, short_name: Column) -> tuple[Column, Colum
     others = F.slice(tokens, F.lit(1), n - 1)
     short_initials = F.regexp_replace(
         F.array_join(F.slice(tokens, F.lit(2), F.greatest(n - 1, F.lit(0))), ""), "[.,; ]+", "")
-    kept = F.filter(F.transform(others, lambda t: F.regexp_replace(t, "^[. ,;]+|[. ,;]+$", "")),
+    kept = F.filter(F.transform(others, lambda t: F.regexp_replace(t, "^[. ,;]+|[. ,;]+\\z", "")),
                     lambda t: ~F.upper(t).isin(*NO_INITIAL_PARTICLES))
     full_initials = F.when(F.size(kept) == 0, F.lit("?")).otherwise(
         F.array_join(F.transform(kept, lambda t: F.upper(F.substring(t, 1, 1))), ""))

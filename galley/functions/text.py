@@ -72,7 +72,7 @@ def fold(c: Column) -> Column:
 
 def strip_spaces(c: Column) -> Column:
     """Remove leading and trailing U+0020 only (tabs and no-break spaces stay)."""
-    return F.regexp_replace(c, "^ +| +$", "")
+    return F.regexp_replace(c, "^ +| +\\z", "")
 
 
 def collapse_space(c: Column) -> Column:

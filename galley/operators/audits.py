@@ -151,7 +151,7 @@ def incomplete_records(submissions: DataFrame, has_contributors: DataFrame) -> D
 
 
 # A well-formed contact address: local part, ``@``, two or more dot-separated domain labels.
-EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+$"
+EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+\z"
 
 
 def invalid_emails(df: DataFrame, column: str = "email") -> DataFrame:
@@ -166,7 +166,7 @@ def column_null_profile(df: DataFrame, columns=SUBMISSION_COLUMNS) -> DataFrame:
     for c in columns:
         aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"{c}__null"))
         if types[c] == "string":
-            blank = F.col(c).rlike(r"^[ \t\n\x0B\f\r\u00A0]*$")
+            blank = F.col(c).rlike(r"^[ \t\n\x0B\f\r\u00A0]*\z")
             aggs.append(F.count(F.when(blank, 1)).alias(f"{c}__blank"))
         else:
             aggs.append(F.lit(0).cast("bigint").alias(f"{c}__blank"))
@@ -216,7 +216,7 @@ def title_key(c):
     k = F.lower(text.nfc(c))
     k = F.regexp_replace(k, r"[ \t\n\x0B\f\r\u00A0]+", " ")
     k = F.btrim(k, F.lit(" "))
-    return F.regexp_replace(k, r"\.+$", "")
+    return F.regexp_replace(k, r"\.+\z", "")
 
 
 def duplicate_titles(submissions: DataFrame) -> DataFrame:
@@ -228,7 +228,7 @@ def duplicate_titles(submissions: DataFrame) -> DataFrame:
 
 
 def country_distribution(submissions: DataFrame) -> DataFrame:
-    key = text.unaccent(F.upper(F.regexp_replace(F.col("country"), r"^[ \t\n\x0B\f\r\u00A0]+|[ \t\n\x0B\f\r\u00A0]+$", "")))
+    key = text.unaccent(F.upper(F.regexp_replace(F.col("country"), r"^[ \t\n\x0B\f\r\u00A0]+|[ \t\n\x0B\f\r\u00A0]+\z", "")))
     keyed = submissions.select(F.when(key == "", F.lit(None)).otherwise(key).alias("country_key"))
     return keyed.groupBy("country_key").agg(F.count(F.lit(1)).alias("n"))
 
@@ -302,3 +302,53 @@ COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
        """ + (f"count(*) FILTER (WHERE regexp_full_match({c}, '[ \\t\\n\\x0B\\f\\r\\xA0]*'))"
               if c not in ("record_id", "presented_on") else "CAST(0 AS BIGINT)")
     + " AS n_blank FROM submissions" for c in SUBMISSION_COLUMNS)
+
+INVALID_EMAILS_SQL = r"""
+SELECT record_id, email
+FROM submissions
+WHERE email IS NOT NULL
+  AND NOT regexp_full_match(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+')
+"""
+
+COUNTRY_DISTRIBUTION_SQL = r"""
+SELECT NULLIF(strip_accents(upper(regexp_replace(country,
+         '^[ \t\n\x0B\f\r\x{A0}]+|[ \t\n\x0B\f\r\x{A0}]+$', '', 'g'))), '') AS country_key,
+       count(*) AS n
+FROM submissions
+GROUP BY ALL
+"""
+
+ROOM_SCHEDULE_CONFLICTS_SQL = """
+SELECT presented_on, room, time_slot, count(*) AS n, list_sort(list(record_id)) AS record_ids
+FROM submissions
+WHERE modality = 'Aprovado para Apresentação Oral'
+  AND presented_on IS NOT NULL AND room IS NOT NULL AND time_slot IS NOT NULL
+GROUP BY ALL
+HAVING count(*) >= 2
+"""
+
+CONTROL_CHAR_AUDIT_SQL = r"""
+WITH marked AS (
+  SELECT record_id, abstract,
+         CAST(length(abstract)
+              - length(regexp_replace(abstract, '[\x00-\x08\x0B\x0C\x0E-\x1F\x7F-\x{9F}]', '', 'g'))
+              AS INTEGER) AS n_bad
+  FROM submissions
+)
+SELECT record_id, n_bad,
+       regexp_replace(abstract, '[\x00-\x08\x0B\x0C\x0E-\x1F\x7F-\x{9F}]', ' ', 'g') AS cleaned
+FROM marked
+WHERE n_bad > 0
+"""
+
+HEADING_FREQUENCY_SQL = r"""
+WITH firsts AS (
+  SELECT regexp_extract(abstract, '[^ \t\n\x0B\f\r:,;.]+:|[A-Z]{2,}') AS token
+  FROM submissions
+  WHERE abstract IS NOT NULL
+), counts AS (
+  SELECT token, count(*) AS n FROM firsts WHERE token <> '' GROUP BY token
+)
+SELECT token, n, CAST(row_number() OVER (ORDER BY n DESC, token) AS INTEGER) AS rank
+FROM counts
+"""

@@ -33,7 +33,7 @@ SUSPECT_NAME_LENGTH = 50
 
 def _clean_part(c: Column) -> Column:
     """Drop leading and trailing spaces and ``,.;/`` from one part of an author entry."""
-    return F.regexp_replace(c, "^[ ,.;/]+|[ ,.;/]+$", "")
+    return F.regexp_replace(c, "^[ ,.;/]+|[ ,.;/]+\\z", "")
 
 
 def with_contributors(records: DataFrame, authors: str = "authors",
@@ -52,10 +52,10 @@ def with_contributors(records: DataFrame, authors: str = "authors",
     # column defined in an earlier projection into a lambda body, which would re-parse the whole
     # list once per element; context such as the affiliation list is passed in through the
     # accumulator of ``aggregate`` instead.
-    body = F.regexp_replace(F.col(authors), "^;+|;+$", "")
+    body = F.regexp_replace(F.col(authors), "^;+|;+\\z", "")
     entries = F.split(body, ";")
     parts = F.transform(entries, lambda e: F.split(
-        F.regexp_replace(text.strip_spaces(e), "^/+|/+$", ""), "/"))
+        F.regexp_replace(text.strip_spaces(e), "^/+|/+\\z", ""), "/"))
     parsed = F.transform(parts, lambda p, i: F.struct(
         (i + 1).cast("int").alias("first_pos"),
         _clean_part(F.try_element_at(p, F.lit(1))).alias("full_name"),

@@ -141,9 +141,9 @@ def _field(i: int) -> Column:
 
 def _reason(width: int) -> Column:
     rid = _field(0)
-    rid_ok = rid.isNotNull() & rid.rlike("^[0-9]+$") & rid.try_cast("bigint").isNotNull()
+    rid_ok = rid.isNotNull() & rid.rlike("^[0-9]+\\z") & rid.try_cast("bigint").isNotNull()
     day = _field(SUBMISSION_COLUMNS.index("presented_on"))
-    day_ok = day.isNull() | (day.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    day_ok = day.isNull() | (day.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z")
                              & F.try_to_date(day, "yyyy-MM-dd").isNotNull())
     return (F.when(F.col("n_fields") != width, F.lit("ragged"))
             .when(~rid_ok, F.lit("bad_record_id"))

@@ -25,16 +25,16 @@ def parse_authors(authors, responsible):
     """The contributor rules, one record at a time."""
     if authors is None:
         return []
-    body = re.sub(r"^;+|;+$", "", authors)
+    body = re.sub(r"^;+|;+\Z", "", authors)
     parsed = []
     for pos, entry in enumerate(body.split(";"), start=1):
-        entry = re.sub(r"^/+|/+$", "", re.sub(r"^ +| +$", "", entry))
+        entry = re.sub(r"^/+|/+\Z", "", re.sub(r"^ +| +\Z", "", entry))
         parts = entry.split("/")
 
         def part(k):
             if k >= len(parts):
                 return None
-            return re.sub(r"^[ ,.;/]+|[ ,.;/]+$", "", parts[k])
+            return re.sub(r"^[ ,.;/]+|[ ,.;/]+\Z", "", parts[k])
 
         full, short, aff = part(0), part(1), part(2)
         if full:

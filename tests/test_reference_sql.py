@@ -36,6 +36,11 @@ CASES = {
     "list_submission_mismatch": (jobs.list_submission_mismatch, audits.LIST_SUBMISSION_MISMATCH_SQL),
     "orphan_list_records": (jobs.orphan_list_records, audits.ORPHAN_LIST_RECORDS_SQL),
     "column_null_profile": (jobs.column_null_profile, audits.COLUMN_NULL_PROFILE_SQL),
+    "invalid_emails": (jobs.invalid_emails, audits.INVALID_EMAILS_SQL),
+    "country_distribution": (jobs.country_distribution, audits.COUNTRY_DISTRIBUTION_SQL),
+    "room_schedule_conflicts": (jobs.room_schedule_conflicts, audits.ROOM_SCHEDULE_CONFLICTS_SQL),
+    "control_char_audit": (jobs.control_char_audit, audits.CONTROL_CHAR_AUDIT_SQL),
+    "heading_frequency": (jobs.heading_frequency, audits.HEADING_FREQUENCY_SQL),
 }
 
 
