@@ -352,3 +352,80 @@ WITH firsts AS (
 SELECT token, n, CAST(row_number() OVER (ORDER BY n DESC, token) AS INTEGER) AS rank
 FROM counts
 """
+
+PANEL_COUNT_RECONCILIATION_SQL = """
+WITH sheet AS (
+  SELECT panel, CAST(sum(n) AS BIGINT) AS sheet_n
+  FROM panel_counts
+  WHERE panel NOT IN ('(em branco)', 'Total')
+  GROUP BY panel
+), present AS (
+  SELECT panel, count(*) AS actual_n
+  FROM submissions
+  WHERE panel IS NOT NULL AND panel <> ''
+  GROUP BY panel
+)
+SELECT coalesce(s.panel, d.panel) AS panel, s.sheet_n, d.actual_n,
+       CASE WHEN s.panel IS NULL THEN 'not_in_sheet'
+            WHEN d.panel IS NULL THEN 'not_in_data'
+            WHEN s.sheet_n = d.actual_n THEN 'match'
+            ELSE 'count_differs' END AS status
+FROM sheet s FULL OUTER JOIN present d ON s.panel = d.panel
+"""
+
+LIST_MODALITY_MISMATCH_SQL = """
+WITH oral AS (SELECT DISTINCT record_id FROM oral_list WHERE record_id IS NOT NULL),
+poster AS (SELECT DISTINCT record_id FROM poster_list WHERE record_id IS NOT NULL),
+subs AS (
+  SELECT record_id, modality,
+         CASE modality WHEN 'Aprovado para Apresentação Oral' THEN 'Oral'
+                       WHEN 'Aprovado para Pôster Impresso' THEN 'Pôster' END AS chapter
+  FROM submissions
+)
+SELECT 'oral_list' AS list_name, s.record_id, s.chapter, s.modality,
+       s.record_id IN (SELECT record_id FROM poster) AS in_both
+FROM oral o JOIN subs s ON o.record_id = s.record_id
+WHERE s.chapter IS NULL OR s.chapter <> 'Oral'
+UNION ALL
+SELECT 'poster_list', s.record_id, s.chapter, s.modality,
+       s.record_id IN (SELECT record_id FROM oral)
+FROM poster p JOIN subs s ON p.record_id = s.record_id
+WHERE s.chapter IS NULL OR s.chapter <> 'Pôster'
+"""
+
+SOURCE_AUDIT_REPORT_SQL = """
+WITH listed AS (
+  SELECT record_id FROM oral_list WHERE record_id IS NOT NULL
+  UNION SELECT record_id FROM poster_list WHERE record_id IS NOT NULL
+), conflicts AS (
+  SELECT 'oral' AS l, record_id FROM oral_list WHERE record_id IS NOT NULL GROUP BY record_id
+  HAVING count(DISTINCT {'t': title, 'a': abstract, 'o': topic, 'm': modality, 'r': responsible,
+                         'u': authors}) > 1
+  UNION ALL
+  SELECT 'poster', record_id FROM poster_list WHERE record_id IS NOT NULL GROUP BY record_id
+  HAVING count(DISTINCT {'t': title, 'a': abstract, 'o': topic, 'm': modality, 'r': responsible,
+                         'u': authors}) > 1
+)
+SELECT 'oral_rows' AS metric, count(*) AS value FROM oral_list
+UNION ALL SELECT 'oral_keys', count(DISTINCT record_id) FROM oral_list
+UNION ALL SELECT 'poster_rows', count(*) FROM poster_list
+UNION ALL SELECT 'poster_keys', count(DISTINCT record_id) FROM poster_list
+UNION ALL SELECT 'submissions', count(*) FROM submissions
+UNION ALL SELECT 'in_oral', count(DISTINCT record_id) FROM submissions
+  WHERE record_id IN (SELECT record_id FROM oral_list WHERE record_id IS NOT NULL)
+UNION ALL SELECT 'in_poster', count(DISTINCT record_id) FROM submissions
+  WHERE record_id IN (SELECT record_id FROM poster_list WHERE record_id IS NOT NULL)
+UNION ALL SELECT 'oral_conflicts', count(*) FROM conflicts WHERE l = 'oral'
+UNION ALL SELECT 'poster_conflicts', count(*) FROM conflicts WHERE l = 'poster'
+UNION ALL SELECT 'oral_orphans', count(DISTINCT record_id) FROM oral_list
+  WHERE record_id IS NOT NULL AND record_id NOT IN (SELECT record_id FROM submissions)
+UNION ALL SELECT 'poster_orphans', count(DISTINCT record_id) FROM poster_list
+  WHERE record_id IS NOT NULL AND record_id NOT IN (SELECT record_id FROM submissions)
+UNION ALL SELECT 'unlisted', count(*) FROM submissions
+  WHERE record_id NOT IN (SELECT record_id FROM listed)
+UNION ALL SELECT 'unmapped_chapter', count(*) FROM submissions
+  WHERE modality IS NULL
+     OR modality NOT IN ('Aprovado para Apresentação Oral', 'Aprovado para Pôster Impresso')
+UNION ALL SELECT 'no_topic', count(*) FROM submissions WHERE topic IS NULL
+UNION ALL SELECT 'no_authors', count(*) FROM submissions WHERE authors IS NULL
+"""

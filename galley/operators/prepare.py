@@ -166,3 +166,14 @@ SELECT *
 FROM submissions
 WHERE record_id IN (SELECT record_id FROM oral_list WHERE record_id IS NOT NULL)
 """
+
+UPDATE_TOPIC_FROM_POSTER_LIST_SQL = """
+WITH updates AS (
+  SELECT record_id, min(topic) AS topic
+  FROM poster_list
+  WHERE record_id IS NOT NULL
+  GROUP BY record_id
+)
+SELECT s.record_id, CASE WHEN u.record_id IS NOT NULL THEN u.topic ELSE s.topic END AS topic
+FROM submissions s LEFT JOIN updates u ON s.record_id = u.record_id
+"""

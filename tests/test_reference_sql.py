@@ -32,6 +32,7 @@ CASES = {
     "recode_category": (jobs.recode_category, prepare.RECODE_CATEGORY_SQL),
     "filter_chapter": (jobs.filter_chapter, prepare.FILTER_POSTER_CHAPTER_SQL),
     "lookup_records": (jobs.lookup_records, prepare.LOOKUP_ORAL_LISTED_SQL),
+    "update_from": (jobs.update_from, prepare.UPDATE_TOPIC_FROM_POSTER_LIST_SQL),
     "conflicting_duplicates": (jobs.conflicting_duplicates, audits.CONFLICTING_DUPLICATES_SQL),
     "list_submission_mismatch": (jobs.list_submission_mismatch, audits.LIST_SUBMISSION_MISMATCH_SQL),
     "orphan_list_records": (jobs.orphan_list_records, audits.ORPHAN_LIST_RECORDS_SQL),
@@ -41,6 +42,9 @@ CASES = {
     "room_schedule_conflicts": (jobs.room_schedule_conflicts, audits.ROOM_SCHEDULE_CONFLICTS_SQL),
     "control_char_audit": (jobs.control_char_audit, audits.CONTROL_CHAR_AUDIT_SQL),
     "heading_frequency": (jobs.heading_frequency, audits.HEADING_FREQUENCY_SQL),
+    "panel_count_reconciliation": (jobs.panel_count_reconciliation, audits.PANEL_COUNT_RECONCILIATION_SQL),
+    "list_modality_mismatch": (jobs.list_modality_mismatch, audits.LIST_MODALITY_MISMATCH_SQL),
+    "source_audit_report": (jobs.source_audit_report, audits.SOURCE_AUDIT_REPORT_SQL),
 }
 
 
