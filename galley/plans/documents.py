@@ -64,23 +64,25 @@ def build_anchors(prepared: DataFrame) -> DataFrame:
 
 
 def with_record_anchors(prepared: DataFrame) -> DataFrame:
-    """Add ``anchor``, the link target of each record: its public identifier without the
-    no-break space, followed by ``-r`` and the record code when several records share that
-    identifier (repeated panels), so every record has exactly one target of its own.
+    """Add ``anchor``, the link target of each record in the body: its public identifier without
+    the no-break space. When several records share an identifier (repeated panels), the one
+    with the lowest record code keeps that target and the others get ``-r`` plus their record
+    code, so links to the identifier resolve to exactly one record.
 
     Identifiers are counted with a partial aggregation; the join back lets adaptive execution
     broadcast the repeated ones when they are few, or split a hot identifier when they are not.
     """
     if "anchor" in prepared.columns:
         return prepared
-    repeated = (prepared.select("pub_id").where(F.col("pub_id").isNotNull())
-                .groupBy("pub_id").agg(F.count(F.lit(1)).alias("__n"))
-                .where(F.col("__n") > 1).select("pub_id", F.lit(True).alias("__repeated")))
+    repeated = (prepared.select("pub_id", "record_id").where(F.col("pub_id").isNotNull())
+                .groupBy("pub_id").agg(F.count(F.lit(1)).alias("__n"), F.min("record_id").alias("__first"))
+                .where(F.col("__n") > 1).select("pub_id", "__first"))
     base = ids.anchor_key(F.col("pub_id"))
+    later = F.col("__first").isNotNull() & (F.col("record_id") != F.col("__first"))
     return (prepared.join(repeated, "pub_id", "left")
-            .withColumn("anchor", F.when(F.col("__repeated"), F.concat(
+            .withColumn("anchor", F.when(later, F.concat(
                 base, F.lit("-r"), F.col("record_id").cast("string"))).otherwise(base))
-            .drop("__repeated"))
+            .drop("__first"))
 
 
 def with_bylines(prepared: DataFrame) -> DataFrame:
@@ -183,14 +185,14 @@ def author_index(prepared: DataFrame) -> DataFrame:
     Pairs ``(author, identifier)`` are de-duplicated on both columns first, so a prolific
     author's works are spread over many tasks until the final grouping of distinct links.
     """
-    entries = (contrib.with_contributors(with_record_anchors(prepared))
-               .select("pub_id", "anchor", F.inline("contributors"))
-               .select(contrib.names.index_name(F.col("full_name")).alias("index_name"), "pub_id", "anchor")
+    entries = (contrib.with_contributors(prepared)
+               .select("pub_id", F.inline("contributors"))
+               .select(contrib.names.index_name(F.col("full_name")).alias("index_name"), "pub_id")
                .distinct())
     pid = F.col("pub_id")
     prefix = F.substring_index(pid, text.NBSP, 1)
     digits = F.regexp_extract(F.substring(pid, F.length(prefix) + 2, 1 << 30), "^0*([0-9]*)", 1)
-    link = F.concat(F.lit('<a href="#'), text.escape_attribute(F.col("anchor")), F.lit('">'),
+    link = F.concat(F.lit('<a href="#'), text.escape_attribute(ids.anchor_key(pid)), F.lit('">'),
                     text.escape_text(pid), F.lit("</a>"))
     grouped = entries.groupBy("index_name").agg(F.array_sort(F.collect_list(F.struct(
         prefix.alias("a"), F.length(digits).alias("b"), digits.alias("c"), pid.alias("d"),
