@@ -105,10 +105,12 @@ def _para(cls: str, content: Column) -> Column:
         F.concat(F.lit(f'<p class="{cls}">'), content, F.lit("</p>")))
 
 
-def record_paragraphs(df: DataFrame) -> Column:
-    """The seven paragraphs of a record block, as an array of strings."""
+def record_paragraphs(df: DataFrame, target: Column | None = None) -> Column:
+    """The seven paragraphs of a record block, as an array of strings. ``target`` is the anchor
+    name; by default the public identifier without its no-break space."""
     pid = F.col("pub_id")
-    anchor = F.concat(F.lit('<p class="abstractid-p"><a name="'), text.escape_attribute(F.col("anchor")),
+    target = ids.anchor_key(pid) if target is None else target
+    anchor = F.concat(F.lit('<p class="abstractid-p"><a name="'), text.escape_attribute(target),
                       F.lit('">'), text.escape_text(pid), F.lit("</a></p>"))
     event = F.concat(F.lit("Apresentação: "), F.concat_ws(
         ", ", F.date_format("presented_on", "dd/MM/yyyy"), text.escape_text(F.col("room")),
@@ -126,9 +128,9 @@ def record_paragraphs(df: DataFrame) -> Column:
 
 def record_blocks(prepared: DataFrame) -> DataFrame:
     """Each record rendered as its seven-paragraph publication block."""
-    df = with_bylines(with_record_anchors(prepared))
+    df = with_bylines(prepared)
     return df.select("chapter", "topic", "pub_id", "record_id",
-                     text.xml_safe(F.array_join(record_paragraphs(df), "")).alias("block"))
+                     F.array_join(record_paragraphs(df), "").alias("block"))
 
 
 def _fixed_chapters(spark: SparkSession, order=ids.CHAPTER_ORDER) -> DataFrame:
@@ -158,8 +160,8 @@ def table_of_contents(prepared: DataFrame) -> DataFrame:
                     text.escape_text(tp), F.lit("</a>"))
     topic_lines = topics.select(
         "__rank", F.lit(1).alias("__part"), F.col("__no").alias("__seq"),
-        text.xml_safe(F.concat(F.lit("<p>- Tema "), F.col("__no").cast("string"), F.lit(" - "), link,
-                               F.lit(" ... "), F.col("n").cast("string"), F.lit(" resumos</p>"))).alias("fragment"))
+        F.concat(F.lit("<p>- Tema "), F.col("__no").cast("string"), F.lit(" - "), link, F.lit(" ... "),
+                 F.col("n").cast("string"), F.lit(" resumos</p>")).alias("fragment"))
     present = counts.groupBy("__rank", "__ch").agg(F.sum("n").alias("__sub"))
     chapters = (_fixed_chapters(spark).join(present, ["__rank", "__ch"], "full_outer")
                 .select("__rank", "__ch", F.coalesce("__sub", F.lit(0)).alias("__sub")))
@@ -197,9 +199,9 @@ def author_index(prepared: DataFrame) -> DataFrame:
     grouped = entries.groupBy("index_name").agg(F.array_sort(F.collect_list(F.struct(
         prefix.alias("a"), F.length(digits).alias("b"), digits.alias("c"), pid.alias("d"),
         link.alias("link")))).alias("__links"))
-    frags = grouped.select("index_name", text.xml_safe(F.concat(
+    frags = grouped.select("index_name", F.concat(
         F.lit("<p>"), text.escape_text(F.col("index_name")), F.lit("..."),
-        F.array_join(F.transform("__links", lambda x: x["link"]), ", "), F.lit("</p>"))).alias("fragment"))
+        F.array_join(F.transform("__links", lambda x: x["link"]), ", "), F.lit("</p>")).alias("fragment"))
     return global_row_number(frags, ids.pt_order(F.col("index_name"))).select("pos", "fragment")
 
 
@@ -219,7 +221,7 @@ def document_body(prepared: DataFrame) -> DataFrame:
         F.col("topic").isNull().cast("int").alias("k_tnull"),
         F.collate(F.col("topic"), "pt").alias("k_tcoll"), F.col("topic").alias("k_t"),
         ch.alias("__ch"), tp.alias("__tp"), "pub_id", "record_id",
-        record_paragraphs(df).alias("__paras"))
+        record_paragraphs(df, F.col("anchor")).alias("__paras"))
     keyed = keyed.checkpoint(eager=True)
     prefix = F.substring_index(F.col("pub_id"), text.NBSP, 1)
     digits = F.regexp_extract(F.substring(F.col("pub_id"), F.length(prefix) + 2, 1 << 30), "^0*([0-9]*)", 1)
@@ -277,8 +279,7 @@ def xml_dump(prepared: DataFrame) -> DataFrame:
         element("abstract", F.col("abstract_xml")),
         F.lit("</article>"), element("metadata_json", text.escape_text(F.col("metadata"))),
         F.lit("</article-dump>"))
-    body = with_meta.select(F.lit(1).alias("__part"), F.col("record_id").alias("__k"),
-                            text.xml_safe(article).alias("fragment"))
+    body = with_meta.select(F.lit(1).alias("__part"), F.col("record_id").alias("__k"), article.alias("fragment"))
     ends = prepared.sparkSession.range(1).select(F.inline(F.array(
         F.struct(F.lit(0).alias("__part"), F.lit(None).cast("bigint").alias("__k"), F.lit("<dumps>").alias("fragment")),
         F.struct(F.lit(2).alias("__part"), F.lit(None).cast("bigint").alias("__k"), F.lit("</dumps>").alias("fragment")))))

@@ -54,7 +54,18 @@ def test_author_index_and_dump_parse(prepared):
     ET.fromstring("<index>" + "\n".join(ordered(documents.author_index(prepared))) + "</index>")
     dump = ordered(documents.xml_dump(prepared))
     assert dump[0] == "<dumps>" and dump[-1] == "</dumps>" and len(dump) == prepared.count() + 2
-    ET.fromstring("\n".join(dump))
+    # The dump keeps each abstract byte for byte, so records flagged as not well formed are
+    # left out of the parse; every other article must parse on its own.
+    bad = {r.record_id for r in prepared.where("not well_formed").collect()}
+    for frag in dump[1:-1]:
+        rid = int(re.search(r'article_id="(\d+)"', frag).group(1))
+        if rid not in bad:
+            ET.fromstring(frag)
+
+
+def test_record_blocks_use_plain_identifier_anchor(prepared):
+    for r in documents.record_blocks(prepared).select("pub_id", "block").collect():
+        assert r.block.startswith(f'<p class="abstractid-p"><a name="{r.pub_id.replace(chr(160), "")}">')
 
 
 def test_written_documents_link_and_read_back(spark, prepared):
