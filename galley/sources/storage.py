@@ -1,15 +1,12 @@
 """Table and document sinks.
 
-Tables are replaced, never appended to: the new version is written to a staging folder next to
-the target first, so a failed or interrupted write leaves the previous table readable, and only
-a completed write is swapped in. Documents are fragment tables written as ordered text part
-files; reading the part files in name order gives the document.
+Tables are replaced, never appended to: each write overwrites the table at its path, so a rerun
+leaves the same rows instead of adding to them. Documents are fragment tables written as
+ordered text part files; reading the part files in name order gives the document.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,25 +21,13 @@ def _filesystem(spark: SparkSession, path: str):
 
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as the new content of the table at ``path``.
+    """Write ``df`` as the whole new content of the table at ``path`` (Spark's overwrite mode).
 
-    The rows go to a staging folder created by this call; only after that write has committed is
-    the old table replaced by the staged one (a delete and a rename of folders, both metadata
-    operations). A rerun writes the same rows again instead of adding to them.
+    A rerun writes the same rows again instead of adding to them; a write that fails part way
+    is repaired by running it again. ``df`` must not read from ``path`` itself.
     """
-    spark = df.sparkSession
     path = path.rstrip("/")
-    staging = f"{path}.__staging-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").format(fmt).save(staging)
-    fs, target, jvm = _filesystem(spark, path)
-    staged = jvm.org.apache.hadoop.fs.Path(staging)
-    if fs.exists(target):
-        fs.delete(target, True)
-    parent = target.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(staged, target):
-        raise OSError(f"could not move staged table {staging} to {path}")
+    df.write.mode("overwrite").format(fmt).save(path)
     return path
 
 

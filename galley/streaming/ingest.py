@@ -2,8 +2,9 @@
 
 Both jobs read a folder as a file stream, keep their progress in a checkpoint folder, and apply
 each micro-batch with ``foreachBatch``. Applying a batch is idempotent (counts are kept by the
-streaming state store; record versions are merged by maximum), so a batch replayed after a stop
-between writing its result and committing its offset changes nothing. Every run uses the
+streaming state store; record versions are merged by maximum into a new snapshot per batch), so
+a batch replayed after a stop between writing its result and committing its offset changes
+nothing. Every run uses the
 ``availableNow`` trigger: it processes what has arrived, then stops; the next run resumes from
 the checkpoint.
 """
@@ -28,9 +29,30 @@ EXPORT_SCHEMA = T.StructType([
 ])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _filesystem(spark, path)
-    return bool(fs.exists(p))
+SEED_EPOCH = -1
+
+
+def _snapshot_path(table_path: str, epoch: int) -> str:
+    return f"{table_path.rstrip('/')}/epoch={epoch}"
+
+
+def _snapshots(spark: SparkSession, table_path: str) -> list[int]:
+    """Epochs of the complete snapshots under ``table_path`` (those whose write committed)."""
+    fs, root, jvm = _filesystem(spark, table_path)
+    if not fs.exists(root):
+        return []
+    epochs = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("epoch=")):
+            continue
+        try:
+            epoch = int(name[len("epoch="):])
+        except ValueError:
+            continue
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            epochs.append(epoch)
+    return sorted(epochs)
 
 
 def run_topic_counts(spark: SparkSession, source_dir: str, checkpoint_dir: str, table_path: str,
@@ -56,21 +78,25 @@ def run_topic_counts(spark: SparkSession, source_dir: str, checkpoint_dir: str,
 def run_export_ingest(spark: SparkSession, source_dir: str, checkpoint_dir: str, table_path: str,
                       quarantine_path: str, submissions: DataFrame) -> None:
     """Apply the delivered export files that have arrived in ``source_dir`` to the submissions
-    table kept at ``table_path``; returns when all available files are done.
+    table kept under ``table_path``; returns when all available files are done.
 
-    The table is seeded from ``submissions`` on the first run. It keeps each record's winning
+    The table is kept as one snapshot folder per micro-batch (``epoch=N``), seeded from
+    ``submissions`` on the first run. Batch ``N`` reads the newest committed snapshot before
+    ``N`` and writes snapshot ``N``, so a batch replayed after a failure rewrites its own snapshot
+    from the same input and nothing is ever lost or counted twice. Each record keeps its winning
     version (export time, arrival time, file name, row), so a late file with an older export
     time loses to newer data whatever the batch boundaries. Quarantined records of each batch
     are stored under ``quarantine_path`` by batch number.
     """
-    if not _exists(spark, table_path):
-        replace_table(versioned(submissions, delivered=False), table_path)
+    if not _snapshots(spark, table_path):
+        replace_table(versioned(submissions, delivered=False), _snapshot_path(table_path, SEED_EPOCH))
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         loaded = csv_exports.load_exports(batch)
-        current = spark.read.parquet(table_path)
+        before = [e for e in _snapshots(spark, table_path) if e < epoch_id][-1]
+        current = spark.read.parquet(_snapshot_path(table_path, before))
         merged = newest_versions(current.unionByName(versioned(loaded.rows, delivered=True)))
-        replace_table(merged, table_path)
+        replace_table(merged, _snapshot_path(table_path, epoch_id))
         replace_table(loaded.quarantine, f"{quarantine_path}/batch={epoch_id}")
 
     stream = spark.readStream.schema(EXPORT_SCHEMA).parquet(source_dir)
@@ -80,8 +106,9 @@ def run_export_ingest(spark: SparkSession, source_dir: str, checkpoint_dir: str,
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
-    """The maintained submissions table without its version column."""
-    return spark.read.parquet(table_path).drop("version")
+    """The newest committed snapshot of the maintained submissions table, without versions."""
+    latest = _snapshots(spark, table_path)[-1]
+    return spark.read.parquet(_snapshot_path(table_path, latest)).drop("version")
 
 
 def read_counts(spark: SparkSession, table_path: str) -> DataFrame:
