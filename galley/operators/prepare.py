@@ -177,3 +177,17 @@ WITH updates AS (
 SELECT s.record_id, CASE WHEN u.record_id IS NOT NULL THEN u.topic ELSE s.topic END AS topic
 FROM submissions s LEFT JOIN updates u ON s.record_id = u.record_id
 """
+
+PUBLIC_IDS_SQL = """
+WITH ranked AS (
+  SELECT record_id, panel,
+         CAST(row_number() OVER (PARTITION BY panel IS NULL ORDER BY record_id) AS VARCHAR) AS r
+  FROM submissions
+)
+SELECT record_id, panel,
+       CASE WHEN panel IS NULL
+            THEN 'TL' || chr(160) || CASE WHEN length(r) >= 2 THEN r ELSE lpad(r, 2, '0') END
+            ELSE 'PO' || chr(160) || CASE WHEN length(panel) >= 4 THEN panel ELSE lpad(panel, 4, '0') END
+       END AS pub_id
+FROM ranked
+"""

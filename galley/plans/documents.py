@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galley.functions import ids, text
+from galley.operators import aggregates as agg
 from galley.operators import contributors as contrib
+from galley.operators import prepare as prep
 from galley.operators.ordering import global_row_number
 from galley.session import checkpoint_root
 from galley.sources.storage import read_document
@@ -311,3 +313,29 @@ def link_integrity_check(spark: SparkSession, documents: dict[str, str], body: s
     return (out.join(anchors, "key", "left")
             .select("document", "key", F.coalesce("n_targets", F.lit(0)).cast("bigint").alias("n_targets"))
             .where(F.col("n_targets") != 1))
+
+
+# Reference SQL (DuckDB dialect, input tables registered as views under their own names).
+
+PUBLICATION_ORDER_SQL = f"""
+WITH ids AS ({prep.PUBLIC_IDS_SQL}),
+keyed AS (
+  SELECT s.record_id, {agg.CHAPTER_CASE_SQL} AS chapter, s.topic, i.pub_id,
+         split_part(i.pub_id, chr(160), 1) AS prefix,
+         regexp_extract(substr(i.pub_id, length(split_part(i.pub_id, chr(160), 1)) + 2),
+                        '^0*([0-9]*)', 1) AS digits
+  FROM submissions s JOIN ids i ON s.record_id = i.record_id
+)
+SELECT record_id, chapter, topic, pub_id,
+       row_number() OVER (ORDER BY CASE chapter WHEN 'Oral' THEN 0 WHEN 'Pôster' THEN 1 ELSE 2 END,
+                                   topic COLLATE pt NULLS LAST, topic NULLS LAST, prefix,
+                                   length(digits), digits, pub_id, record_id) AS pos
+FROM keyed
+"""
+
+ORDERED_CONCAT_SQL = f"""
+WITH ordered AS ({PUBLICATION_ORDER_SQL})
+SELECT chapter, topic, string_agg(pub_id, ', ' ORDER BY pos) AS ids
+FROM ordered
+GROUP BY chapter, topic
+"""

@@ -14,7 +14,7 @@ import duckdb
 import pytest
 
 from galley.operators import aggregates, audits, prepare
-from galley.plans import jobs
+from galley.plans import documents, jobs
 
 TABLES = ("submissions", "oral_list", "poster_list", "panel_counts", "submission_exports")
 
@@ -45,6 +45,9 @@ CASES = {
     "panel_count_reconciliation": (jobs.panel_count_reconciliation, audits.PANEL_COUNT_RECONCILIATION_SQL),
     "list_modality_mismatch": (jobs.list_modality_mismatch, audits.LIST_MODALITY_MISMATCH_SQL),
     "source_audit_report": (jobs.source_audit_report, audits.SOURCE_AUDIT_REPORT_SQL),
+    "assign_public_ids": (jobs.assign_public_ids, prepare.PUBLIC_IDS_SQL),
+    "publication_order": (jobs.publication_order, documents.PUBLICATION_ORDER_SQL),
+    "ordered_concat": (jobs.ordered_concat, documents.ORDERED_CONCAT_SQL),
 }
 
 
