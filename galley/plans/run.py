@@ -51,29 +51,31 @@ def store_prepared(submissions: DataFrame, out_dir: str, strict: bool = False) -
     return PreparedTables(prepared, contributors, repeated, malformed, contrib.suspect_names(contributors))
 
 
-def publish(prepared: DataFrame, out_dir: str, which=tuple(DOCUMENTS)) -> dict[str, str]:
-    """Write the named documents from a prepared table; returns their folders."""
+def publish(prepared: DataFrame, out_dir: str, which=tuple(DOCUMENTS),
+            counts: dict[str, int] | None = None) -> dict[str, str]:
+    """Write the named documents from a prepared table; returns their folders. When ``counts``
+    is given, it receives each document's number of fragments."""
     paths = {}
     for name in which:
-        paths[name] = write_document(DOCUMENTS[name](prepared), f"{out_dir}/{name}")
+        fragments = DOCUMENTS[name](prepared)
+        paths[name] = write_document(fragments, f"{out_dir}/{name}")
+        if counts is not None:
+            counts[name] = fragments.count()
     return paths
 
 
 def proceedings_run(submissions: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
     """Rebuild the prepared tables and write the four documents; stops at the first failure.
 
-    Returns ``(document, n_fragments)``. Every output is replaced in full and every order is
-    total, so a rerun (also after a stop part way) leaves identical tables and documents.
+    Returns ``(document, n_fragments)``. Every output is written as a new version of its table
+    and every order is total, so a rerun (also after a stop part way) leaves identical tables and
+    documents.
     """
     spark = submissions.sparkSession
     tables = store_prepared(submissions, out_dir, strict=strict)
-    paths = publish(tables.prepared, out_dir)
-    counts = [spark.read.option("lineSep", "\n").text(p).agg(F.count(F.lit(1)).alias("n_fragments"))
-              .select(F.lit(name).alias("document"), "n_fragments") for name, p in paths.items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    counts: dict[str, int] = {}
+    publish(tables.prepared, out_dir, counts=counts)
+    return spark.createDataFrame([(name, n) for name, n in counts.items()], "document string, n_fragments bigint")
 
 
 # SQL table function over the prepared view: the per-topic summary of one chapter.

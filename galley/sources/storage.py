@@ -1,8 +1,12 @@
 """Table and document sinks.
 
-Tables are replaced, never appended to: each write overwrites the table at its path, so a rerun
-leaves the same rows instead of adding to them. Documents are fragment tables written as
-ordered text part files; reading the part files in name order gives the document.
+A stored table is a folder of versions, ``<path>/version=N``. Replacing the table writes the rows
+as the next version; the table's current content is its newest version whose write committed
+(Spark's ``_SUCCESS`` marker). A rerun therefore shows the same rows instead of adding to them,
+and a write that fails part way leaves the previous version readable. Nothing is deleted:
+older versions stay until their owner prunes them. Documents are fragment tables written the
+same way as ordered text part files; reading a version's part files in name order gives the
+document.
 """
 
 from __future__ import annotations
@@ -12,6 +16,8 @@ from pyspark.sql import functions as F
 
 from galley.operators.ordering import global_row_number
 
+_VERSION = "version="
+
 
 def _filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -20,15 +26,49 @@ def _filesystem(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath, jvm
 
 
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
+    """``(number, committed)`` of every version folder under ``path``."""
+    fs, root, jvm = _filesystem(spark, path)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_VERSION) and name[len(_VERSION):].isdigit():
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            out.append((int(name[len(_VERSION):]), bool(done)))
+    return sorted(out)
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as the whole new content of the table at ``path`` (Spark's overwrite mode).
+    """Write ``df`` as the new content of the table at ``path``; returns the version folder.
 
-    A rerun writes the same rows again instead of adding to them; a write that fails part way
-    is repaired by running it again. ``df`` must not read from ``path`` itself.
+    The rows go to a new version folder, so ``df`` may read the table's current version, and a
+    failed write leaves that version current. Two writers never share a folder: a clash fails
+    the later write.
     """
     path = path.rstrip("/")
-    df.write.mode("overwrite").format(fmt).save(path)
-    return path
+    number = max((n for n, _ in _versions(df.sparkSession, path)), default=0) + 1
+    target = f"{path}/{_VERSION}{number}"
+    df.write.mode("errorifexists").format(fmt).save(target)
+    return target
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """Folder of the newest committed version of the table at ``path``."""
+    done = [n for n, ok in _versions(spark, path.rstrip("/")) if ok]
+    if not done:
+        raise FileNotFoundError(f"no committed version of the table at {path}")
+    return f"{path.rstrip('/')}/{_VERSION}{done[-1]}"
+
+
+def has_version(spark: SparkSession, path: str) -> bool:
+    return any(ok for _, ok in _versions(spark, path.rstrip("/")))
+
+
+def read_current(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The current content of a table stored by :func:`replace_table`."""
+    return spark.read.format(fmt).load(current_version(spark, path))
 
 
 def write_document(fragments: DataFrame, path: str, pos: str = "pos",
@@ -48,9 +88,12 @@ def write_document(fragments: DataFrame, path: str, pos: str = "pos",
 def read_document(spark: SparkSession, path: str) -> DataFrame:
     """Read a document written by :func:`write_document` as ``(line_no, line)``.
 
-    Part files are taken in name order and lines in file order; ``line_no`` is 1-based over the
-    whole document.
+    ``path`` is the document's folder or one of its version folders (the newest committed one is
+    taken for a document folder). Part files are taken in name order and lines in file order;
+    ``line_no`` is 1-based over the whole document.
     """
+    if not path.rstrip("/").rsplit("/", 1)[-1].startswith(_VERSION):
+        path = current_version(spark, path)
     lines = (spark.read.option("lineSep", "\n").text(path)
              .select(F.col("value").alias("line"),
                      F.col("_metadata.file_name").alias("__file"),

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from galley.operators.aggregates import topic_counts
 from galley.operators.exports import newest_versions, versioned
 from galley.sources import csv_exports
-from galley.sources.storage import _filesystem, replace_table
+from galley.sources.storage import _filesystem, has_version, read_current, replace_table
 from galley.sources.tables import SUBMISSION_SCHEMA
 
 EXPORT_SCHEMA = T.StructType([
@@ -37,8 +37,8 @@ def _snapshot_path(table_path: str, epoch: int) -> str:
 
 
 def _snapshots(spark: SparkSession, table_path: str) -> list[int]:
-    """Epochs of the complete snapshots under ``table_path`` (those whose write committed)."""
-    fs, root, jvm = _filesystem(spark, table_path)
+    """Epochs of the snapshots under ``table_path`` that hold a committed version."""
+    fs, root, _ = _filesystem(spark, table_path)
     if not fs.exists(root):
         return []
     epochs = []
@@ -50,7 +50,7 @@ def _snapshots(spark: SparkSession, table_path: str) -> list[int]:
             epoch = int(name[len("epoch="):])
         except ValueError:
             continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if has_version(spark, _snapshot_path(table_path, epoch)):
             epochs.append(epoch)
     return sorted(epochs)
 
@@ -94,7 +94,7 @@ def run_export_ingest(spark: SparkSession, source_dir: str, checkpoint_dir: str,
     def apply(batch: DataFrame, epoch_id: int) -> None:
         loaded = csv_exports.load_exports(batch)
         before = [e for e in _snapshots(spark, table_path) if e < epoch_id][-1]
-        current = spark.read.parquet(_snapshot_path(table_path, before))
+        current = read_current(spark, _snapshot_path(table_path, before))
         merged = newest_versions(current.unionByName(versioned(loaded.rows, delivered=True)))
         replace_table(merged, _snapshot_path(table_path, epoch_id))
         replace_table(loaded.quarantine, f"{quarantine_path}/batch={epoch_id}")
@@ -108,8 +108,8 @@ def run_export_ingest(spark: SparkSession, source_dir: str, checkpoint_dir: str,
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     """The newest committed snapshot of the maintained submissions table, without versions."""
     latest = _snapshots(spark, table_path)[-1]
-    return spark.read.parquet(_snapshot_path(table_path, latest)).drop("version")
+    return read_current(spark, _snapshot_path(table_path, latest)).drop("version")
 
 
 def read_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select("chapter", "topic", F.col("n").cast("bigint").alias("n"))
+    return read_current(spark, table_path).select("chapter", "topic", F.col("n").cast("bigint").alias("n"))
