@@ -25,8 +25,17 @@ PRESENTATION_LISTS = {"oral_list": "Oral", "poster_list": "Pôster"}
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored as ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``name`` stored as ``<base_dir>/<name>.parquet``.
+
+    A table stored as fewer splits than the cluster's default parallelism (one small file, say)
+    is spread round-robin over that many partitions, so per-record work such as author parsing
+    uses every core. Large tables already arrive in many splits and are left as they are.
+    """
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def submissions(spark: SparkSession, base_dir: str) -> DataFrame:
