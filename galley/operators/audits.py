@@ -139,14 +139,14 @@ def sheet_total_check(panel_counts: DataFrame, blank_label: str = "(em branco)",
     return per_sheet.withColumn("total_ok", F.col("panel_sum").eqNullSafe(F.col("typed_total")))
 
 
-def incomplete_records(submissions: DataFrame, has_contributors: DataFrame) -> DataFrame:
+def incomplete_records(submissions: DataFrame) -> DataFrame:
     """Records that would fall out of the published body: no contributor, no topic, or no
-    chapter. ``has_contributors`` holds ``(record_id, n_contributors)``."""
-    df = recode_category(submissions).join(has_contributors, "record_id", "left")
-    flags = df.select("record_id", "modality",
-                      (F.coalesce(F.col("n_contributors"), F.lit(0)) == 0).alias("no_authors"),
-                      F.col("topic").isNull().alias("no_topic"),
-                      F.col("chapter").isNull().alias("unmapped_chapter"))
+    chapter. One pass over the table; the author test reads the raw list without parsing it."""
+    from galley.operators.contributors import has_contributors
+
+    flags = recode_category(submissions).select(
+        "record_id", "modality", (~has_contributors(F.col("authors"))).alias("no_authors"),
+        F.col("topic").isNull().alias("no_topic"), F.col("chapter").isNull().alias("unmapped_chapter"))
     return flags.where(F.col("no_authors") | F.col("no_topic") | F.col("unmapped_chapter"))
 
 

@@ -31,6 +31,22 @@ INSTITUTION_WORDS = (
 SUSPECT_NAME_LENGTH = 50
 
 
+# An author list yields at least one contributor exactly when some entry (at the start or after a
+# ';'), past its leading spaces and slashes, has a first part holding a character other than
+# space, comma and full stop: that character survives the cleaning of the full name.
+HAS_CONTRIBUTOR_PATTERN = r"(^|;) *(/+)?[ ,.]*[^ ,.;/]"
+
+
+def has_contributors(authors: Column) -> Column:
+    """True when the packed author list yields at least one contributor.
+
+    A cheap test on the raw text, equal to "the contributor array is not NULL", for filters:
+    Spark pushes a filter on a computed column below the projection that computes it, so a
+    filter on the parsed array would parse every list twice.
+    """
+    return F.coalesce(authors.rlike(HAS_CONTRIBUTOR_PATTERN), F.lit(False))
+
+
 def _clean_part(c: Column) -> Column:
     """Drop leading and trailing spaces and ``,.;/`` from one part of an author entry."""
     return F.regexp_replace(c, "^[ ,.;/]+|[ ,.;/]+\\z", "")
@@ -108,8 +124,14 @@ def contributor_type() -> str:
 
 def contributor_rows(records: DataFrame, source: str = "contributors",
                      keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
-    """One row per contributor (``inline`` of the array), carrying the ``keep`` columns."""
-    return records.select(*keep, F.inline(F.col(source)))
+    """One row per contributor (``inline`` of the array), carrying the ``keep`` columns.
+
+    The outer form plus a filter on an output column is used because, for plain ``inline``,
+    Spark infers a ``size(array) > 0`` filter and pushes it below earlier exchanges, which would
+    evaluate the whole author-list parse a second time.
+    """
+    return (records.select(*keep, F.inline_outer(F.col(source)))
+            .where(F.col("contrib_id").isNotNull()))
 
 
 def build_contributors(submissions: DataFrame) -> DataFrame:
@@ -184,9 +206,8 @@ def with_bylines(records: DataFrame, source: str = "contributors") -> DataFrame:
 
 def bylines(submissions: DataFrame) -> DataFrame:
     """``(record_id, names, affiliations)`` for each record that has contributors."""
-    return (with_bylines(with_contributors(submissions))
-            .where(F.col("contributors").isNotNull())
-            .select("record_id", "names", "affiliations"))
+    kept = submissions.where(has_contributors(F.col("authors")))
+    return with_bylines(with_contributors(kept)).select("record_id", "names", "affiliations")
 
 
 def nest_children(submissions: DataFrame) -> DataFrame:
@@ -197,7 +218,8 @@ def nest_children(submissions: DataFrame) -> DataFrame:
 
 def unnest_contributors(nested: DataFrame, source: str = "contributors") -> DataFrame:
     """Typed rows from a nested contributor array, reading only the named fields."""
-    return nested.select("record_id", F.explode(F.col(source)).alias("__c")).select(
+    return nested.select("record_id", F.explode_outer(F.col(source)).alias("__c")).where(
+        F.col("__c").isNotNull()).select(
         "record_id", F.col("__c.contrib_id").alias("contrib_id"),
         F.col("__c.full_name").alias("full_name"), F.col("__c.aff_id").alias("aff_id"))
 

@@ -190,7 +190,8 @@ def author_index(prepared: DataFrame) -> DataFrame:
     author's works are spread over many tasks until the final grouping of distinct links.
     """
     entries = (contrib.with_contributors(prepared)
-               .select("pub_id", F.inline("contributors"))
+               .select("pub_id", F.inline_outer("contributors"))
+               .where(F.col("contrib_id").isNotNull())
                .select(contrib.names.index_name(F.col("full_name")).alias("index_name"), "pub_id")
                .distinct())
     pid = F.col("pub_id")

@@ -204,10 +204,7 @@ def missing_corresponding_author(spark, base):
 
 
 def incomplete_records(spark, base):
-    subs = contrib.with_contributors(_subs(spark, base))
-    counts = subs.select("record_id", F.when(F.col("contributors").isNull(), F.lit(0))
-                        .otherwise(F.size("contributors")).alias("n_contributors"))
-    return audits.incomplete_records(subs.drop("contributors"), counts)
+    return audits.incomplete_records(_subs(spark, base))
 
 
 # Documents --------------------------------------------------------------------------------

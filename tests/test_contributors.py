@@ -128,3 +128,17 @@ def test_citation_name(spark, full, short, expected):
 def test_index_name(spark):
     got = spark.range(1).select(names.index_name(F.lit("joão da silva")).alias("v")).collect()[0].v
     assert got == f"SILVA,{NBSP}João da"
+
+
+def test_has_contributors_matches_parse(submissions, spark):
+    got = {r.record_id: r.has for r in submissions.select(
+        "record_id", contrib.has_contributors(F.col("authors")).alias("has")).collect()}
+    want = {r.record_id: bool(parse_authors(r.authors, None))
+            for r in submissions.select("record_id", "authors").collect()}
+    assert got == want
+    # Made-up author lists at the edges of the rule.
+    odd = ["/ /x", " / name", "//  ,. x/aff", ";;", " , . /aff", "\tname", ";/;", "a", None, ""]
+    df = spark.createDataFrame([(i, a) for i, a in enumerate(odd)], "record_id long, authors string")
+    flags = [r.has for r in df.select("record_id", contrib.has_contributors(F.col("authors")).alias("has"))
+             .orderBy("record_id").collect()]
+    assert flags == [bool(parse_authors(a, None)) for a in odd]
