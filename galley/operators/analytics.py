@@ -138,7 +138,10 @@ def shingle_sets(df: DataFrame, column: str = "abstract", size: int = SHINGLE_WO
     """``(record_id, shingles)``: the distinct ``size``-word windows of the lower-cased text
     (words are runs of letters and digits); texts with fewer words have no row."""
     words = F.regexp_extract_all(F.lower(F.col(column)), F.lit(r"[\p{L}\p{N}]+"), 0)
-    w = df.select("record_id", words.alias("__w")).where(F.size("__w") >= size)
+    # "At least ``size`` words" tested on the raw text, so the word array is extracted once (a
+    # filter on it would be pushed below its projection). Possessive runs keep the test linear.
+    enough = F.lower(F.col(column)).rlike(r"([\p{L}\p{N}]++[^\p{L}\p{N}]++){%d}[\p{L}\p{N}]" % (size - 1))
+    w = df.where(enough).select("record_id", words.alias("__w"))
     # Window k of the text is word k followed by the next size-1 words: zip the word array with
     # itself shifted by 1..size-1. Lambdas see only their arguments, so the word array is never
     # recomputed per element.

@@ -245,9 +245,16 @@ def affiliation_frequency(contributors: DataFrame) -> DataFrame:
 def missing_corresponding_author(submissions_with_contributors: DataFrame) -> DataFrame:
     """Records naming a responsible author that none of their contributors matches."""
     df = submissions_with_contributors
-    return df.where(F.col("responsible").isNotNull() & F.col("contributors").isNotNull()
-                    & ~F.exists("contributors", lambda x: x["is_corresponding"])).select(
-        "record_id", "responsible", F.size("contributors").cast("bigint").alias("n_contributors"))
+    missing = (F.col("responsible").isNotNull() & F.col("contributors").isNotNull()
+               & ~F.exists("contributors", lambda x: x["is_corresponding"]))
+    # The rows come out of a generator, so the test is evaluated once, where the contributors
+    # are built; a plain filter would be pushed below that projection and parse every list twice.
+    hit = F.when(missing, F.array(F.struct(
+        F.col("responsible").alias("responsible"),
+        F.size("contributors").cast("bigint").alias("n_contributors"))))
+    return (df.select("record_id", F.inline_outer(hit))
+            .where(F.col("n_contributors").isNotNull())
+            .select("record_id", "responsible", "n_contributors"))
 
 
 def source_audit_report(figures: dict[str, DataFrame]) -> DataFrame:
