@@ -436,3 +436,18 @@ UNION ALL SELECT 'unmapped_chapter', count(*) FROM submissions
 UNION ALL SELECT 'no_topic', count(*) FROM submissions WHERE topic IS NULL
 UNION ALL SELECT 'no_authors', count(*) FROM submissions WHERE authors IS NULL
 """
+
+DUPLICATE_TITLES_SQL = r"""
+WITH keyed AS (
+  SELECT record_id,
+         regexp_replace(trim(regexp_replace(lower(nfc_normalize(title)), '[ \t\n\x0B\f\r\x{A0}]+', ' ', 'g'), ' '),
+                        '\.+$', '') AS title_key
+  FROM submissions
+  WHERE title IS NOT NULL
+)
+SELECT title_key, count(*) AS n, list_sort(list(record_id)) AS record_ids
+FROM keyed
+WHERE title_key <> ''
+GROUP BY title_key
+HAVING count(*) >= 2
+"""

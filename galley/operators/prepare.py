@@ -191,3 +191,17 @@ SELECT record_id, panel,
        END AS pub_id
 FROM ranked
 """
+
+UNIQUE_KEY_CHECK_SQL = f"""
+WITH ids AS ({PUBLIC_IDS_SQL})
+SELECT 'record_id' AS key_name, CAST(record_id AS VARCHAR) AS key_value, count(*) AS n
+FROM submissions
+GROUP BY record_id
+HAVING count(*) > 1
+UNION ALL
+SELECT 'pub_id', pub_id, count(*)
+FROM ids
+WHERE pub_id IS NOT NULL
+GROUP BY pub_id
+HAVING count(*) > 1
+"""

@@ -48,6 +48,8 @@ CASES = {
     "assign_public_ids": (jobs.assign_public_ids, prepare.PUBLIC_IDS_SQL),
     "publication_order": (jobs.publication_order, documents.PUBLICATION_ORDER_SQL),
     "ordered_concat": (jobs.ordered_concat, documents.ORDERED_CONCAT_SQL),
+    "unique_key_check": (jobs.unique_key_check, prepare.UNIQUE_KEY_CHECK_SQL),
+    "duplicate_titles": (jobs.duplicate_titles, audits.DUPLICATE_TITLES_SQL),
 }
 
 
