@@ -50,8 +50,9 @@ def coauthor_components(contributors: DataFrame) -> DataFrame:
 
     Authors are linked through the records they share (author, record, author), never through
     explicit author pairs, so a record with many authors costs one edge per author. Labels are
-    propagated as minima author → record → author until nothing changes; each round is two
-    partially aggregated groupings and is checkpointed to keep the lineage short.
+    propagated as minima author → record → author, with a shortcut to the label's own label
+    (pointer jumping), until nothing changes; each round is two partially aggregated groupings
+    and a many-to-one join, and is checkpointed to keep the lineage short.
     """
     checkpoint_root(contributors.sparkSession)
     edges = with_index_names(contributors).select("index_name", "record_id").distinct()
@@ -62,6 +63,11 @@ def coauthor_components(contributors: DataFrame) -> DataFrame:
                       .groupBy("record_id").agg(F.min("component").alias("component")))
         new = (edges.join(per_record, "record_id").groupBy("index_name")
                .agg(F.min("component").alias("component")))
+        # Shortcut: an author also takes its label's own label. Labels always name an author of
+        # the same component, so this stays correct and roughly halves the remaining distance.
+        hop = new.select(F.col("index_name").alias("__via"), F.col("component").alias("__next"))
+        new = (new.join(hop, new["component"] == hop["__via"], "left")
+               .select("index_name", F.least("component", F.coalesce("__next", "component")).alias("component")))
         new = new.checkpoint(eager=True)
         changed = (new.join(labels.withColumnRenamed("component", "__old"), "index_name")
                    .where(F.col("component") != F.col("__old")).limit(1).count())
