@@ -65,23 +65,31 @@ def build_anchors(prepared: DataFrame) -> DataFrame:
         F.concat(F.lit('<a href="#'), key, F.lit('">'), label, F.lit("</a>")).alias("link"))
 
 
+# Largest number of repeated public identifiers that is broadcast (two short columns per row).
+REPEATED_BROADCAST_LIMIT = 1_000_000
+
+
 def with_record_anchors(prepared: DataFrame) -> DataFrame:
     """Add ``anchor``, the link target of each record in the body: its public identifier without
     the no-break space. When several records share an identifier (repeated panels), the one
     with the lowest record code keeps that target and the others get ``-r`` plus their record
     code, so links to the identifier resolve to exactly one record.
 
-    Identifiers are counted with a partial aggregation; the join back lets adaptive execution
-    broadcast the repeated ones when they are few, or split a hot identifier when they are not.
+    Identifiers are counted with a partial aggregation and the repeated ones are stored. When
+    they are at most ``REPEATED_BROADCAST_LIMIT`` rows they are broadcast, so the records are not
+    shuffled; beyond that a shuffle join is used, which adaptive execution splits for a hot
+    identifier.
     """
     if "anchor" in prepared.columns:
         return prepared
+    checkpoint_root(prepared.sparkSession)
     repeated = (prepared.select("pub_id", "record_id").where(F.col("pub_id").isNotNull())
                 .groupBy("pub_id").agg(F.count(F.lit(1)).alias("__n"), F.min("record_id").alias("__first"))
-                .where(F.col("__n") > 1).select("pub_id", "__first"))
+                .where(F.col("__n") > 1).select("pub_id", "__first")).checkpoint(eager=True)
+    small = repeated.count() <= REPEATED_BROADCAST_LIMIT
     base = ids.anchor_key(F.col("pub_id"))
     later = F.col("__first").isNotNull() & (F.col("record_id") != F.col("__first"))
-    return (prepared.join(repeated, "pub_id", "left")
+    return (prepared.join(F.broadcast(repeated) if small else repeated, "pub_id", "left")
             .withColumn("anchor", F.when(later, F.concat(
                 base, F.lit("-r"), F.col("record_id").cast("string"))).otherwise(base))
             .drop("__first"))
