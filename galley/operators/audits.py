@@ -451,3 +451,15 @@ WHERE title_key <> ''
 GROUP BY title_key
 HAVING count(*) >= 2
 """
+
+SHEET_TOTAL_CHECK_SQL = """
+WITH per_sheet AS (
+  SELECT sheet,
+         CAST(sum(n) FILTER (WHERE panel NOT IN ('(em branco)', 'Total')) AS BIGINT) AS panel_sum,
+         CAST(max(n) FILTER (WHERE panel = 'Total') AS BIGINT) AS typed_total
+  FROM panel_counts
+  GROUP BY sheet
+)
+SELECT sheet, panel_sum, typed_total, panel_sum IS NOT DISTINCT FROM typed_total AS total_ok
+FROM per_sheet
+"""

@@ -50,6 +50,7 @@ CASES = {
     "ordered_concat": (jobs.ordered_concat, documents.ORDERED_CONCAT_SQL),
     "unique_key_check": (jobs.unique_key_check, prepare.UNIQUE_KEY_CHECK_SQL),
     "duplicate_titles": (jobs.duplicate_titles, audits.DUPLICATE_TITLES_SQL),
+    "sheet_total_check": (jobs.sheet_total_check, audits.SHEET_TOTAL_CHECK_SQL),
 }
 
 
