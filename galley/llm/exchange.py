@@ -68,8 +68,10 @@ def _merge(combine: str):
         begin = np.flatnonzero(new)
         if combine == "sum":
             merged = np.add.reduceat(values, begin)
-        else:
-            merged = (np.minimum.reduceat(values, begin) != np.maximum.reduceat(values, begin)).astype(np.int64)
+            answer = np.empty(len(keys), np.int64)
+            answer[order] = 2 * merged[np.cumsum(new) - 1] + new
+            return pa.table({"chunk": table.column("chunk"), "shard": table.column("shard"), "answer": lists(answer, cuts)})
+        merged = (np.minimum.reduceat(values, begin) != np.maximum.reduceat(values, begin)).astype(np.int64)
         answer = np.empty(len(keys), np.int64)
         answer[order] = merged[np.cumsum(new) - 1]
         return pa.table({"chunk": table.column("chunk"), "shard": table.column("shard"), "answer": lists(answer, cuts)})
@@ -87,7 +89,8 @@ def consult(rows: DataFrame, ask: Callable, combine: str, tell: Callable, schema
     """Let every chunk of ``rows`` ask about its keys and use the answers.
 
     ``ask(table)`` returns a chunk's keys in ascending order, below ``2 ** bits``, and a value for each.
-    ``combine`` says how values of one key meet: ``sum``, or ``differ`` (1 if any two differ, else 0).
+    ``combine`` says how values of one key meet: ``differ`` (1 if any two differ, else 0) or ``sum`` (twice the
+    sum; 1 is added for just one of the chunks that ask, so that distinct keys can be counted).
     ``tell(table, answers)`` gets the answers in the same order and returns rows of ``schema``.
     """
     sent = rows.groupBy("chunk").applyInArrow(_ask(ask, shards, bits), "chunk long, shard int, keys array<long>, value array<long>")
