@@ -131,6 +131,18 @@ def keep_shared(rows: DataFrame, bits: int) -> DataFrame:
     return consult(rows, _owned_keys, "differ", _cut_to_shared, kept.schema, shards, bits)
 
 
+def with_texts(pairs: DataFrame, docs: DataFrame, a: str, b: str) -> DataFrame:
+    """Add the texts of the documents ``a`` and ``b`` as ``text`` and ``other_text``.
+
+    Both joins read the same unrenamed table, so its one shuffle serves them both; merging keeps texts out of
+    broadcasts at every size.
+    """
+    one, two = docs.select("doc_id", "text").hint("merge").alias("one"), docs.select("doc_id", "text").hint("merge").alias("two")
+    return (pairs.alias("pairs").join(one, F.col(f"pairs.{a}") == F.col("one.doc_id"))
+            .join(two, F.col(f"pairs.{b}") == F.col("two.doc_id"))
+            .select("pairs.*", F.col("one.text").alias("text"), F.col("two.text").alias("other_text")))
+
+
 def components(links: DataFrame, a: str, b: str) -> DataFrame:
     """Connected components of links between ids: columns ``id`` and ``component`` (the smallest id reached).
 

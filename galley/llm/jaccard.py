@@ -181,9 +181,7 @@ def near_copy_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     members = stored(rarest.select("doc_id", F.explode("keys").alias("key"), F.col("doc_id").alias("component")), "members")
     least = members.groupBy("key").agg(F.min("doc_id").alias("least"))
     pairs = stored(members.join(least, "key").where("doc_id <> least").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).distinct(), "pairs")
-    links = stored(pairs.join(texts.withColumnRenamed("doc_id", "a"), "a")
-                   .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other_text")), "b")
-                   .mapInArrow(_verified(percent), "a long, b long"), "links")
+    links = stored(exchange.with_texts(pairs, texts, "a", "b").mapInArrow(_verified(percent), "a long, b long"), "links")
     groups = exchange.components(links, "a", "b").withColumnRenamed("id", "doc_id")
     members = members.drop("component").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     more = stored(_between_groups(members, texts, percent), "more-links")

@@ -162,9 +162,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
              .where(F.col("high") - F.col("low") + 1 >= width)
              .groupBy("doc_id", "of_doc_id").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.collect_set("hash").alias("hashes"))
              .where(F.size("hashes") >= ENOUGH).drop("hashes"))
-    return (stored(pairs, "pairs").join(docs, "doc_id")
-            .join(docs.select(F.col("doc_id").alias("of_doc_id"), F.col("text").alias("other_text")), "of_doc_id")
-            .mapInArrow(_verified(width, similarity), SPANS))
+    return exchange.with_texts(stored(pairs, "pairs"), docs, "doc_id", "of_doc_id").mapInArrow(_verified(width, similarity), SPANS)
 
 
 def _without_spans(batches):
