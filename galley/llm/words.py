@@ -118,7 +118,7 @@ def hash_shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
     first = np.concatenate([[0], np.cumsum(n)])
     total = np.zeros(len(h), np.uint64)
     for k in range(SHINGLE_WORDS):
-        total[:len(h) - k] += h[k:] * mults[k]
+        total[:max(0, len(h) - k)] += h[k:] * mults[k]
     short = np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS))
     at = words.first[short]
     total[at] = 0
