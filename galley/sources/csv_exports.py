@@ -2,16 +2,14 @@
 
 A CSV file may hold quoted fields that span lines, so it cannot be split inside a file. Spark
 reads many files in parallel (one row per file); inside each task a small helper splits each
-file into records with Python's C ``csv`` reader, which keeps the difference between an
+file into records and keeps the difference between an
 unquoted empty field (NULL) and a quoted one (``''``). Everything after that split (binding by
 position, trimming, casting, quarantine, merging) is done with Spark expressions.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import sys
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,49 +24,58 @@ RECORD_SCHEMA = ("file_name string, row_no int, n_fields int, fields array<strin
                  "exported_us bigint, received_us bigint")
 
 
+# A quoted field up to its separator, else everything up to the next comma or record end. A carriage return
+# only ends a record together with a line feed or the end of the file.
+_FIELD = re.compile(r'"([^"]*(?:""[^"]*)*)"(?=,|\r?\n|\r?\Z)|([^,\r\n]*(?:\r(?!\n|\Z)[^,\r\n]*)*)')
+_RECORD_END = re.compile(r"\r?\n|\r?\Z")
+
+
 def split_records(text: str) -> list[list[str | None]]:
     """Split one CSV document into records (header included).
 
     Comma separator, ``"`` quoting with doubled quotes inside; LF or CRLF record ends; a leading
     byte-order mark is dropped. Unquoted empty fields are ``None``; blank lines are skipped.
+    A record with a quote that is never closed, or with text after a closing quote, becomes a
+    single field that holds it as written, so that it is reported as ragged; the next line starts
+    a new record.
     """
-    if text.startswith(BOM):
-        text = text[1:]
-    reader = csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL)
     records: list[list[str | None]] = []
-    try:
-        for rec in reader:
-            if rec:
-                records.append(rec)
-    except csv.Error:
-        # An unterminated quote swallows the rest of the file: report it as one broken record.
-        records.append([None])
+    at = begin = len(BOM) if text.startswith(BOM) else 0
+    fields: list[str | None] = []
+    broken = False
+    while at < len(text) or fields:
+        field = _FIELD.match(text, at)
+        quoted, plain = field.groups()
+        fields.append(quoted.replace('""', '"') if quoted is not None else plain or None)
+        broken |= bool(plain) and plain.startswith('"')
+        at = field.end()
+        if text.startswith(",", at):
+            at += 1
+            continue
+        if broken:
+            records.append([text[begin:at]])
+        elif at > begin:
+            records.append(fields)
+        at = begin = _RECORD_END.match(text, at).end()
+        fields, broken = [], False
     return records
 
 
 def _records_of_files(batches):
+    """The data records of each file, one batch per file so that memory is bounded by one file."""
     import pyarrow as pa
 
-    csv.field_size_limit(sys.maxsize)
     for batch in batches:
-        names, rows, counts, fields, exported, received = [], [], [], [], [], []
-        cols = batch.to_pydict()
-        for name, content, exp, rec_at in zip(cols["file_name"], cols["content"],
-                                              cols["exported_us"], cols["received_us"]):
-            if content is None:
+        for file in (row for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
+            if file["content"] is None:
                 continue
-            for i, rec in enumerate(split_records(content)[1:], start=1):
-                names.append(name)
-                rows.append(i)
-                counts.append(len(rec))
-                fields.append(rec)
-                exported.append(exp)
-                received.append(rec_at)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(names, pa.string()), pa.array(rows, pa.int32()), pa.array(counts, pa.int32()),
-             pa.array(fields, pa.list_(pa.string())), pa.array(exported, pa.int64()),
-             pa.array(received, pa.int64())],
-            names=["file_name", "row_no", "n_fields", "fields", "exported_us", "received_us"])
+            records = split_records(file["content"])[1:]
+            n = len(records)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([file["file_name"]] * n, pa.string()), pa.array(range(1, n + 1), pa.int32()),
+                 pa.array(map(len, records), pa.int32()), pa.array(records, pa.list_(pa.string())),
+                 pa.array([file["exported_us"]] * n, pa.int64()), pa.array([file["received_us"]] * n, pa.int64())],
+                names=["file_name", "row_no", "n_fields", "fields", "exported_us", "received_us"])
 
 
 def csv_records(files: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def read_document(spark: SparkSession, path: str) -> DataFrame:
     """Read a document written by :func:`write_document` as ``(line_no, line)``.
 
     ``path`` is the document's folder or one of its version folders (the newest committed one is
-    taken for a document folder). Part files are taken in name order and lines in file order;
+    taken for a document folder). Part files are taken by part number and lines in file order;
     ``line_no`` is 1-based over the whole document.
     """
     if not path.rstrip("/").rsplit("/", 1)[-1].startswith(_VERSION):
@@ -99,6 +99,7 @@ def read_document(spark: SparkSession, path: str) -> DataFrame:
                      F.col("_metadata.file_name").alias("__file"),
                      F.col("_metadata.file_block_start").alias("__block"),
                      F.monotonically_increasing_id().alias("__seq")))
-    order: list[Column] = [F.col("__file"), F.col("__block"), F.col("__seq")]
+    part = F.regexp_extract("__file", r"^part-(\d+)", 1).try_cast("long")
+    order: list[Column] = [part, F.col("__file"), F.col("__block"), F.col("__seq")]
     numbered = global_row_number(lines, order, name="line_no")
     return numbered.select("line_no", "line")

@@ -88,3 +88,16 @@ def test_merge_newest_export_wins_and_is_idempotent(spark):
     assert once == {1: "newer", 2: "old two", 3: "new record"}
     twice = {r.record_id: r.title for r in merge_export_batches(base, delivered.unionByName(delivered)).collect()}
     assert twice == once
+
+
+def test_broken_quotes_and_lone_carriage_returns_lose_no_record():
+    # Made-up delivery: a quote that is never closed in the last field, and one in the middle of a record.
+    text = 'a,b\n1,"open\n2,x\ry\r\n"open,3\n4,"a ""b"", c\nd"\n"x"y,5\n6,""'
+    assert csv_exports.split_records(text) == [
+        ["a", "b"], ['1,"open'], ["2", "x\ry"], ['"open,3'], ["4", 'a "b", c\nd'], ['"x"y,5'], ["6", ""]]
+
+
+def test_unclosed_quote_is_quarantined(spark):
+    text = "\n".join([HEADER, row("1", "first")[:-1] + ',"open', row("2", "second"), row("3", "third")])
+    files = spark.createDataFrame([("f.csv", text)], "file_name string, content string")
+    assert [(r.row_no, r.n_fields) for r in csv_exports.csv_records(files).orderBy("row_no").collect()] == [(1, 1), (2, 17), (3, 17)]

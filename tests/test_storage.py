@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -31,3 +32,12 @@ def test_document_round_trip_keeps_order(spark):
     write_document(frags, path)
     back = [(r.line_no, r.line) for r in read_document(spark, path).collect()]
     assert sorted(back) == [(i, f"line {i}") for i in range(1, 2001)]
+
+
+def test_parts_are_read_by_number_beyond_five_digits(spark):
+    folder = tempfile.mkdtemp(prefix="document-") + "/version=1"
+    os.mkdir(folder)
+    for part, line in ((99_999, "first"), (100_000, "second")):
+        with open(f"{folder}/part-{part:05d}-x.txt", "w") as out:
+            out.write(line + "\n")
+    assert [r.line for r in read_document(spark, folder).orderBy("line_no").collect()] == ["first", "second"]
