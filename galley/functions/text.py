@@ -91,6 +91,13 @@ def escape_attribute(c: Column) -> Column:
     return F.replace(escape_text(c), F.lit('"'), F.lit("&quot;"))
 
 
+def unescape(c: Column) -> Column:
+    """The plain text of a value escaped by :func:`escape_text` or :func:`escape_attribute`."""
+    for entity, character in (("&quot;", '"'), ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&")):
+        c = F.replace(c, F.lit(entity), F.lit(character))
+    return c
+
+
 def escape_markup(c: Column) -> Column:
     """Escape markup characters without double-escaping ``&amp;``, ``&lt;`` and ``&gt;``.
 

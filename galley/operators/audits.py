@@ -264,10 +264,6 @@ def source_audit_report(figures: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def pub_id_sorted(df: DataFrame) -> list:
-    return ids.pub_id_order(F.col("pub_id"))
-
-
 # Reference SQL (DuckDB dialect, input tables registered as views under their own names).
 
 CONFLICTING_DUPLICATES_SQL = "\nUNION ALL\n".join(f"""

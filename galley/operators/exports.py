@@ -1,26 +1,22 @@
-"""Applying delivered export rows to the submissions table."""
+"""Applying delivered export rows and withdrawal notices to the submissions table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from galley.sources.tables import SUBMISSION_COLUMNS
+from galley.sources.tables import SUBMISSION_COLUMNS, SUBMISSION_SCHEMA
 
-VERSION_COLUMNS = ("exported_at", "received_at", "file_name", "row_no")
+# What decides between two deliveries of a record: the later export, arrival, file name and row wins.
+VERSION_SCHEMA = "struct<src:int,exported_at:timestamp,received_at:timestamp,file_name:string,row_no:int>"
 
 
 def versioned(df: DataFrame, delivered: bool) -> DataFrame:
     """Submission rows with the version that decides which copy of a record wins: a delivered
     row beats the stored one, then the later export, arrival, file name and row number win."""
-    if delivered:
-        version = F.struct(F.lit(1).alias("src"), *[F.col(c).alias(c) for c in VERSION_COLUMNS])
-    else:
-        version = F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("exported_at"),
-                           F.lit(None).cast("timestamp").alias("received_at"),
-                           F.lit(None).cast("string").alias("file_name"),
-                           F.lit(None).cast("int").alias("row_no"))
-    return df.select(*SUBMISSION_COLUMNS, version.alias("version"))
+    fields = ("exported_at", "received_at", "file_name", "row_no")
+    version = F.struct(F.lit(int(delivered)), *[F.col(c) if delivered else F.lit(None) for c in fields])
+    return df.select(*SUBMISSION_COLUMNS, version.cast(VERSION_SCHEMA).alias("version"))
 
 
 def newest_versions(rows: DataFrame) -> DataFrame:
@@ -38,8 +34,49 @@ def newest_versions(rows: DataFrame) -> DataFrame:
 def merge_export_batches(submissions: DataFrame, delivered: DataFrame, keep_version: bool = False) -> DataFrame:
     """Upsert valid delivered rows into the submissions by record code, newest export winning.
 
-    Arrival order does not matter and applying the same files again changes nothing: the result
-    depends only on the set of rows.
+    The delivery is reduced to one row per record first; stored records only meet its codes, so they
+    keep their place when the delivery is small enough to broadcast. Arrival order does not matter and
+    applying the same files again changes nothing: the result depends only on the set of rows.
     """
-    merged = newest_versions(versioned(submissions, False).unionByName(versioned(delivered, True)))
+    newest = newest_versions(versioned(delivered, True))
+    untouched = versioned(submissions, False).join(newest.select("record_id"), "record_id", "left_anti")
+    merged = untouched.unionByName(newest)
     return merged if keep_version else merged.drop("version")
+
+
+def retract_withdrawn(submissions: DataFrame, delivered: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """The merged submissions without withdrawn works.
+
+    A notice withdraws a work unless the delivery that the work's row comes from was exported after
+    it. Only the last notice of a record counts, so repeated notices act as one.
+    """
+    last = withdrawals.groupBy("record_id").agg(F.max("withdrawn_at").alias("withdrawn_at"))
+    back = F.col("version.exported_at") > F.col("withdrawn_at")
+    return (merge_export_batches(submissions, delivered, keep_version=True).join(last, "record_id", "left")
+            .where(F.col("withdrawn_at").isNull() | F.coalesce(back, F.lit(False)))
+            .select(*SUBMISSION_COLUMNS))
+
+
+def change_log(submissions: DataFrame, delivered: DataFrame) -> DataFrame:
+    """What each delivery changed: one row per record, delivery and field whose value differs from
+    the state before it, numbered per record in export order.
+
+    The state before a record's first delivery is its stored row, or nothing. Stored rows of records
+    that no delivery names are left out before anything is sorted.
+    """
+    touched = submissions.join(delivered.select("record_id"), "record_id", "left_semi")
+    states = versioned(touched, False).unionByName(versioned(delivered, True))
+    history = Window.partitionBy("record_id").orderBy("version")
+    fields = [f.name for f in SUBMISSION_SCHEMA if f.name != "record_id"]
+
+    def change(field: str) -> Column:
+        return F.struct(F.lit(field).alias("field"), F.col(f"before.{field}").cast("string").alias("old_value"),
+                        F.col(field).cast("string").alias("new_value"))
+
+    steps = states.withColumn("before", F.lag(F.struct(*fields)).over(history)).where("version.src = 1")
+    changes = (steps.select("record_id", "version", F.posexplode(F.array(*map(change, fields))).alias("place", "c"))
+               .where(~F.col("c.old_value").eqNullSafe(F.col("c.new_value"))))
+    seq = F.row_number().over(Window.partitionBy("record_id").orderBy("version", "place")).cast("bigint")
+    return changes.select("record_id", seq.alias("seq"), "version.exported_at", "c.field", "c.old_value",
+                          "c.new_value", "version.file_name", "version.row_no").select(
+        "record_id", "seq", "exported_at", "file_name", "row_no", "field", "old_value", "new_value")

@@ -69,14 +69,31 @@ def assign_public_ids(df: DataFrame, panel: str = "panel", key: str = "record_id
     A record with a panel gets ``PO`` + no-break space + the panel padded to 4 characters. A
     record without one gets ``TL`` + no-break space + its rank by key among all such records,
     padded to 2 digits; neither is ever truncated. Posters keep their partitioning and need no
-    exchange; only the talks are range-sorted to be numbered.
+    exchange. Talks are ranked on their keys alone and meet their rank in a join, so columns that
+    nobody reads are never moved or stored. Talks that share a key share its lowest rank; a talk
+    without a key gets no identifier.
     """
     posters = df.where(F.col(panel).isNotNull()).withColumn(target, ids.poster_pub_id(F.col(panel)))
-    talks = global_row_number(df.where(F.col(panel).isNull()), [F.col(key).asc()], name="__rank")
-    talks = talks.withColumn(target, ids.talk_pub_id(F.col("__rank"))).drop("__rank")
+    talks = df.where(F.col(panel).isNull())
+    ranks = (global_row_number(talks.select(key), [F.col(key).asc()], name="__rank")
+             .groupBy(key).agg(F.min("__rank").alias("__rank")))
+    talks = talks.join(ranks, key, "left").withColumn(target, ids.talk_pub_id(F.col("__rank"))).drop("__rank")
     return posters.unionByName(talks)
 
 
+def identify_records(submissions: DataFrame) -> DataFrame:
+    """Submissions with their chapter and public identifier, all other columns untouched."""
+    return assign_public_ids(recode_category(submissions))
+
+
+def with_markup(df: DataFrame, phrases=text.HEADING_PHRASES) -> DataFrame:
+    """Add the abstract's markup unless the table already holds it. Escaping comes before
+    highlighting, or the inserted spans would be escaped."""
+    if "abstract_xml" in df.columns:
+        return df
+    return highlight_headings(escape_markup(df), phrases=phrases)
+
+
 def unique_key_check(df: DataFrame, keys: dict[str, Column], strict: bool = False) -> DataFrame:
     """Report key values held by more than one row: ``(key_name, key_value, n)``.
 
@@ -128,16 +145,8 @@ PREPARED_COLUMNS = (
 
 def prepare_submissions(submissions: DataFrame, phrases=text.HEADING_PHRASES) -> DataFrame:
     """The prepared table: abstract markup (escaped, then highlighted), chapter, public
-    identifier and well-formedness flag, with every other column kept.
-
-    Escaping comes before highlighting, or the inserted spans would be escaped.
-    """
-    df = escape_markup(submissions)
-    df = highlight_headings(df, phrases=phrases)
-    df = recode_category(df)
-    df = validate_markup(df)
-    df = assign_public_ids(df)
-    return df.select(*PREPARED_COLUMNS)
+    identifier and well-formedness flag, with every other column kept."""
+    return validate_markup(with_markup(identify_records(submissions), phrases)).select(*PREPARED_COLUMNS)
 
 
 def prepared_key_check(prepared: DataFrame, strict: bool = False) -> DataFrame:

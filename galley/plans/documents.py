@@ -8,7 +8,9 @@ topic holding a third of all records is spread across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galley.functions import ids, text
@@ -65,39 +67,14 @@ def build_anchors(prepared: DataFrame) -> DataFrame:
         F.concat(F.lit('<a href="#'), key, F.lit('">'), label, F.lit("</a>")).alias("link"))
 
 
-# Largest number of repeated public identifiers that is broadcast (two short columns per row).
-REPEATED_BROADCAST_LIMIT = 1_000_000
-
-
-def with_record_anchors(prepared: DataFrame) -> DataFrame:
-    """Add ``anchor``, the link target of each record in the body: its public identifier without
-    the no-break space. When several records share an identifier (repeated panels), the one
-    with the lowest record code keeps that target and the others get ``-r`` plus their record
-    code, so links to the identifier resolve to exactly one record.
-
-    Identifiers are counted with a partial aggregation and the repeated ones are stored. When
-    they are at most ``REPEATED_BROADCAST_LIMIT`` rows they are broadcast, so the records are not
-    shuffled; beyond that a shuffle join is used, which adaptive execution splits for a hot
-    identifier.
-    """
-    if "anchor" in prepared.columns:
-        return prepared
-    checkpoint_root(prepared.sparkSession)
-    repeated = (prepared.select("pub_id", "record_id").where(F.col("pub_id").isNotNull())
-                .groupBy("pub_id").agg(F.count(F.lit(1)).alias("__n"), F.min("record_id").alias("__first"))
-                .where(F.col("__n") > 1).select("pub_id", "__first")).checkpoint(eager=True)
-    small = repeated.count() <= REPEATED_BROADCAST_LIMIT
-    base = ids.anchor_key(F.col("pub_id"))
-    later = F.col("__first").isNotNull() & (F.col("record_id") != F.col("__first"))
-    return (prepared.join(F.broadcast(repeated) if small else repeated, "pub_id", "left")
-            .withColumn("anchor", F.when(later, F.concat(
-                base, F.lit("-r"), F.col("record_id").cast("string"))).otherwise(base))
-            .drop("__first"))
-
-
 def with_bylines(prepared: DataFrame) -> DataFrame:
     """Add contributors and bylines to prepared records; records without authors keep NULLs."""
-    return contrib.with_bylines(contrib.with_contributors(prepared))
+    return contrib.with_bylines(with_contributors(prepared))
+
+
+def with_contributors(prepared: DataFrame) -> DataFrame:
+    """The records with their contributor array, parsed only if the table doesn't hold it yet."""
+    return prepared if "contributors" in prepared.columns else contrib.with_contributors(prepared)
 
 
 def attach_bylines(prepared: DataFrame) -> DataFrame:
@@ -115,17 +92,27 @@ def _para(cls: str, content: Column) -> Column:
         F.concat(F.lit(f'<p class="{cls}">'), content, F.lit("</p>")))
 
 
-def record_paragraphs(df: DataFrame, target: Column | None = None) -> Column:
-    """The seven paragraphs of a record block, as an array of strings. ``target`` is the anchor
-    name; by default the public identifier without its no-break space."""
+# Record fields that a publication block shows, besides the abstract and the byline.
+BLOCK_COLUMNS = ("record_id", "chapter", "topic", "pub_id", "title", "email", "presented_on", "room", "time_slot")
+
+
+def _narrow(prepared: DataFrame, columns) -> DataFrame:
+    """The named columns and those that the abstract's markup and the byline come from."""
+    markup = ("abstract_xml",) if "abstract_xml" in prepared.columns else ("abstract",)
+    people = ("contributors",) if "contributors" in prepared.columns else ("authors", "responsible")
+    return prepared.select(*dict.fromkeys((*columns, *markup, *people)))
+
+
+def record_block() -> Column:
+    """The seven paragraphs of a record as one text. Its anchor is the public identifier without
+    the no-break space."""
     pid = F.col("pub_id")
-    target = ids.anchor_key(pid) if target is None else target
-    anchor = F.concat(F.lit('<p class="abstractid-p"><a name="'), text.escape_attribute(target),
+    anchor = F.concat(F.lit('<p class="abstractid-p"><a name="'), text.escape_attribute(ids.anchor_key(pid)),
                       F.lit('">'), text.escape_text(pid), F.lit("</a></p>"))
     event = F.concat(F.lit("Apresentação: "), F.concat_ws(
         ", ", F.date_format("presented_on", "dd/MM/yyyy"), text.escape_text(F.col("room")),
         text.escape_text(F.col("time_slot"))))
-    return F.array(
+    return F.concat(
         anchor,
         _para("abstractid-p", text.escape_text(F.col("title"))),
         _para("contrib-group", F.array_join("names", "; ")),
@@ -138,9 +125,8 @@ def record_paragraphs(df: DataFrame, target: Column | None = None) -> Column:
 
 def record_blocks(prepared: DataFrame) -> DataFrame:
     """Each record rendered as its seven-paragraph publication block."""
-    df = with_bylines(prepared)
-    return df.select("chapter", "topic", "pub_id", "record_id",
-                     F.array_join(record_paragraphs(df), "").alias("block"))
+    return with_bylines(prep.with_markup(prepared)).select(
+        "chapter", "topic", "pub_id", "record_id", record_block().alias("block"))
 
 
 def _fixed_chapters(spark: SparkSession, order=ids.CHAPTER_ORDER) -> DataFrame:
@@ -162,7 +148,6 @@ def table_of_contents(prepared: DataFrame) -> DataFrame:
               .withColumn("__rank", ids.chapter_rank(F.col("chapter")))
               .withColumn("__ch", shown_chapter(F.col("chapter"))))
     counts = counts.checkpoint(eager=True)
-    from pyspark.sql import Window
     w = Window.partitionBy("__rank").orderBy(*ids.pt_order(F.col("topic")))
     topics = counts.withColumn("__no", F.row_number().over(w))
     tp = shown_topic(F.col("topic"))
@@ -197,7 +182,7 @@ def author_index(prepared: DataFrame) -> DataFrame:
     Pairs ``(author, identifier)`` are de-duplicated on both columns first, so a prolific
     author's works are spread over many tasks until the final grouping of distinct links.
     """
-    entries = (contrib.with_contributors(prepared)
+    entries = (with_contributors(prepared)
                .select("pub_id", F.inline_outer("contributors"))
                .where(F.col("contrib_id").isNotNull())
                .select(contrib.names.index_name(F.col("full_name")).alias("index_name"), "pub_id")
@@ -218,84 +203,70 @@ def author_index(prepared: DataFrame) -> DataFrame:
 
 def document_body(prepared: DataFrame) -> DataFrame:
     """Body fragments: nested chapter divisions (slug anchors), topic sections (hashed anchors)
-    and every record block, one paragraph per line, in publication order.
+    and every record block, one fragment each, in publication order.
 
     Records without authors, topic or chapter are kept, under an unclassified chapter or topic
-    placed last.
+    placed last. Records and headings are put in order first and their text is built afterwards, so
+    the sort neither builds a block twice nor stores it.
     """
-    checkpoint_root(prepared.sparkSession)
-    df = with_bylines(with_record_anchors(prepared))
-    ch = shown_chapter(F.col("chapter"))
-    tp = shown_topic(F.col("topic"))
-    keyed = df.select(
-        ids.chapter_rank(F.col("chapter")).alias("k_ch"),
-        F.col("topic").isNull().cast("int").alias("k_tnull"),
-        F.collate(F.col("topic"), "pt").alias("k_tcoll"), F.col("topic").alias("k_t"),
-        ch.alias("__ch"), tp.alias("__tp"), "pub_id", "record_id",
-        record_paragraphs(df, F.col("anchor")).alias("__paras"))
-    keyed = keyed.checkpoint(eager=True)
-    prefix = F.substring_index(F.col("pub_id"), text.NBSP, 1)
-    digits = F.regexp_extract(F.substring(F.col("pub_id"), F.length(prefix) + 2, 1 << 30), "^0*([0-9]*)", 1)
-    records = keyed.select(
-        F.lit(1).alias("k_doc"), "k_ch", F.lit(1).alias("k_chs"), "k_tnull", "k_tcoll", "k_t",
-        F.lit(1).alias("k_ts"), prefix.alias("k_p"), F.length(digits).alias("k_dl"), digits.alias("k_d"),
-        F.col("pub_id").alias("k_id"), F.col("record_id").alias("k_r"),
-        F.posexplode("__paras").alias("k_line", "__raw")).withColumn(
-        "fragment", text.xml_safe(F.col("__raw"))).drop("__raw")
-    topics = keyed.select("k_ch", "k_tnull", "k_tcoll", "k_t", "__ch", "__tp").distinct()
-    t_anchor = F.concat(F.lit('<h2><a name="'), topic_key(F.col("__ch"), F.col("__tp")), F.lit('">'),
-                        text.escape_text(F.col("__tp")), F.lit("</a></h2>"))
-    t_lines = topics.select("k_ch", "k_tnull", "k_tcoll", "k_t", F.inline(F.array(
-        F.struct(F.lit(0).alias("k_ts"), F.lit(0).alias("k_line"), F.lit("<div>").alias("fragment")),
-        F.struct(F.lit(0).alias("k_ts"), F.lit(1).alias("k_line"), t_anchor.alias("fragment")),
-        F.struct(F.lit(2).alias("k_ts"), F.lit(0).alias("k_line"), F.lit("</div>").alias("fragment")))))
-    chapters = topics.select("k_ch", "__ch").distinct()
-    c_anchor = F.concat(F.lit('<h1><a name="'), text.slug(F.col("__ch")), F.lit('">'),
-                        text.escape_text(F.col("__ch")), F.lit("</a></h1>"))
-    c_lines = chapters.select("k_ch", F.inline(F.array(
-        F.struct(F.lit(0).alias("k_chs"), F.lit(0).alias("k_line"), F.lit("<div>").alias("fragment")),
-        F.struct(F.lit(0).alias("k_chs"), F.lit(1).alias("k_line"), c_anchor.alias("fragment")),
-        F.struct(F.lit(2).alias("k_chs"), F.lit(0).alias("k_line"), F.lit("</div>").alias("fragment")))))
-    spark = prepared.sparkSession
-    d_lines = spark.range(1).select(F.inline(F.array(
-        F.struct(F.lit(0).alias("k_doc"), F.lit("<div>").alias("fragment")),
-        F.struct(F.lit(2).alias("k_doc"), F.lit("</div>").alias("fragment")))))
-    frags = (records
-             .unionByName(t_lines.withColumn("k_doc", F.lit(1)).withColumn("k_chs", F.lit(1)), allowMissingColumns=True)
-             .unionByName(c_lines.withColumn("k_doc", F.lit(1)), allowMissingColumns=True)
-             .unionByName(d_lines, allowMissingColumns=True))
-    order = [F.col(c).asc_nulls_first() for c in
-             ("k_doc", "k_ch", "k_chs", "k_tnull", "k_tcoll", "k_t", "k_ts", "k_p", "k_dl", "k_d", "k_id",
-              "k_r", "k_line")]
-    return global_row_number(frags, order).select("pos", "fragment")
+    topics = prepared.select("chapter", "topic").distinct()
+    chapters = prepared.select("chapter").distinct()
+    ch, tp = shown_chapter(F.col("chapter")), shown_topic(F.col("topic"))
+    h1 = F.concat(F.lit('<div><h1><a name="'), text.slug(ch), F.lit('">'), text.escape_text(ch), F.lit("</a></h1>"))
+    h2 = F.concat(F.lit('<div><h2><a name="'), topic_key(ch, tp), F.lit('">'), text.escape_text(tp),
+                  F.lit("</a></h2>"))
+
+    def around(level: str, opening: Column) -> Column:
+        """The line before and the line after all that a division holds."""
+        return F.inline(F.array(*[F.struct(F.lit(side).alias(level), line.alias("heading"))
+                                  for side, line in ((0, opening), (2, F.lit("</div>")))]))
+
+    rows = (_narrow(prepared, BLOCK_COLUMNS).withColumns({level: F.lit(1) for level in ("in_body", "in_chapter", "in_topic")})
+            .unionByName(topics.select("*", F.lit(1).alias("in_body"), F.lit(1).alias("in_chapter"),
+                                       around("in_topic", h2)), allowMissingColumns=True)
+            .unionByName(chapters.select("*", F.lit(1).alias("in_body"), around("in_chapter", h1)),
+                         allowMissingColumns=True)
+            .unionByName(prepared.sparkSession.range(1).select(around("in_body", F.lit("<div>"))),
+                         allowMissingColumns=True))
+    chapter, *topic = publication_keys()
+    order = [F.col("in_body"), chapter, F.col("in_chapter"), *topic, F.col("in_topic"), *record_order()]
+    numbered = with_bylines(prep.with_markup(global_row_number(rows, order)))
+    return numbered.select("pos", F.coalesce("heading", record_block()).alias("fragment"))
 
 
 def xml_dump(prepared: DataFrame) -> DataFrame:
     """XML dump fragments: ``<dumps>``, one article element per record in key order, then
     ``</dumps>``. Each article carries fixed attributes, the escaped title, the abstract markup
-    and the record's JSON metadata (escaped)."""
-    with_meta = contrib.with_metadata(contrib.with_contributors(prepared),
-                                      columns=[c for c in SUBMISSION_COLUMNS if c not in contrib.METADATA_EXCLUDED])
+    and the record's JSON metadata (escaped).
 
+    Characters that XML forbids become spaces, or escapes inside the JSON, so the document parses
+    whatever the texts hold. The records are put in order before their text is built.
+    """
     def element(tag: str, content: Column) -> Column:
         return F.when(content.isNull(), F.lit(f"<{tag}/>")).otherwise(
             F.concat(F.lit(f"<{tag}>"), content, F.lit(f"</{tag}>")))
 
+    metadata_columns = [c for c in SUBMISSION_COLUMNS if c not in contrib.METADATA_EXCLUDED]
+    ends = prepared.sparkSession.range(1).select(F.inline(F.array(
+        F.struct(F.lit(0).alias("in_dump"), F.lit("<dumps>").alias("heading")),
+        F.struct(F.lit(2).alias("in_dump"), F.lit("</dumps>").alias("heading")))))
+    rows = (_narrow(prepared, (*metadata_columns, "pub_id")).withColumn("in_dump", F.lit(1))
+            .unionByName(ends, allowMissingColumns=True))
+    numbered = global_row_number(rows, [F.col("in_dump"), F.col("record_id")])
+    with_meta = contrib.with_metadata(with_contributors(prep.with_markup(numbered)), metadata_columns)
+    metadata = F.col("metadata")
+    for forbidden in ("\ufffe", "\uffff"):
+        metadata = F.replace(metadata, F.lit(forbidden), F.lit(f"\\u{ord(forbidden):04x}"))
     article = F.concat(
         F.lit('<article-dump version_id="1" article_id="'), F.col("record_id").cast("string"),
-        F.lit('" pub_id="'), text.escape_attribute(F.col("pub_id")),
+        F.lit('" pub_id="'), text.xml_safe(text.escape_attribute(F.col("pub_id"))),
         F.lit('" status="working" dtd_label="simple-jatsfront-level1">'
               '<article dtd-version="1.0" article-type="congress-abstract" specific-use="interchange">'),
-        element("article-title", text.escape_text(F.col("title"))),
-        element("abstract", F.col("abstract_xml")),
-        F.lit("</article>"), element("metadata_json", text.escape_text(F.col("metadata"))),
+        element("article-title", text.xml_safe(text.escape_text(F.col("title")))),
+        element("abstract", text.xml_safe(F.col("abstract_xml"))),
+        F.lit("</article>"), element("metadata_json", text.escape_text(metadata)),
         F.lit("</article-dump>"))
-    body = with_meta.select(F.lit(1).alias("__part"), F.col("record_id").alias("__k"), article.alias("fragment"))
-    ends = prepared.sparkSession.range(1).select(F.inline(F.array(
-        F.struct(F.lit(0).alias("__part"), F.lit(None).cast("bigint").alias("__k"), F.lit("<dumps>").alias("fragment")),
-        F.struct(F.lit(2).alias("__part"), F.lit(None).cast("bigint").alias("__k"), F.lit("</dumps>").alias("fragment")))))
-    return global_row_number(body.unionByName(ends), [F.col("__part"), F.col("__k").asc_nulls_first()]).select(
-        "pos", "fragment")
+    return with_meta.select("pos", F.coalesce("heading", article).alias("fragment"))
 
 
 def document_outline(spark: SparkSession, body_path: str) -> DataFrame:
@@ -305,21 +276,20 @@ def document_outline(spark: SparkSession, body_path: str) -> DataFrame:
 
 
 def link_integrity_check(spark: SparkSession, documents: dict[str, str], body: str = "body") -> DataFrame:
-    """Links (``href="#K"``) of every document whose key has a number of body anchors
-    (``name="K"``) other than one. Correct documents give no rows."""
-    anchors = (read_document(spark, documents[body])
-               .select(F.explode(F.regexp_extract_all("line", F.lit('name="([^"]*)"'), 1)).alias("key"))
-               .groupBy("key").agg(F.count(F.lit(1)).alias("n_targets")))
-    parts = []
-    for name, path in documents.items():
-        links = (read_document(spark, path)
-                 .select(F.explode(F.regexp_extract_all("line", F.lit('href="#([^"]*)"'), 1)).alias("key"))
-                 .distinct().select(F.lit(name).alias("document"), "key"))
-        parts.append(links)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return (out.join(anchors, "key", "left")
+    """Links of the other documents whose key has a number of body anchors other than one.
+
+    Records that share a public identifier (repeated panels) share an anchor name, so each such
+    identifier gives a row with its number of records; otherwise correct documents give none.
+    """
+    def keys(path: str, attribute: str) -> DataFrame:
+        found = F.regexp_extract_all("line", F.lit(f'<a {attribute}([^"]*)"'), 1)
+        return read_document(spark, path).select(F.explode(found).alias("key")).select(
+            text.unescape(F.col("key")).alias("key"))
+
+    anchors = keys(documents[body], 'name="').groupBy("key").agg(F.count(F.lit(1)).alias("n_targets"))
+    links = [keys(path, 'href="#').distinct().select(F.lit(name).alias("document"), "key")
+             for name, path in documents.items() if name != body]
+    return (reduce(DataFrame.unionByName, links).join(anchors, "key", "left")
             .select("document", "key", F.coalesce("n_targets", F.lit(0)).cast("bigint").alias("n_targets"))
             .where(F.col("n_targets") != 1))
 

@@ -2,7 +2,8 @@
 
 Each job takes ``(spark, tables_dir)``, reads the Parquet tables it needs from
 ``tables_dir/<name>.parquet`` and returns the result as a DataFrame. Jobs that store tables or
-documents write them to a fresh folder under the session's shared checkpoint root.
+documents also take ``out_dir``, whose earlier tables and documents they replace; by default they
+write to a fresh folder under the session's shared checkpoint root.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ from galley.operators import analytics, audits
 from galley.operators import contributors as contrib
 from galley.operators import prepare as prep
 from galley.operators import exports
-from galley.plans import documents, run
+from galley.plans import documents, editorial, run
 from galley.session import work_dir
 from galley.sources import csv_exports
-from galley.sources.storage import read_document, replace_table, write_document
+from galley.sources.storage import read_document, store_table
 from galley.sources.tables import PRESENTATION_LISTS, SUBMISSION_COLUMNS, read_table
 
 
@@ -32,7 +33,7 @@ def _lists(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def _prepared(spark: SparkSession, base: str) -> DataFrame:
-    return prep.prepare_submissions(_subs(spark, base))
+    return prep.identify_records(_subs(spark, base))
 
 
 def _contributors(spark: SparkSession, base: str) -> DataFrame:
@@ -83,9 +84,8 @@ def update_from(spark, base):
     return prep.update_from(_subs(spark, base), updates, "record_id", "topic").select("record_id", "topic")
 
 
-def prepare_submissions(spark, base):
-    tables = run.store_prepared(_subs(spark, base), work_dir(spark, "prepare"))
-    return tables.prepared
+def prepare_submissions(spark, base, out_dir: str | None = None):
+    return run.store_prepared(_subs(spark, base), out_dir or work_dir(spark, "prepare"))
 
 
 # Aggregates -------------------------------------------------------------------------------
@@ -155,11 +155,10 @@ def flag_corresponding(spark, base):
     return _contributors(spark, base).select("record_id", "first_pos", "is_corresponding")
 
 
-def build_contributors(spark, base):
-    out = work_dir(spark, "contributors")
-    path = replace_table(_contributors(spark, base), f"{out}/contributors")
-    return spark.read.parquet(path).select("record_id", "contrib_id", "full_name", "short_name", "affiliation",
-                                           "aff_id", "is_corresponding")
+def build_contributors(spark, base, out_dir: str | None = None):
+    stored = run.store_contributors(_contributors(spark, base), out_dir or work_dir(spark, "contributors"))
+    return stored.select("record_id", "contrib_id", "full_name", "short_name", "affiliation", "aff_id",
+                         "is_corresponding")
 
 
 def suspect_names(spark, base):
@@ -221,54 +220,52 @@ def record_blocks(spark, base):
     return documents.record_blocks(_prepared(spark, base))
 
 
-def _publish(spark, base, name):
-    out = work_dir(spark, f"publish-{name}")
-    fragments = run.DOCUMENTS[name](_prepared(spark, base))
-    stored = replace_table(fragments, f"{out}/{name}-fragments")
-    frags = spark.read.parquet(stored)
-    write_document(frags, f"{out}/{name}")
-    return frags
+def _publish(spark, base, name, out_dir):
+    return run.publish(_prepared(spark, base), out_dir or work_dir(spark, "documents"), name)
 
 
-def publish_table_of_contents(spark, base):
-    return _publish(spark, base, "contents")
+def publish_table_of_contents(spark, base, out_dir: str | None = None):
+    return _publish(spark, base, "contents", out_dir)
 
 
-def publish_author_index(spark, base):
-    return _publish(spark, base, "index")
+def publish_author_index(spark, base, out_dir: str | None = None):
+    return _publish(spark, base, "index", out_dir)
 
 
-def publish_body(spark, base):
-    return _publish(spark, base, "body")
+def publish_body(spark, base, out_dir: str | None = None):
+    return _publish(spark, base, "body", out_dir)
 
 
-def publish_xml_dump(spark, base):
-    return _publish(spark, base, "dump")
+def publish_xml_dump(spark, base, out_dir: str | None = None):
+    return _publish(spark, base, "dump", out_dir)
 
 
-def document_sink(spark, base):
-    out = work_dir(spark, "document-sink")
-    path = write_document(documents.table_of_contents(_prepared(spark, base)), f"{out}/contents")
-    return read_document(spark, path)
+def document_sink(spark, base, out_dir: str | None = None):
+    out_dir = out_dir or work_dir(spark, "documents")
+    _publish(spark, base, "contents", out_dir)
+    return read_document(spark, f"{out_dir}/contents")
 
 
-def _written_documents(spark, base, which):
-    out = work_dir(spark, "documents")
-    return run.publish(_prepared(spark, base), out, which)
+def document_outline(spark, base, out_dir: str | None = None):
+    out_dir = out_dir or work_dir(spark, "documents")
+    _publish(spark, base, "body", out_dir)
+    return documents.document_outline(spark, f"{out_dir}/body")
 
 
-def document_outline(spark, base):
-    paths = _written_documents(spark, base, ("body",))
-    return documents.document_outline(spark, paths["body"])
+def link_integrity_check(spark, base, out_dir: str | None = None):
+    out_dir = out_dir or work_dir(spark, "documents")
+    for name in ("contents", "index", "body"):
+        _publish(spark, base, name, out_dir)
+    return documents.link_integrity_check(spark, {name: f"{out_dir}/{name}" for name in ("contents", "index", "body")})
 
 
-def link_integrity_check(spark, base):
-    paths = _written_documents(spark, base, ("contents", "index", "body"))
-    return documents.link_integrity_check(spark, paths)
+def proceedings_run(spark, base, out_dir: str | None = None):
+    return run.proceedings_run(_subs(spark, base), out_dir or work_dir(spark, "proceedings"))
 
 
-def proceedings_run(spark, base):
-    return run.proceedings_run(_subs(spark, base), work_dir(spark, "proceedings"))
+def corrected_edition(spark, base, out_dir: str | None = None):
+    out_dir = out_dir or work_dir(spark, "corrected-edition")
+    return editorial.corrected_edition(_subs(spark, base), _retracted(spark, base, out_dir), out_dir)
 
 
 def sql_views(spark, base):
@@ -282,25 +279,58 @@ def sql_views(spark, base):
 
 # Exports ----------------------------------------------------------------------------------
 
-def load_export_csv(spark, base):
+def _deliveries(spark, base, out_dir) -> DataFrame:
+    """The delivered rows, parsed once and stored beside the records that can't be loaded."""
     loaded = csv_exports.load_exports(read_table(spark, base, "submission_exports"))
-    path = replace_table(loaded.rows, f"{work_dir(spark, 'exports')}/delivered")
-    return spark.read.parquet(path)
+    store_table(loaded.quarantine, f"{out_dir}/quarantine")
+    return store_table(loaded.rows, f"{out_dir}/delivered")
+
+
+def _retracted(spark, base, out_dir) -> DataFrame:
+    return exports.retract_withdrawn(_subs(spark, base), _deliveries(spark, base, out_dir),
+                                     read_table(spark, base, "withdrawals"))
+
+
+def load_export_csv(spark, base, out_dir: str | None = None):
+    return _deliveries(spark, base, out_dir or work_dir(spark, "exports"))
 
 
 def export_quarantine(spark, base):
     return csv_exports.load_exports(read_table(spark, base, "submission_exports")).quarantine
 
 
-def merge_export_batches(spark, base):
-    loaded = csv_exports.load_exports(read_table(spark, base, "submission_exports"))
-    merged = merge_export_batches_table(_subs(spark, base), loaded.rows)
-    path = replace_table(merged, f"{work_dir(spark, 'merge')}/submissions")
-    return spark.read.parquet(path)
+def merge_export_batches(spark, base, out_dir: str | None = None):
+    out_dir = out_dir or work_dir(spark, "merge")
+    merged = exports.merge_export_batches(_subs(spark, base), _deliveries(spark, base, out_dir))
+    return store_table(merged.select(*SUBMISSION_COLUMNS), f"{out_dir}/submissions")
+
+
+def retract_withdrawn_works(spark, base, out_dir: str | None = None):
+    out_dir = out_dir or work_dir(spark, "retract")
+    return store_table(_retracted(spark, base, out_dir), f"{out_dir}/submissions")
+
+
+def export_change_log(spark, base, out_dir: str | None = None):
+    return exports.change_log(_subs(spark, base), _deliveries(spark, base, out_dir or work_dir(spark, "changes")))
+
+
+# Editors' tables --------------------------------------------------------------------------
+
+def problem_reports(spark, base, out_dir: str | None = None):
+    return editorial.problem_reports(_subs(spark, base), export_quarantine(spark, base),
+                                     out_dir or work_dir(spark, "problems"))
+
+
+def poster_area_schedule(spark, base):
+    return editorial.poster_area_schedule(_subs(spark, base))
+
+
+def repair_text_encoding(spark, base):
+    return editorial.repair_text_encoding(_subs(spark, base))
 
 
-def merge_export_batches_table(submissions: DataFrame, delivered: DataFrame) -> DataFrame:
-    return exports.merge_export_batches(submissions, delivered).select(*SUBMISSION_COLUMNS)
+def affiliation_canonical_names(spark, base):
+    return editorial.affiliation_canonical_names(_contributors(spark, base))
 
 
 # Audits -----------------------------------------------------------------------------------

@@ -1,22 +1,19 @@
-"""One run of the proceedings: prepared tables, the four documents and SQL access.
+"""One run of the proceedings: prepared tables, problem reports, the four documents and SQL access.
 
-The run writes the prepared records and the contributors once, then builds every document from
-the stored tables, so the author lists are parsed once per run and each document's plan starts
-from Parquet instead of re-deriving its inputs.
+The run writes the prepared records with their contributors once, then builds every document from
+the stored table, so the author lists are parsed once per run.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galley.operators import contributors as contrib
 from galley.operators.aggregates import topic_counts
-from galley.operators.prepare import prepare_submissions, prepared_key_check
+from galley.operators.prepare import CheckFailed, prepare_submissions, prepared_key_check
 from galley.plans import documents
-from galley.sources.storage import replace_table, write_document
+from galley.sources.storage import store_table, write_document
 
 # Document names and the builder of each one's fragment table.
 DOCUMENTS = {
@@ -27,41 +24,39 @@ DOCUMENTS = {
 }
 
 
-@dataclass
-class PreparedTables:
-    prepared: DataFrame
-    contributors: DataFrame
-    repeated_keys: DataFrame
-    malformed: DataFrame
-    suspect_names: DataFrame
-
-
-def store_prepared(submissions: DataFrame, out_dir: str, strict: bool = False) -> PreparedTables:
-    """Write the prepared records and the contributors table under ``out_dir`` (replacing any
-    earlier version) and return them read back, with the key, markup and name reports."""
-    spark = submissions.sparkSession
-    prepared_path = replace_table(prepare_submissions(submissions), f"{out_dir}/prepared")
-    prepared = spark.read.parquet(prepared_path)
-    repeated = prepared_key_check(prepared, strict=strict)
-    malformed = prepared.where(~F.col("well_formed")).select("record_id", "pub_id")
-    if strict and malformed.limit(1).count():
-        raise RuntimeError("abstracts whose markup is not well formed")
-    contributors_path = replace_table(contrib.build_contributors(submissions), f"{out_dir}/contributors")
-    contributors = spark.read.parquet(contributors_path)
-    return PreparedTables(prepared, contributors, repeated, malformed, contrib.suspect_names(contributors))
-
-
-def publish(prepared: DataFrame, out_dir: str, which=tuple(DOCUMENTS),
-            counts: dict[str, int] | None = None) -> dict[str, str]:
-    """Write the named documents from a prepared table; returns their folders. When ``counts``
-    is given, it receives each document's number of fragments."""
-    paths = {}
-    for name in which:
-        fragments = DOCUMENTS[name](prepared)
-        paths[name] = write_document(fragments, f"{out_dir}/{name}")
-        if counts is not None:
-            counts[name] = fragments.count()
-    return paths
+def store_prepared(submissions: DataFrame, out_dir: str, strict: bool = False,
+                   contributors: bool = False) -> DataFrame:
+    """Write the prepared records as ``prepared`` under ``out_dir`` and return them read back.
+
+    Repeated record codes and public identifiers are written as ``repeated_keys`` and records whose
+    abstract isn't well formed as ``malformed_markup``; in strict mode either fails the run once both
+    are written. With ``contributors``, each record also holds its contributor array.
+    """
+    prepared = prepare_submissions(submissions)
+    prepared = store_table(contrib.with_contributors(prepared) if contributors else prepared, f"{out_dir}/prepared")
+    reports = {
+        "repeated_keys": prepared_key_check(prepared),
+        "malformed_markup": prepared.where(~F.col("well_formed")).select("record_id", "pub_id"),
+    }
+    stored = {name: store_table(report, f"{out_dir}/{name}") for name, report in reports.items()}
+    found = [name for name, report in stored.items() if strict and report.limit(1).count()]
+    if found:
+        raise CheckFailed(f"see {', '.join(found)} under {out_dir}")
+    return prepared
+
+
+def store_contributors(contributors: DataFrame, out_dir: str) -> DataFrame:
+    """Write the contributors table, and as ``suspect_names`` those that name an institution."""
+    stored = store_table(contributors, f"{out_dir}/contributors")
+    store_table(contrib.suspect_names(stored), f"{out_dir}/suspect_names")
+    return stored
+
+
+def publish(prepared: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Write one document under ``out_dir`` and return its fragments, which were sorted once."""
+    fragments = DOCUMENTS[name](prepared)
+    write_document(fragments, f"{out_dir}/{name}", in_order=True)
+    return fragments
 
 
 def proceedings_run(submissions: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
@@ -71,11 +66,10 @@ def proceedings_run(submissions: DataFrame, out_dir: str, strict: bool = False)
     and every order is total, so a rerun (also after a stop part way) leaves identical tables and
     documents.
     """
-    spark = submissions.sparkSession
-    tables = store_prepared(submissions, out_dir, strict=strict)
-    counts: dict[str, int] = {}
-    publish(tables.prepared, out_dir, counts=counts)
-    return spark.createDataFrame([(name, n) for name, n in counts.items()], "document string, n_fragments bigint")
+    prepared = store_prepared(submissions, out_dir, strict, contributors=True)
+    store_contributors(contrib.contributor_rows(prepared), out_dir)
+    counts = [(name, publish(prepared, out_dir, name).count()) for name in DOCUMENTS]
+    return submissions.sparkSession.createDataFrame(counts, "document string, n_fragments bigint")
 
 
 # SQL table function over the prepared view: the per-topic summary of one chapter.

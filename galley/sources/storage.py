@@ -72,17 +72,23 @@ def read_current(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
 
 
 def write_document(fragments: DataFrame, path: str, pos: str = "pos",
-                   fragment: str = "fragment") -> str:
+                   fragment: str = "fragment", in_order: bool = False) -> str:
     """Write a fragment table as a text document: one line per fragment, in ``pos`` order.
 
     The rows are range-partitioned on ``pos`` and sorted inside each partition, so part file
-    ``i`` holds the i-th slice of the document and no task has to hold the whole of it.
+    ``i`` holds the i-th slice of the document and no task has to hold the whole of it. Fragments
+    that were just numbered by ``ordering.global_row_number`` already lie like that: with
+    ``in_order`` they are written as they are.
     """
-    ordered = (fragments.select(pos, fragment)
-               .repartitionByRange(F.col(pos))
-               .sortWithinPartitions(pos)
-               .select(F.col(fragment).alias("value")))
-    return replace_table(ordered, path, fmt="text")
+    ordered = fragments.select(pos, fragment)
+    if not in_order:
+        ordered = ordered.repartitionByRange(F.col(pos)).sortWithinPartitions(pos)
+    return replace_table(ordered.select(F.col(fragment).alias("value")), path, fmt="text")
+
+
+def store_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` by ``df`` and read the stored rows back."""
+    return df.sparkSession.read.schema(df.schema).parquet(replace_table(df, path))
 
 
 def read_document(spark: SparkSession, path: str) -> DataFrame:

@@ -20,6 +20,9 @@ SUBMISSION_SCHEMA = T.StructType(
 # Columns of the oral and poster presentation lists.
 LIST_COLUMNS = ("record_id", "title", "abstract", "topic", "modality", "responsible", "authors")
 
+# Session setting: the number of partitions that input tables are spread over. Unset: their file splits.
+INPUT_PARTITIONS = "spark.galley.inputPartitions"
+
 # Names of the two presentation lists and the chapter each one belongs to.
 PRESENTATION_LISTS = {"oral_list": "Oral", "poster_list": "Pôster"}
 
@@ -27,16 +30,10 @@ PRESENTATION_LISTS = {"oral_list": "Oral", "poster_list": "Pôster"}
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<base_dir>/<name>.parquet``.
 
-    A table stored as fewer splits than the cluster's default parallelism (one small file, say)
-    is spread round-robin over that many partitions, so per-record work such as author parsing
-    uses every core. Large tables already arrive in many splits and are left as they are.
+    The table keeps its file splits. A session that reads tables of a single row group can ask for
+    more parallel work by setting ``spark.galley.inputPartitions``; rows are then spread round-robin
+    over that many partitions.
     """
     df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
-
-
-def submissions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "submissions")
+    partitions = spark.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -3,10 +3,12 @@ and the written document reads back in order."""
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import tempfile
 import xml.etree.ElementTree as ET
+from collections import Counter
 
 import pytest
 
@@ -43,24 +45,22 @@ def test_contents_totals_add_up(prepared):
     assert grand == prepared.count() == chapters
 
 
-def test_body_holds_every_record_once_and_parses(prepared):
+def test_body_holds_every_block_once_in_publication_order(prepared):
     lines = ordered(documents.document_body(prepared))
-    anchors = [m.group(1) for line in lines for m in re.finditer(r'abstractid-p"><a name="([^"]*)"', line)]
-    assert len(anchors) == len(set(anchors)) == prepared.count()
-    ET.fromstring("<body>" + "\n".join(lines) + "</body>")
+    blocks = {r.record_id: r.block for r in documents.record_blocks(prepared).collect()}
+    order = sorted((r.pos, r.record_id) for r in documents.publication_order(prepared).collect())
+    assert [line for line in lines if line.startswith("<p ")] == [blocks[record] for _, record in order]
+    # Abstracts stand in the body as prepared, so characters that XML forbids are taken out to parse it.
+    ET.fromstring(re.sub("[\x00-\x08\x0b\x0c\x0e-\x1f]", " ", "\n".join(lines)))
 
 
 def test_author_index_and_dump_parse(prepared):
     ET.fromstring("<index>" + "\n".join(ordered(documents.author_index(prepared))) + "</index>")
     dump = ordered(documents.xml_dump(prepared))
-    assert dump[0] == "<dumps>" and dump[-1] == "</dumps>" and len(dump) == prepared.count() + 2
-    # The dump keeps each abstract byte for byte, so records flagged as not well formed are
-    # left out of the parse; every other article must parse on its own.
-    bad = {r.record_id for r in prepared.where("not well_formed").collect()}
-    for frag in dump[1:-1]:
-        rid = int(re.search(r'article_id="(\d+)"', frag).group(1))
-        if rid not in bad:
-            ET.fromstring(frag)
+    records = ET.fromstring("\n".join(dump)).findall("article-dump")
+    ids = [int(r.get("article_id")) for r in records]
+    assert ids == sorted(r.record_id for r in prepared.select("record_id").collect())
+    assert [json.loads(r.findtext("metadata_json"))["record_id"] for r in records] == ids
 
 
 def test_record_blocks_use_plain_identifier_anchor(prepared):
@@ -70,10 +70,12 @@ def test_record_blocks_use_plain_identifier_anchor(prepared):
 
 def test_written_documents_link_and_read_back(spark, prepared):
     out = tempfile.mkdtemp(prefix="docs-")
-    paths = {name: write_document(build(prepared), f"{out}/{name}")
+    paths = {name: write_document(build(prepared), f"{out}/{name}", in_order=name == "body")
              for name, build in (("contents", documents.table_of_contents),
                                  ("index", documents.author_index), ("body", documents.document_body))}
-    assert documents.link_integrity_check(spark, paths).count() == 0
+    shared = Counter(r.pub_id.replace("\u00a0", "") for r in prepared.select("pub_id").collect())
+    found = {r.key: r.n_targets for r in documents.link_integrity_check(spark, paths).collect()}
+    assert found.items() <= {k: n for k, n in shared.items() if n > 1}.items()
     body = sorted((r.pos, r.fragment) for r in documents.document_body(prepared).collect())
     back = sorted((r.line_no, r.line) for r in read_document(spark, paths["body"]).collect())
     assert "\n".join(f for _, f in body) == "\n".join(line for _, line in back)
