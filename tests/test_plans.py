@@ -6,6 +6,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from galley.operators import contributors as contrib
 from galley.operators.prepare import prepare_submissions
@@ -37,3 +38,10 @@ def test_contributors_need_no_shuffle(subs):
     exchanges = re.findall(r"Exchange (\w+)", plan)
     assert all(e == "RoundRobinPartitioning" for e in exchanges), exchanges
     assert "size(" not in plan.split("FileScan")[-1].split("ReadSchema")[0], "parse pushed into the scan"
+
+
+def test_ordering_and_contents_never_read_abstracts(subs):
+    unreadable = F.raise_error(F.lit("an abstract was read")).cast("string")
+    records = prepare_submissions(subs.withColumn("abstract", unreadable))
+    assert documents.publication_order(records).count() == subs.count()
+    assert documents.table_of_contents(records).count() > 0
