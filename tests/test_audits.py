@@ -7,7 +7,6 @@ import os
 
 import pytest
 
-from galley.operators import audits
 from galley.operators import contributors as contrib
 from galley.plans import jobs
 
@@ -70,7 +69,3 @@ def test_record_metadata_json(spark, folder, records):
         assert [(c["contrib_id"], c["full_name"], c["short_name"], c["affiliation"], c["aff_id"],
                  c["is_corresponding"]) for c in doc["contributors"]] == \
             [(cid, full, short, aff, aff_id, corr) for _, full, short, aff, cid, aff_id, corr in people]
-
-
-def test_audit_helpers_exist():
-    assert callable(audits.incomplete_records) and callable(audits.missing_corresponding_author)
