@@ -7,9 +7,11 @@ wanted length, and any passage that two documents share lies in a window of the
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from galley.llm import exchange, words
@@ -131,15 +133,65 @@ def _verified(width: int, similarity: float):
                 values, first = words.hash_shingles(words.hash_words(rows.column("text")))
                 others, start = words.hash_shingles(words.hash_words(rows.column("other_text").take(pa.array(place))))
                 out = []
-                for i, (doc, of, low, high) in enumerate(zip(*(rows.column(c).to_pylist() for c in ("doc_id", "of_doc_id", "low", "high")))):
-                    for a, b, there, alike in shared_runs(values[first[i]:first[i + 1]], others[start[which[i]]:start[which[i] + 1]],
-                                                          low, high, width, similarity):
+                for i, (doc, of) in enumerate(zip(*(rows.column(c).to_pylist() for c in ("doc_id", "of_doc_id")))):
+                    own = values[first[i]:first[i + 1]]
+                    for a, b, there, alike in shared_runs(own, others[start[which[i]]:start[which[i] + 1]], 0, len(own) - 1, width, similarity):
                         out.append((doc, a, b - a + words.SHINGLE_WORDS - 1, of, there, alike))
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], [f.split()[0] for f in SPANS.split(", ")])
     return run
 
 
+def _count_holders(table: pa.Table):
+    return np.unique(words.shingle_sets(words.hash_words(table.column("text")))[0].astype(np.int64), return_counts=True)
+
+
+def _window_pairs(width: int):
+    """Every two windows of a document that a passage can lie in together, under one key for both.
+
+    A passage that another document repeats consists mostly of shingles that occur elsewhere. Where fewer than half
+    do, as around a line that many texts share, no pair is made.
+    """
+    def run(table: pa.Table, answers: np.ndarray) -> pa.Table:
+        values, first = words.hash_shingles(words.hash_words(table.column("text")))
+        known = (answers >> 1)[np.searchsorted(words.distinct(values), values)] > 1 if len(values) else np.empty(0, bool)
+        keys, cuts = exchange.flat(table.column("keys"))
+        columns = [keys, *(exchange.flat(table.column(c))[0].astype(np.int64) for c in ("place", "low", "high"))]
+        out = [[np.empty(0, np.int64)] for _ in range(4)]
+        for row, doc in enumerate(table.column("doc_id").to_pylist()):
+            sums = np.concatenate([[0], np.cumsum(known[first[row]:first[row + 1]])])
+            good = np.concatenate([[0], np.cumsum(2 * (sums[width:] - sums[:-width]) >= width)])
+            order = np.argsort(columns[1][cuts[row]:cuts[row + 1]], kind="stable") + cuts[row]
+            key, place, low, high = (c[order] for c in columns)
+            for step in range(1, len(key)):
+                near = np.flatnonzero(place[step:] - place[:-step] < width)
+                if not len(near):
+                    break
+                a, b = near, near + step
+                begin = np.maximum(np.maximum(low[a], low[b]), place[b] - width + 1)
+                end = np.minimum(np.minimum(high[a], high[b]) - width + 1, place[a])
+                fit = (begin <= end) & (key[a] % HASHES != key[b] % HASHES)
+                a, b, begin, end = a[fit], b[fit], begin[fit], end[fit]
+                fit = good[end + 1] > good[begin]
+                a, b = a[fit], b[fit]
+                both = (words.mix(key[a]) + words.mix(key[b])) >> np.uint64(1)
+                for column, part in zip(out, (both.astype(np.int64), np.full(len(a), doc), place[a], place[b])):
+                    column.append(part)
+        return pa.table(dict(zip(("key", "doc_id", "place", "last"), map(np.concatenate, out))))
+    return run
+
+
+def _unconfirmed(holders: DataFrame, spans: DataFrame, last: str) -> DataFrame:
+    """Holders whose shared shingles, from ``place`` to ``last``, lie in none of their document's passages."""
+    spans = spans.select(F.col("doc_id").alias("of"), "first_word", (F.col("first_word") + F.col("n_words") - words.SHINGLE_WORDS).alias("end"))
+    return holders.join(spans, (F.col("doc_id") == F.col("of")) & (F.col("place") >= F.col("first_word")) & (F.col(last) <= F.col("end")), "left_anti")
+
+
+def _contested(holders: DataFrame, key: str) -> DataFrame:
+    """The holders of keys that several documents hold."""
+    return holders.join(holders.groupBy(key).agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select(key), key, "left_semi")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Passages of ``min_words`` or more that an earlier document (a smaller ``doc_id``) holds nearly alike.
 
@@ -147,7 +199,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     short texts have no passages. Returns one row per passage and earlier document: ``doc_id``, ``first_word``
     and ``n_words`` (counted in words from 0), ``of_doc_id``, ``of_first_word`` and ``similarity``.
 
-    All documents that share a window are compared with the first of them, so copies need no pairs.
+    All documents that share a window are compared with the first of them, so copies need no pairs. That one may
+    hold just a part of what the others share, or a variant of it. Those it doesn't confirm are therefore compared
+    among themselves: each with the first, then with the next two, the next four and so on, until one confirms it.
     """
     width = min_words - words.SHINGLE_WORDS + 1
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
@@ -157,12 +211,33 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     earliest = flat.groupBy("keys").agg(F.min(F.struct("doc_id", "place", "low", "high")).alias("e"))
     shift = F.col("place") - F.col("e.place")
     pairs = (flat.join(earliest, "keys").where("doc_id <> e.doc_id")
-             .select("doc_id", F.col("e.doc_id").alias("of_doc_id"), (F.col("keys") % 4).alias("hash"),
-                     F.greatest("low", F.col("e.low") + shift).alias("low"), F.least("high", F.col("e.high") + shift).alias("high"))
-             .where(F.col("high") - F.col("low") + 1 >= width)
-             .groupBy("doc_id", "of_doc_id").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.collect_set("hash").alias("hashes"))
+             .where(F.least("high", F.col("e.high") + shift) - F.greatest("low", F.col("e.low") + shift) + 1 >= width)
+             .groupBy("doc_id", F.col("e.doc_id").alias("of_doc_id")).agg(F.collect_set(F.col("keys") % HASHES).alias("hashes"))
              .where(F.size("hashes") >= ENOUGH).drop("hashes"))
-    return exchange.with_texts(stored(pairs, "pairs"), docs, "doc_id", "of_doc_id").mapInArrow(_verified(width, similarity), SPANS)
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        return stored(exchange.with_texts(pairs, docs, "doc_id", "of_doc_id").mapInArrow(_verified(width, similarity), SPANS), "passages")
+
+    done = stored(pairs, "pairs")
+    spans = compared(done)
+    left = (_contested(_unconfirmed(flat, spans, "place"), "keys").groupBy("doc_id")
+            .agg(F.collect_list(F.struct("keys", "place", "low", "high")).alias("w"))
+            .select("doc_id", *(F.col(f"w.{c}").alias(c) for c in ("keys", "place", "low", "high"))))
+    ranges = 1 + int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = stored(left.join(docs.hint("merge"), "doc_id"), "unconfirmed")
+    holders = stored(exchange.consult(exchange.in_chunks(left, "doc_id", left.count()), _count_holders, "sum", _window_pairs(width),
+                               "key long, doc_id long, place long, last long", ranges, words.SHINGLE_BITS), "window-pairs")
+    order = F.dense_rank().over(Window.partitionBy("key").orderBy("doc_id"))
+    left = holders = stored(_contested(holders, "key").withColumn("rank", order), "holders")
+    most, first, found = holders.agg(F.max("rank")).first()[0] or 0, 1, [spans]
+    while first < most:
+        earlier = holders.where((F.col("rank") >= first) & (F.col("rank") < 2 * first)).select("key", F.col("doc_id").alias("of_doc_id")).distinct()
+        new = stored(left.join(earlier, "key").where("doc_id > of_doc_id").select("doc_id", "of_doc_id").distinct()
+                     .join(done, ["doc_id", "of_doc_id"], "left_anti"), "pairs")
+        found.append(compared(new))
+        done, first = stored(done.union(new), "compared"), 2 * first
+        left = stored(_unconfirmed(left, found[-1], "last").where(F.col("rank") > first), "unconfirmed")
+    return reduce(DataFrame.union, found)
 
 
 def _without_spans(batches):

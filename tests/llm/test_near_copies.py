@@ -68,6 +68,16 @@ def test_passages_are_found_and_cut(documents):
     assert [cut[i].text for i in (1, 4, 5)] == [dict(rows)[i] for i in (1, 4, 5)]
 
 
+def test_passages_are_found_behind_earlier_partial_holders(documents):
+    rows, want = [], set()
+    for i in range(0, 400, 10):  # two documents share a passage of which earlier ones hold parts or a variant
+        shared = prose(1000 + i, 60).split()
+        parts = ([shared[:30], shared[30:]], [shared[:49]], [edited(" ".join(shared), [20, 40]).split()])[i // 10 % 3]
+        rows += [(i + k, f"{prose(2000 + i + k, 40)} {' '.join(part)} {prose(3000 + i + k, 40)}") for k, part in enumerate([*parts, shared, shared])]
+        want.add((i + len(parts) + 1, i + len(parts)))
+    assert {(r.doc_id, r.of_doc_id) for r in passages.repeated_passages(documents(rows)).collect()} == want
+
+
 def test_odd_rows(odd):
     got = jaccard.near_copy_groups(odd).collect()
     assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (2, 2), (3, 3), (4, 4), (4, 4), (5, 5), (6, 6), (7, 7), (8, 7), (9, 9)]
