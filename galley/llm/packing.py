@@ -10,6 +10,7 @@ import base64
 import os
 import zlib
 from collections import defaultdict
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,16 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from galley.llm import words
 from galley.llm.exchange import stored
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY, TOKENIZER = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
+#: ``tiktoken`` is several times faster, but fails on about a million white-space characters in a row.
+MOST_CHARACTERS = 500_000
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task long, rank long"
 PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
@@ -36,22 +40,34 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def load_encoder(folder: str) -> Callable[[str], list[int]]:
+    """Encode texts as the tokenizer file in ``folder`` says, where the strings of special tokens have ids of their own."""
+    encoding, tokenizer = load_encoding(os.path.join(folder, VOCABULARY)), Tokenizer.from_file(os.path.join(folder, TOKENIZER))
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def encode(text: str) -> list[int]:
+        if len(text) > MOST_CHARACTERS or any(token in text for token in special):
+            return tokenizer.encode(text, add_special_tokens=False).ids
+        return encoding.encode_ordinary(text)
+    return encode
+
+
 def cut(length: int, most: int) -> list[tuple[int, int]]:
     """Start and length of the pieces of a document; if it is longer than ``most``, only the first is shorter."""
     first = length % most or most
     return [(0, first), *((start, most) for start in range(first, length, most))]
 
 
-def _tokenised(path: str, most: int, with_ids: bool):
+def _tokenised(folder: str, most: int, with_ids: bool):
     def run(batches):
-        encoding = load_encoding(path)
+        encode = load_encoder(folder)
         task, ranks = TaskContext.get().partitionId(), defaultdict(int)
         names = [f.split()[0] for f in PIECES.split(", ")] + ["ids"] * with_ids
         for batch in batches:
             for rows in words.row_pieces(batch, "text", 2 << 20):
                 out = []
                 for doc_id, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist()):
-                    ids = np.array([*encoding.encode_ordinary(text or ""), END_OF_DOCUMENT], "<u4")
+                    ids = np.array([*encode(text or ""), END_OF_DOCUMENT], "<u4")
                     for piece, (start, length) in enumerate(cut(len(ids), most)):
                         own = ids[start:start + length]
                         out.append((doc_id, piece, start, length, zlib.crc32(own.tobytes()), task, ranks[length], *[own] * with_ids))
@@ -156,9 +172,9 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, sequence_t
 
     ``tokenizer_dir`` (else the environment variable TOKENIZER_DIR) must be readable by every executor.
     """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     schema = PIECES + ", ids array<long>" * with_ids
-    pieces = stored(docs.select("doc_id", "text").mapInArrow(_tokenised(path, sequence_tokens, with_ids), schema), "pieces")
+    pieces = stored(docs.select("doc_id", "text").mapInArrow(_tokenised(folder, sequence_tokens, with_ids), schema), "pieces")
     by_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     counts = {row["length"]: row["n"] for row in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,9 +15,8 @@ from galley.llm import language_model, packing
 
 
 def test_pieces_round_trip_and_fill_sequences(odd, documents):
-    docs = odd.union(documents([(20 + i, prose(i, 40 * i)) for i in range(30)] + [(99, "a <|endoftext|> b's 12\n\n x")]))
+    docs = odd.union(documents([(20 + i, prose(i, 40 * i)) for i in range(30)] + [(99, "a <|endoftext|> b's 12\n\n x"), (98, f"a{' ' * 1_000_100}b")]))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack_documents(docs, with_ids=True).collect()
     by_doc = collections.defaultdict(list)
     for p in pieces:
