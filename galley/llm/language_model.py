@@ -1,7 +1,7 @@
 """Score texts with a language model whose n-gram counts sit in a log-frequency Bloom filter.
 
-A word's probability mixes its share of the training words with a spelling model over byte n-grams, which
-also covers words never seen. The filter holds the n-grams' counts on a logarithmic scale: an n-gram is
+A word's probability follows from the two words before it, smoothed with that after one word and that of the word
+alone. The last is mixed with a spelling model over byte n-grams, which also covers words never seen. The filter holds the n-grams' counts on a logarithmic scale: an n-gram is
 entered once for each step its count reaches, and probing step after step gives the count back.
 """
 
@@ -19,6 +19,8 @@ from galley.llm.exchange import stored
 ORDER, STEP = 4, 2.0
 #: Weight of a word's own share, and of the longer n-gram at each back-off.
 WORD_WEIGHT, LONGER_WEIGHT = 0.8, 0.85
+#: Longest n-gram in words, and how many occurrences of its context the shorter n-gram's probability weighs.
+WORD_ORDER, PRIOR = 3, 20.0
 #: Additive smoothing of the plain word score that comes with the model's.
 SMOOTHING = 0.1
 PROBES, BITS_PER_ENTRY = 3, 8
@@ -27,6 +29,7 @@ PROBES, BITS_PER_ENTRY = 3, 8
 MAX_FILTER_BITS = 1 << 30
 FILTER_SHARDS = 64
 HASH_BITS = 63
+FILTER = "shard int, bits binary, tokens long, documents long"
 GRAMS = "shard int, grams array<long>, counts array<long>, tokens long, documents long"
 SCORED = ("doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double, new_words long")
 
@@ -77,6 +80,24 @@ def _entries(grams: np.ndarray) -> np.ndarray:
     return np.concatenate([shorter(grams, k) for k in range(1, ORDER + 1)] + [contexts(grams, k) for k in range(ORDER)])
 
 
+def word_grams(found: words.Words) -> tuple[list[np.ndarray], np.ndarray]:
+    """Keys of the n-grams of one to WORD_ORDER words that end at each token, and the rows' first positions.
+
+    Each row's words are followed by an end and preceded by blanks, so that its first words have a context.
+    """
+    first = found.first + np.arange(len(found.first))
+    tokens, word = np.zeros(first[-1], np.uint64), np.ones(first[-1], bool)
+    word[first[1:] - 1] = False
+    tokens[word] = found.hashes
+    place = np.arange(first[-1]) - np.repeat(first[:-1], np.diff(first))
+    out, key = [], np.zeros(first[-1], np.uint64)
+    for back in range(WORD_ORDER):
+        before = np.where(place >= back, np.roll(tokens, back), np.uint64(1))
+        key = words.mix(key + words.mix(before + np.uint64(back + 1)))
+        out.append(((key >> np.uint64(2)) | np.uint64(1 << 62)).astype(np.int64))
+    return out, first
+
+
 def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys)
     keys = keys[order]
@@ -92,7 +113,8 @@ def _counted(batches):
             _, counts, which, _ = distinct_words(found, np.ones(len(found.hashes), np.int64))
             grams, first = spell(found, which)
             grams, counts = _sums(grams, np.repeat(counts, np.diff(first)))
-            grams, counts = _sums(_entries(grams), np.tile(counts, 2 * ORDER))
+            by_word = np.concatenate(word_grams(found)[0])
+            grams, counts = _sums(np.concatenate([_entries(grams), by_word]), np.concatenate([np.tile(counts, 2 * ORDER), np.ones(len(by_word), np.int64)]))
             shard = (words.mix(grams) % np.uint64(FILTER_SHARDS)).astype(np.int64)
             order = np.argsort(shard, kind="stable")
             cuts = np.searchsorted(shard[order], np.arange(FILTER_SHARDS + 1))
@@ -102,13 +124,6 @@ def _counted(batches):
                  pa.array(own * (len(found.hashes) + len(rows))), pa.array(own * len(rows))], [f.split()[0] for f in GRAMS.split(", ")])
 
 
-def _merged(table: pa.Table) -> pa.Table:
-    keys, counts = _sums(exchange.flat(table.column("grams"))[0], exchange.flat(table.column("counts"))[0])
-    total = lambda c: pa.array([sum(table.column(c).to_pylist())], pa.int64())
-    return pa.table({"shard": table.column("shard")[:1], "grams": exchange.lists(keys, np.array([0, len(keys)])),
-                     "counts": exchange.lists(counts, np.array([0, len(keys)])), "tokens": total("tokens"), "documents": total("documents")})
-
-
 def levels(counts: np.ndarray) -> np.ndarray:
     """Steps on the logarithmic scale that a count reaches: 1 for 1, 2 from STEP, 3 from STEP squared, and so on."""
     return 1 + np.floor(np.log(counts) / np.log(STEP) + 1e-9).astype(np.int64)
@@ -136,11 +151,16 @@ class CountFilter:
                 bits[place] = True
         return np.packbits(bits, bitorder="little")
 
+    @staticmethod
+    def folded(bits: np.ndarray, size: int) -> np.ndarray:
+        """A shard cut to ``size`` bits: entries keep the lower part of their places."""
+        return np.bitwise_or.reduce(bits.reshape(-1, size // 8), axis=0)
+
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """Approximate counts: probe level after level until one is absent; the middle of the last step counts."""
         shard = (words.mix(grams) % np.uint64(len(self.bits) * 8 // self.size)).astype(np.int64) * self.size
         level, left = np.zeros(len(grams), np.int64), np.arange(len(grams))
-        while len(left):
+        while len(left) and level.max() < HASH_BITS:
             hit = np.ones(len(left), bool)
             for place in self.places(grams[left], level[left] + 1, self.size):
                 at = place + shard[left]
@@ -159,6 +179,15 @@ class CountFilter:
         return np.log10(p)
 
 
+def _merged(table: pa.Table) -> pa.Table:
+    """A shard of the filter, sized by its own entries."""
+    keys, counts = _sums(exchange.flat(table.column("grams"))[0], exchange.flat(table.column("counts"))[0])
+    size = min(1 << int(max(levels(counts).sum() * BITS_PER_ENTRY, 64)).bit_length(), MAX_FILTER_BITS // FILTER_SHARDS)
+    total = lambda c: pa.array([sum(table.column(c).to_pylist())], pa.int64())
+    return pa.table({"shard": table.column("shard")[:1], "bits": pa.array([CountFilter.shard(keys, counts, size).tobytes()], pa.binary()),
+                     "tokens": total("tokens"), "documents": total("documents")})
+
+
 def _ask(table: pa.Table):
     found = words.hash_words(table.column("text"))
     train = np.repeat(~table.column("held_out").to_numpy(), np.diff(found.first)).astype(np.int64)
@@ -175,7 +204,19 @@ def _score(model, tokens: int, documents: int):
         spelled = model.value.log_probability(distinct)[np.searchsorted(distinct, grams)]
         spelled = np.add.reduceat(spelled, first[:-1]) if len(which) else spelled
         end = documents / max(tokens, 1)
-        per_word = np.log10(WORD_WEIGHT * counts / max(tokens, 1) + (1 - WORD_WEIGHT) * (1 - end) * np.maximum(10.0 ** spelled, 1e-300))
+        grams, begin = word_grams(found)
+        distinct = words.distinct(np.concatenate(grams))
+        held = model.value.counts(distinct)
+        held = [held[np.searchsorted(distinct, g)] for g in grams]
+        word = np.ones(begin[-1], bool)
+        word[begin[1:] - 1] = False
+        p = np.full(begin[-1], max(end, 1e-12))
+        p[word] = WORD_WEIGHT * held[0][word] / max(tokens, 1) + (1 - WORD_WEIGHT) * (1 - end) * np.maximum(10.0 ** spelled, 1e-300)[number]
+        for near, context in zip(held[1:], held):
+            before = np.roll(context, 1)
+            before[begin[:-1]] = documents
+            p = (np.minimum(near, before) + PRIOR * p) / (before + PRIOR)
+        score = np.add.reduceat(np.log10(p), begin[:-1]) if len(table) else p
         per_doc = lambda values: np.diff(np.concatenate([[0], np.cumsum(values[number])])[found.first])
         new = np.zeros(len(table), np.int64)
         new[:1] = np.sum((answers & 1 == 1) & (counts > 0))
@@ -183,7 +224,7 @@ def _score(model, tokens: int, documents: int):
             "doc_id": table.column("doc_id").cast(pa.int64()), "held_out": table.column("held_out"), "n_tokens": pa.array(np.diff(found.first) + 1),
             "n_known": pa.array(per_doc((counts > 0).astype(np.int64)) + (documents > 0)),
             "log_counts": pa.array(per_doc(np.log10(counts + SMOOTHING)) + np.log10(documents + SMOOTHING)),
-            "score": pa.array(per_doc(per_word) + np.log10(max(end, 1e-12))), "new_words": pa.array(new)})
+            "score": pa.array(score), "new_words": pa.array(new)})
     return run
 
 
@@ -198,22 +239,12 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out"))
-    counted = stored(docs.where("NOT held_out").mapInArrow(_counted, GRAMS).groupBy("shard").applyInArrow(_merged, GRAMS), "n-grams")
-    total = counted.select(F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"), F.coalesce(F.sum("documents"), F.lit(0)).alias("documents"),
-                           F.coalesce(F.sum(F.aggregate("counts", F.lit(0.0), lambda n, c: n + 1 + F.log2(c))), F.lit(0.0)).alias("entries")).first()
-    size = 1 << int(max(total["entries"] * BITS_PER_ENTRY / FILTER_SHARDS, 64)).bit_length()
-    size = min(size, MAX_FILTER_BITS // FILTER_SHARDS)
-
-    def build(batches):
-        for batch in batches:
-            grams, counts = (exchange.flat(batch.column(c)) for c in ("grams", "counts"))
-            for i, shard in enumerate(batch.column("shard").to_pylist()):
-                own = slice(grams[1][i], grams[1][i + 1])
-                yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([CountFilter.shard(grams[0][own], counts[0][own], size).tobytes()])], ["shard", "bits"])
-
-    shards = [np.zeros(size // 8, np.uint8)] * FILTER_SHARDS
-    for row in counted.mapInArrow(build, "shard int, bits binary").toLocalIterator():
-        shards[row["shard"]] = np.frombuffer(row["bits"], np.uint8)
+    merged = stored(docs.where("NOT held_out").mapInArrow(_counted, GRAMS).groupBy("shard").applyInArrow(_merged, FILTER), "n-grams")
+    total = merged.select(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "documents")),
+                          F.coalesce(F.min(F.octet_length("bits")), F.lit(8)).alias("bytes")).first()
+    shards = [np.zeros(total["bytes"], np.uint8)] * FILTER_SHARDS
+    for row in merged.select("shard", "bits").toLocalIterator():
+        shards[row["shard"]] = CountFilter.folded(np.frombuffer(row["bits"], np.uint8), 8 * total["bytes"])
     model = spark.sparkContext.broadcast(CountFilter(shards))
 
     rows = exchange.in_chunks(docs, "doc_id", docs.count())

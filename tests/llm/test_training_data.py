@@ -78,6 +78,15 @@ def test_spelling_tells_words_from_noise(documents):
     assert scores[100] > scores[101] * 0.7
 
 
+def test_scores_depend_on_word_order(documents):
+    text = prose(50, 200)
+    shuffled = text.split()
+    random.Random(1).shuffle(shuffled)
+    docs = documents([(i, text) for i in range(5)] + [(100, text), (101, " ".join(shuffled))])
+    scores = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") >= 100).where("held_out").collect()}
+    assert scores[100] > scores[101] + 10
+
+
 def test_pipeline_runs_whole(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
