@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from galley.llm.exchange import stored
 
-#: Personalised PageRank: share that is passed on, and rounds.
-DAMPING, ROUNDS = 0.85, 8
+#: Personalised PageRank: share that is passed on, and by what part of itself a settled rank may still change in a round.
+DAMPING, TOLERANCE = 0.85, 0.001
 #: A host is blocked if more than this share of the evidence that reaches it is distrust.
 BLOCK_SHARE = 0.5
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
@@ -37,11 +37,11 @@ def host_edges(pages: DataFrame) -> DataFrame:
             .groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank of trust along the edges and of distrust against them.
 
     ``seeds`` has ``host``, ``kind`` (``trust`` or ``distrust``) and ``weight``. Returns ``host``, ``kind`` and
-    ``rank`` for every host that evidence reaches.
+    ``rank`` for every host that evidence reaches, however far, once no rank changes by more than ``tolerance`` of itself.
     """
     both = (edges.select(F.lit("trust").alias("kind"), "src", "dst", "weight")
             .union(edges.select(F.lit("distrust"), F.col("dst"), F.col("src"), "weight")))
@@ -50,12 +50,15 @@ def propagate(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataF
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     start = stored(seeds.join(total, "kind").select("host", "kind", (F.col("weight") / F.col("total")).alias("rank")), "seeds")
     ranks = start
-    for _ in range(rounds):
+    while True:
         passed = (ranks.withColumnRenamed("host", "src").join(both, ["kind", "src"])
-                  .select(F.col("dst").alias("host"), "kind", (DAMPING * F.col("share") * F.col("rank")).alias("rank")))
-        ranks = stored(passed.union(start.select("host", "kind", (1 - DAMPING) * F.col("rank")))
-                       .groupBy("host", "kind").agg(F.sum("rank").alias("rank")), "ranks")
-    return ranks
+                  .select(F.col("dst").alias("host"), "kind", (DAMPING * F.col("share") * F.col("rank")).alias("rank"), F.lit(0.0).alias("before")))
+        moved = stored(passed.union(start.select("host", "kind", (1 - DAMPING) * F.col("rank"), F.lit(0.0)))
+                       .union(ranks.select("host", "kind", F.lit(0.0), "rank"))
+                       .groupBy("host", "kind").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before")), "ranks")
+        ranks = moved.select("host", "kind", "rank")
+        if moved.where(F.abs(F.col("rank") - F.col("before")) > tolerance * F.col("rank")).isEmpty():
+            return ranks
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:

@@ -88,3 +88,9 @@ def test_addresses(spark):
     assert got[1] == ("a.example.org", "/es/1", "example.org/es/", "block") and got[2] == ("b.org", "/x", "org/", "allow")
     assert got[4] == ("bad.net", "/q/1", "bad.net/q", "block") and got[3] == ("blog.bad.net", "/z", None, "block")
     assert got[5] == got[6] == ("", "", None, "allow") and got[7] == ("far.info", "/", None, "allow")
+
+
+def test_distrust_reaches_hosts_over_long_link_chains(spark):
+    pages = spark.createDataFrame([(i, f"http://h{i}.info/", f'<a href="http://h{i + 1}.info/">x</a>') for i in range(13)], "page_id long, url string, html string")
+    rules = spark.createDataFrame([("h12.info", "/", "block")], "host string, path string, verdict string")
+    assert {r.verdict for r in urls.judge_urls(pages, rules).collect()} == {"block"}
