@@ -61,14 +61,18 @@ def anchor_key(pub_id: Column) -> Column:
     return F.replace(pub_id, F.lit(NBSP), F.lit(""))
 
 
-def pub_id_order(pub_id: Column) -> list[Column]:
+def pub_id_keys(pub_id: Column) -> list[Column]:
     """Sort keys for public identifiers: prefix, then the leading number of the rest compared
     as a number of any length (missing counts as 0), then the identifier text."""
     prefix = F.substring_index(pub_id, NBSP, 1)
     rest = F.substring(pub_id, F.length(prefix) + 2, 1 << 30)
     digits = F.regexp_extract(rest, "^0*([0-9]*)", 1)
-    return [prefix.asc_nulls_last(), F.length(digits).asc_nulls_last(), digits.asc_nulls_last(),
-            pub_id.asc_nulls_last()]
+    return [prefix, F.length(digits), digits, pub_id]
+
+
+def pub_id_order(pub_id: Column) -> list[Column]:
+    """Ascending order of public identifiers, missing ones last."""
+    return [key.asc_nulls_last() for key in pub_id_keys(pub_id)]
 
 
 def pt_order(c: Column) -> list[Column]:

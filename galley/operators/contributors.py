@@ -47,7 +47,7 @@ def has_contributors(authors: Column) -> Column:
     return F.coalesce(authors.rlike(HAS_CONTRIBUTOR_PATTERN), F.lit(False))
 
 
-def _clean_part(c: Column) -> Column:
+def clean_part(c: Column) -> Column:
     """Drop leading and trailing spaces and ``,.;/`` from one part of an author entry."""
     return F.regexp_replace(c, "^[ ,.;/]+|[ ,.;/]+\\z", "")
 
@@ -74,9 +74,9 @@ def with_contributors(records: DataFrame, authors: str = "authors",
         F.regexp_replace(text.strip_spaces(e), "^/+|/+\\z", ""), "/"))
     parsed = F.transform(parts, lambda p, i: F.struct(
         (i + 1).cast("int").alias("first_pos"),
-        _clean_part(F.try_element_at(p, F.lit(1))).alias("full_name"),
-        _clean_part(F.try_element_at(p, F.lit(2))).alias("short_name"),
-        _clean_part(F.try_element_at(p, F.lit(3))).alias("affiliation")))
+        clean_part(F.try_element_at(p, F.lit(1))).alias("full_name"),
+        clean_part(F.try_element_at(p, F.lit(2))).alias("short_name"),
+        clean_part(F.try_element_at(p, F.lit(3))).alias("affiliation")))
     kept = F.filter(parsed, lambda x: x["full_name"].isNotNull() & (x["full_name"] != F.lit("")))
     # Exact repeats merge into their first occurrence, so entries stay in first-position order.
     empty = F.array().cast(kept_type())

@@ -80,3 +80,45 @@ def change_log(submissions: DataFrame, delivered: DataFrame) -> DataFrame:
     return changes.select("record_id", seq.alias("seq"), "version.exported_at", "c.field", "c.old_value",
                           "c.new_value", "version.file_name", "version.row_no").select(
         "record_id", "seq", "exported_at", "file_name", "row_no", "field", "old_value", "new_value")
+
+
+def submission_history(submissions: DataFrame, delivered: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """Every state of each submission with its period of validity.
+
+    At any time, a record has the state that :func:`retract_withdrawn` would give it from the deliveries exported and
+    the notices effective up to then. ``valid_from`` is NULL for a state without a beginning, ``valid_to`` for
+    one without an end. Records that no delivery or notice names have one period and meet no shuffle of their own.
+    """
+    state = F.struct(*SUBMISSION_COLUMNS)
+    newest = versioned(delivered, True).groupBy("record_id", F.col("version.exported_at").alias("valid_from")).agg(
+        F.max_by(state, "version").alias("delivered"))
+    notices = withdrawals.where("record_id IS NOT NULL").select(
+        "record_id", F.col("withdrawn_at").alias("valid_from"), F.col("withdrawn_at").alias("notice")).distinct()
+    events = newest.join(notices, ["record_id", "valid_from"], "full_outer").withColumn(
+        "exported_at", F.when(F.col("delivered").isNotNull(), F.col("valid_from")))
+    named = events.select("record_id").distinct()
+    stored = submissions.select(*SUBMISSION_COLUMNS)
+    first = stored.join(named, "record_id", "left_semi").select("record_id", state.alias("delivered"))
+
+    time = Window.partitionBy("record_id").orderBy(F.col("valid_from").asc_nulls_first())
+    so_far = time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest, notice, exported = (F.last(c, ignorenulls=True).over(so_far) for c in ("delivered", "notice", "exported_at"))
+    present = notice.isNull() | F.coalesce(exported > notice, F.lit(False))
+    states = (first.unionByName(events, allowMissingColumns=True)
+              .select("record_id", "valid_from", F.when(present, latest).alias("state"))
+              .withColumn("same", F.col("state").eqNullSafe(F.lag("state").over(time)))
+              .where("NOT same")
+              .withColumn("valid_to", F.lead("valid_from").over(time))
+              .where("state IS NOT NULL")
+              .withColumn("version", F.row_number().over(time)))
+    fields = [c for c in SUBMISSION_COLUMNS if c != "record_id"]
+    unnamed = stored.join(named, "record_id", "left_anti").select(
+        "record_id", F.lit(1).alias("version"), *[F.lit(None).cast("timestamp").alias(c) for c in ("valid_from", "valid_to")], *fields)
+    return unnamed.unionByName(states.select("record_id", "version", "valid_from", "valid_to",
+                                             *[F.col(f"state.{c}").alias(c) for c in fields]))
+
+
+def submissions_as_of(history: DataFrame, moment) -> DataFrame:
+    """The submissions as they stood at ``moment``, from the table that :func:`submission_history` gives."""
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= F.lit(moment))
+    return history.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(moment)))).select(*SUBMISSION_COLUMNS)

@@ -7,12 +7,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from galley.functions import encoding, text
+from galley.functions import encoding, ids, text
 from galley.operators import contributors as contrib
+from galley.operators import phrases
 from galley.operators import prepare as prep
 from galley.operators.ordering import global_row_number
 from galley.plans import documents, run
-from galley.sources.storage import store_table
+from galley.sources.storage import store_table, write_document
 
 # Problem kinds that fail a strict run. Suspect names need an editor's eye but spoil nothing.
 BLOCKING_REPORTS = ("quarantine", "repeated_key", "malformed_markup")
@@ -107,3 +108,20 @@ def corrected_edition(submissions: DataFrame, corrected: DataFrame, out_dir: str
         "record_id", status.alias("status"),
         *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in shown for side in ("old", "new")])
     return store_table(changes, f"{out_dir}/changes")
+
+
+def subject_index(submissions: DataFrame, out_dir: str) -> DataFrame:
+    """Store the subject index as ``subjects`` and write it as the document ``subject-index`` under ``out_dir``.
+
+    One row per phrase and record that uses it; in the document, one line per phrase in Portuguese order with
+    links to the works.
+    """
+    numbered = prep.assign_public_ids(submissions.select("record_id", "panel")).select("record_id", "pub_id")
+    entries = store_table(phrases.subject_index(submissions).join(numbered, "record_id").select(
+        "phrase", "record_id", "pub_id", "n", "score"), f"{out_dir}/subjects")
+    work = F.struct(*[key.alias(f"key_{i}") for i, key in enumerate(ids.pub_id_keys(F.col("pub_id")))], F.concat(
+        F.lit('<a href="#'), text.escape_attribute(ids.anchor_key(F.col("pub_id"))), F.lit('">'), text.escape_text(F.col("pub_id")), F.lit("</a>")).alias("link"))
+    lines = entries.groupBy("phrase").agg(F.array_sort(F.collect_set(work)).alias("works")).select(
+        "phrase", F.concat(F.lit("<p>"), F.col("phrase"), F.lit("..."), F.array_join("works.link", ", "), F.lit("</p>")).alias("fragment"))
+    write_document(global_row_number(lines, ids.pt_order(F.col("phrase"))), f"{out_dir}/subject-index", in_order=True)
+    return entries

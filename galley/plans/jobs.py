@@ -16,8 +16,8 @@ from galley.operators import aggregates as agg
 from galley.operators import analytics, audits
 from galley.operators import contributors as contrib
 from galley.operators import prepare as prep
-from galley.operators import exports
-from galley.plans import documents, editorial, run
+from galley.operators import exports, people, phrases, sections, similarity
+from galley.plans import documents, editorial, poster_plan, printed, run
 from galley.session import work_dir
 from galley.sources import csv_exports
 from galley.sources.storage import read_document, store_table
@@ -333,6 +333,49 @@ def affiliation_canonical_names(spark, base):
     return editorial.affiliation_canonical_names(_contributors(spark, base))
 
 
+def author_disambiguation(spark, base):
+    """Author index keys of this and earlier editions that mean one person, with the evidence."""
+    earlier = read_table(spark, base, "past_authors").select(contrib.clean_part(F.col("full_name")).alias("full_name"))
+    return people.merge_author_keys(_contributors(spark, base).select("full_name").unionByName(earlier))
+
+
+def presenter_double_bookings(spark, base):
+    return people.presenter_double_bookings(_subs(spark, base))
+
+
+def complete_submissions(spark, base, out_dir: str | None = None):
+    completed = sections.complete_submissions(_subs(spark, base), list(_lists(spark, base).values()),
+                                              read_table(spark, base, "withdrawals"))
+    return store_table(completed, f"{out_dir or work_dir(spark, 'complete')}/completed_submissions")
+
+
+def structured_abstracts(spark, base):
+    return sections.structured_abstracts(_subs(spark, base))
+
+
+def related_works(spark, base):
+    return similarity.related_works(_subs(spark, base))
+
+
+def poster_area_plan(spark, base):
+    return poster_plan.poster_area_plan(_subs(spark, base))
+
+
+def subject_index(spark, base, out_dir: str | None = None):
+    """The phrases of the subject index with the works that use them; also written as a document."""
+    return editorial.subject_index(_subs(spark, base), out_dir or work_dir(spark, "subject-index"))
+
+
+def printed_edition(spark, base, out_dir: str | None = None):
+    return printed.printed_edition(_subs(spark, base), out_dir or work_dir(spark, "printed"))
+
+
+def submission_history(spark, base, out_dir: str | None = None):
+    out_dir = out_dir or work_dir(spark, "history")
+    history = exports.submission_history(_subs(spark, base), _deliveries(spark, base, out_dir), read_table(spark, base, "withdrawals"))
+    return store_table(history, f"{out_dir}/history")
+
+
 # Audits -----------------------------------------------------------------------------------
 
 def conflicting_duplicates(spark, base):
