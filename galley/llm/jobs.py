@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galley.llm import decontamination, jaccard, language_model, languages, main_text, packing, passages, quality_model, quality_rules, urls
+from galley.llm import (decontamination, jaccard, language_model, languages, licenses, main_text, packing, passages, quality_model,
+                        quality_rules, ranking, urls, variants)
 
 #: Host, start of the path, verdict.
 ADDRESS_RULES = [
@@ -75,3 +76,18 @@ def judge_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that a document repeats from an earlier one."""
     return passages.repeated_passages(table(spark, tables_dir, "documents"))
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return ranking.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def group_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus's longer words with the frequent word that each rare one probably stands for."""
+    return variants.group_variants(table(spark, tables_dir, "documents"))
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document names."""
+    return licenses.scan_licenses(table(spark, tables_dir, "documents"))
