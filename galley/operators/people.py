@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from galley.functions import names, text
 from galley.operators.audits import slot_minutes
+from galley.session import checkpoint_root
 
 # A presentation without a stated end lasts this many minutes.
 DEFAULT_MINUTES = 60
@@ -32,13 +33,14 @@ def merge_author_keys(full_names: DataFrame) -> DataFrame:
     keys. A spelt-out key is offered under each pattern of initials in use for its surname, so the two meet by
     equality and a frequent surname is never compared pair by pair.
     """
+    checkpoint_root(full_names.sparkSession)
     keys = (full_names.where("full_name <> ''").select(names.index_name(F.col("full_name")).alias("index_name"))
             .groupBy("index_name").agg(F.count(F.lit(1)).alias("n")))
     key = text.nfc(F.col("index_name"))
     surname = text.fold(F.regexp_replace("key", r"(?s),[^,]*\z", ""))
     forms = keys.withColumn("key", key).select(
         "index_name", "n", F.struct(surname.alias("surname"), _without_particles(F.col("key")).alias("given")).alias("form"),
-        F.struct(surname.alias("surname"), _given_names(F.col("key")).alias("given")).alias("folded"))
+        F.struct(surname.alias("surname"), _given_names(F.col("key")).alias("given")).alias("folded")).checkpoint()
 
     initial = F.transform("form.given", lambda w: w.rlike(r"^\p{L}\z"))
     first_letters = F.transform("form.given", lambda w: F.substring(w, 1, 1))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galley.functions import text
+from galley.session import checkpoint_root
 
 MOST_WORDS = 4
 LEAST_RECORDS = 5
@@ -19,7 +20,7 @@ _BREAK = r"(?U)(?<![\p{L}\p{Nd}])\p{Nd}+(?![\p{L}\p{Nd}])|[^\p{L}\p{Nd}\s\-‐
 
 
 def phrase_uses(submissions: DataFrame) -> DataFrame:
-    """``(record_id, phrase, size, n)``: how often each record uses each run of one to four words."""
+    """``(record_id, phrase)``: every run of one to four words, once for each place where it stands."""
     texts = submissions.select("record_id", F.explode(F.array("title", "abstract")).alias("text")).where("text IS NOT NULL")
     parts = texts.select("record_id", F.explode(F.split(F.lower(text.nfc("text")), _BREAK)).alias("part"))
     words = F.filter(F.split("part", r"(?U)[\s\-‐‑]+"), lambda w: w != "")
@@ -27,9 +28,7 @@ def phrase_uses(submissions: DataFrame) -> DataFrame:
     for size in range(1, MOST_WORDS + 1):
         runs = NGram(n=size, inputCol="words", outputCol=f"size_{size}").transform(runs)
     phrases = F.explode(F.flatten(F.array(*[f"size_{size}" for size in range(1, MOST_WORDS + 1)])))
-    size = F.size(F.split("phrase", " "))
-    return (runs.select("record_id", phrases.alias("phrase")).groupBy("record_id", "phrase").agg(F.count(F.lit(1)).alias("n"))
-            .select("record_id", "phrase", size.alias("size"), "n"))
+    return runs.select("record_id", phrases.alias("phrase"))
 
 
 def subject_phrases(uses: DataFrame) -> DataFrame:
@@ -39,9 +38,12 @@ def subject_phrases(uses: DataFrame) -> DataFrame:
     they only occur together, 0 if they meet by chance. A phrase is left out if a longer one holds it at every
     place where it occurs.
     """
-    totals = uses.groupBy("phrase", "size").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_records"))
-    n_words = uses.where("size = 1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    share = {c: F.col(c) / F.lit(float(max(n_words, 1))) for c in ("n", "n_left", "n_right")}
+    checkpoint_root(uses.sparkSession)
+    totals = (uses.groupBy("record_id", "phrase").count().groupBy("phrase")
+              .agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("n_records"))
+              .withColumn("size", F.size(F.split("phrase", " "))).checkpoint())
+    n_words = totals.where("size = 1").agg(F.sum("n")).first()[0]
+    share = {c: F.col(c) / F.lit(float(n_words or 1)) for c in ("n", "n_left", "n_right")}
     words = F.split("phrase", " ")
     joints = F.transform(F.sequence(F.lit(1), F.col("size") - 1), lambda i: F.struct(
         F.array_join(F.slice(words, F.lit(1), i), " ").alias("left"),
@@ -66,6 +68,10 @@ def subject_phrases(uses: DataFrame) -> DataFrame:
 
 
 def subject_index(submissions: DataFrame) -> DataFrame:
-    """Each index phrase with the records that use it: ``(phrase, record_id, n, score)``."""
+    """Each index phrase with the records that use it: ``(phrase, record_id, n, score)``.
+
+    The texts are read once for the totals and once for the places of the phrases chosen, which are few.
+    """
     uses = phrase_uses(submissions)
-    return uses.join(subject_phrases(uses), "phrase").select("phrase", "record_id", "n", "score")
+    chosen = subject_phrases(uses).checkpoint()
+    return uses.join(chosen, "phrase").groupBy("phrase", "record_id", "score").agg(F.count(F.lit(1)).alias("n"))
