@@ -96,6 +96,7 @@ def test_spelling_variants(documents, odd):
             at = rng.randrange(len(w))
             words[k] = rng.choice([w[:at] + w[at + 1:], w[:at] + "eé"[k] + w[at:], w[:at] + "x" + w[at + 1:]])
         texts.append((1000 + i, ", ".join(words)))
+    texts += [(2000 + i, " ".join(["sequences"] * 50 + ["sequencs"] * 4 + ["seqencs"] * (i < 3))) for i in range(10)]
     docs = odd.union(documents(texts))
     got = group_variants(docs).collect()
     want = plain_variants(docs.collect())
