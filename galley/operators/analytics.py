@@ -174,7 +174,7 @@ def near_duplicate_abstracts(submissions: DataFrame, threshold: float = 0.8) ->
     finally expanded back to every member record.
     """
     checkpoint_root(submissions.sparkSession)
-    sh = shingle_sets(submissions).withColumn("__key", F.xxhash64("shingles"))
+    sh = shingle_sets(submissions).withColumn("__key", F.md5(F.array_join("shingles", "\n")))
     sh = sh.checkpoint(eager=True)
     reps = sh.groupBy("__key").agg(F.min("record_id").alias("rep"))
     members = sh.select("record_id", "__key").join(reps, "__key")

@@ -7,7 +7,9 @@ room clashes. Each is a relational job (groupings, semi and anti joins) over who
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galley.functions import ids, text
@@ -19,23 +21,22 @@ from galley.sources.tables import LIST_COLUMNS, SUBMISSION_COLUMNS
 LIST_CONTENT = [c for c in LIST_COLUMNS if c != "record_id"]
 
 
+def list_versions(lists: dict[str, DataFrame], key: str = "record_id") -> DataFrame:
+    """The different rows of each list with their number of copies ``n``. Most copies are equal and close together,
+    so tasks merge them before anything is shuffled."""
+    rows = _union([df.select(F.lit(name).alias("list_name"), key, *LIST_CONTENT) for name, df in lists.items()])
+    return rows.groupBy("list_name", key, *LIST_CONTENT).agg(F.count(F.lit(1)).alias("n"))
+
+
 def conflicting_duplicates(lists: dict[str, DataFrame], key: str = "record_id") -> DataFrame:
     """Per list, keys whose repeated rows disagree: row count, distinct versions of the content
     (NULL equal to NULL) and whether the titles differ."""
-    parts = []
-    for name, df in lists.items():
-        content = F.struct(*[F.col(c) for c in LIST_CONTENT])
-        # NULL is a title of its own here, so count distinct (is_null, title) pairs.
-        title_key = F.struct(F.col("title").isNull().alias("z"), F.col("title").alias("t"))
-        grouped = (df.where(F.col(key).isNotNull())
-                   .select(key, content.alias("__v"), title_key.alias("__t"))
-                   .groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"),
-                                     F.count_distinct("__v").alias("n_versions"),
-                                     F.count_distinct("__t").alias("__titles")))
-        parts.append(grouped.where(F.col("n_versions") > 1).select(
-            F.lit(name).alias("list_name"), key, "n_rows", "n_versions",
-            (F.col("__titles") > 1).alias("title_differs")))
-    return _union(parts)
+    untitled = F.count_if(F.col("title").isNull())
+    return (list_versions(lists, key).where(F.col(key).isNotNull()).groupBy("list_name", key)
+            .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"),
+                 ((F.min("title") != F.max("title")) | ((untitled > 0) & (F.count("title") > 0))).alias("differs"))
+            .where(F.col("n_versions") > 1)
+            .select("list_name", key, "n_rows", "n_versions", F.coalesce("differs", F.lit(False)).alias("title_differs")))
 
 
 def control_char_audit(df: DataFrame, column: str = "abstract") -> DataFrame:
@@ -257,11 +258,30 @@ def missing_corresponding_author(submissions_with_contributors: DataFrame) -> Da
             .select("record_id", "responsible", "n_contributors"))
 
 
-def source_audit_report(figures: dict[str, DataFrame]) -> DataFrame:
-    """Stack one-row, one-column figures into ``(metric, value)`` rows."""
-    parts = [df.select(F.lit(name).alias("metric"), F.col(df.columns[0]).cast("bigint").alias("value"))
-             for name, df in figures.items()]
-    return _union(parts)
+def source_audit_report(submissions: DataFrame, lists: dict[str, DataFrame], key: str = "record_id") -> DataFrame:
+    """How well submissions and presentation lists agree, as ``(metric, value)`` rows.
+
+    Every table is read once: the lists are reduced to one row per record, which meets its submission in one join.
+    """
+    of = {name: F.col("list_name") == F.lit(name) for name in lists}
+    listed = list_versions(lists, key).groupBy(key).agg(
+        *[F.sum(F.when(own, F.col("n"))).alias(f"{name}_rows") for name, own in of.items()],
+        *[F.count_if(own).alias(f"{name}_versions") for name, own in of.items()])
+    subs = recode_category(submissions).select(key, "chapter", "topic", "authors", F.lit(True).alias("submitted"))
+    both = subs.join(listed, key, "full_outer")
+    submitted, coded = F.col("submitted").isNotNull(), F.col(key).isNotNull()
+    in_list = {name: F.col(f"{name}_rows").isNotNull() & coded for name in lists}
+    counts = {"submissions": submitted, "unlisted": submitted & ~reduce(Column.__or__, in_list.values())}
+    for name, there in in_list.items():
+        short = name.removesuffix("_list")
+        counts |= {f"{short}_keys": there, f"in_{short}": submitted & there, f"{short}_orphans": there & ~submitted,
+                   f"{short}_conflicts": there & (F.col(f"{name}_versions") > 1)}
+    counts |= {"unmapped_chapter": submitted & F.col("chapter").isNull(), "no_topic": submitted & F.col("topic").isNull(),
+               "no_authors": submitted & F.col("authors").isNull()}
+    figures = both.agg(*[F.count_if(condition).alias(metric) for metric, condition in counts.items()],
+                       *[F.coalesce(F.sum(f"{name}_rows"), F.lit(0)).alias(f"{name.removesuffix('_list')}_rows") for name in lists])
+    return figures.select(F.inline(F.array(*[
+        F.struct(F.lit(metric).alias("metric"), F.col(metric).alias("value")) for metric in figures.columns])))
 
 
 # Reference SQL (DuckDB dialect, input tables registered as views under their own names).

@@ -441,41 +441,7 @@ def affiliation_frequency(spark, base):
 
 
 def source_audit_report(spark, base):
-    subs = _subs(spark, base)
-    lists = _lists(spark, base)
-    profile = agg.duplicate_profile(lists)
-    coverage = agg.key_coverage(subs, lists)
-    conflicts = audits.conflicting_duplicates(lists)
-    orphans = audits.orphan_list_records(subs, lists)
-    chap = prep.recode_category(subs)
-
-    def pick(df, col, **eq):
-        cond = F.lit(True)
-        for k, v in eq.items():
-            cond = cond & (F.col(k) == F.lit(v)) if v is not None else cond & F.col(k).isNull()
-        return df.where(cond).agg(F.coalesce(F.sum(col), F.lit(0)).alias("v"))
-
-    def count(df):
-        return df.agg(F.count(F.lit(1)).alias("v"))
-
-    figures = {
-        "oral_rows": pick(profile, "n_rows", list_name="oral_list"),
-        "oral_keys": pick(profile, "n_keys", list_name="oral_list"),
-        "poster_rows": pick(profile, "n_rows", list_name="poster_list"),
-        "poster_keys": pick(profile, "n_keys", list_name="poster_list"),
-        "submissions": count(subs),
-        "in_oral": pick(coverage, "n", list_name="oral_list"),
-        "in_poster": pick(coverage, "n", list_name="poster_list"),
-        "oral_conflicts": count(conflicts.where(F.col("list_name") == "oral_list")),
-        "poster_conflicts": count(conflicts.where(F.col("list_name") == "poster_list")),
-        "oral_orphans": count(orphans.where((F.col("kind") == "not_submitted") & (F.col("list_name") == "oral_list"))),
-        "poster_orphans": count(orphans.where((F.col("kind") == "not_submitted") & (F.col("list_name") == "poster_list"))),
-        "unlisted": count(orphans.where(F.col("kind") == "unlisted")),
-        "unmapped_chapter": count(chap.where(F.col("chapter").isNull())),
-        "no_topic": count(subs.where(F.col("topic").isNull())),
-        "no_authors": count(subs.where(F.col("authors").isNull())),
-    }
-    return audits.source_audit_report(figures)
+    return audits.source_audit_report(_subs(spark, base), _lists(spark, base))
 
 
 # Analytics --------------------------------------------------------------------------------
