@@ -27,14 +27,17 @@ def _letters() -> np.ndarray:
 def count_ngrams(column: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """N-grams of one to ORDER bytes and their counts for each group of rows: group, n-gram, count.
 
-    N-grams don't reach across blanks, but may start or end with one. Their length stands in the top byte.
+    N-grams don't reach across blanks, but may start or end with one, and a blank ends every row. Their length stands in
+    the top byte.
     """
     data, offsets = words.column_bytes(column)
-    letters = np.concatenate([[32, 32], _letters()[data], [32]]).astype(np.uint64)
+    sizes = np.diff(offsets)
+    apart = np.full(len(data) + len(sizes), 32, np.uint8)
+    apart[np.arange(len(data)) + np.repeat(np.arange(len(sizes)), sizes)] = _letters()[data]
+    letters = np.concatenate([[32, 32], apart]).astype(np.uint64)
     last, middle, first = letters[2:], letters[1:-1], letters[:-2]
     first = np.where(middle == 32, np.uint64(32), first)
-    group = np.repeat(groups, np.diff(offsets))
-    group = np.append(group, group[-1:] if len(group) else 0).astype(np.uint64)
+    group = np.repeat(groups, sizes + 1).astype(np.uint64)
     keys = np.sort((group << np.uint64(24) | first << np.uint64(16) | middle << np.uint64(8) | last)[(middle != 32) | (last != 32)])
     begin = np.flatnonzero(np.concatenate([keys[:1] == keys[:1], keys[1:] != keys[:-1]]))
     keys, counts = keys[begin], np.diff(np.append(begin, len(keys)))

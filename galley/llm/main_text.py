@@ -7,6 +7,8 @@ classes and ids above it, from its shape, and from its neighbours' verdicts.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from functools import cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -31,7 +33,12 @@ class Blocks(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, list[str]]] = []
-        self.above: list[tuple[str, list[str]]] = []
+        self.above: list[tuple[str, list[str], bool]] = []
+        #: How often each tag and each feature is among those above.
+        self.open: Counter[str] = Counter()
+        self.features: Counter[str] = Counter()
+        #: End tags still to come. An element that none can end hides nothing, or it would hide the rest of the page.
+        self.ends = Counter(tag.lower() for tag in re.findall(r"</([a-zA-Z]+)", html))
         self.parts: list[str] = []
         self.hidden = self.linked = self.in_link = 0
         self.feed(html)
@@ -44,7 +51,7 @@ class Blocks(HTMLParser):
             leaf = self.above[-1][0] if self.above else "body"
             length = min(len(text), 400) // 40 if len(text) > 20 else "short"
             features = {"", f"in {leaf}", f"length {length}", f"stop {text[-1] in '.!?'}", f"links {self.linked * 2 > len(text)}"}
-            features.update(f for _, names in self.above for f in names)
+            features.update(self.features)
             self.blocks.append((text, sorted(features)))
         self.parts.clear()
         self.linked = 0
@@ -59,23 +66,28 @@ class Blocks(HTMLParser):
         if tag in VOID:
             return
         if tag in SELF_CLOSING and self.above and self.above[-1][0] == tag:
-            self.handle_endtag(tag)
+            self.handle_endtag(tag, written=False)
         names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
         tokens = {token.lower().rstrip("s") for token in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)}
-        self.above.append((tag, [f"tag {tag}", *(f"name {token}" for token in tokens)]))
-        self.hidden += tag in HIDDEN
-
-    def handle_endtag(self, tag):
+        hides = tag in HIDDEN and self.ends[tag] > 0
+        self.above.append((tag, [f"tag {tag}", *(f"name {token}" for token in tokens)], hides))
+        self.open[tag] += 1
+        self.features.update(self.above[-1][1])
+        self.hidden += hides
+
+    def handle_endtag(self, tag, written=True):
+        self.ends[tag] -= written
         if tag in INLINE:
             self.in_link = max(0, self.in_link - (tag == "a"))
             return
         self.end_block()
-        if any(tag == open_tag for open_tag, _ in self.above):
-            while True:
-                closed, _ = self.above.pop()
-                self.hidden -= closed in HIDDEN
-                if closed == tag:
-                    return
+        while self.open[tag]:
+            closed, features, hides = self.above.pop()
+            self.hidden -= hides
+            self.open[closed] -= 1
+            self.features -= Counter(features)
+            if closed == tag:
+                return
 
     def handle_data(self, data):
         if not self.hidden:
@@ -151,6 +163,12 @@ class BlockTagger:
         return kept[::-1]
 
 
+@cache
+def sample_tagger() -> BlockTagger:
+    """The model for callers without labelled pages; fitting it takes seconds, so a session does it once."""
+    return BlockTagger.fit(sample_pages())
+
+
 def _extracted(tagger: BlockTagger):
     def run(batches):
         for batch in batches:
@@ -167,5 +185,5 @@ def extract_main_text(pages: DataFrame, labelled: list[tuple[str, str]] | None =
     train the model; without them, invented ones do. Returns one row per row: ``page_id``, ``url``, ``text``
     (blocks in page order, one line each; empty for null or empty pages) and ``n_chars``, its code points.
     """
-    tagger = BlockTagger.fit(labelled or sample_pages())
+    tagger = BlockTagger.fit(labelled) if labelled else sample_tagger()
     return pages.select("page_id", "url", "html").mapInArrow(_extracted(tagger), EXTRACTED)

@@ -9,6 +9,8 @@ from galley.llm.exchange import stored
 
 #: Personalised PageRank: share that is passed on, and by what part of itself a settled rank may still change in a round.
 DAMPING, TOLERANCE = 0.85, 0.001
+#: Rounds that run as one job, before their result is written and checked.
+ROUNDS_PER_WRITE = 8
 #: A host is blocked if more than this share of the evidence that reaches it is distrust.
 BLOCK_SHARE = 0.5
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
@@ -49,12 +51,19 @@ def propagate(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE)
     both = stored(both.join(out, ["kind", "src"]).select("kind", "src", "dst", (F.col("weight") / F.col("total")).alias("share")), "host-edges")
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     start = stored(seeds.join(total, "kind").select("host", "kind", (F.col("weight") / F.col("total")).alias("rank")), "seeds")
+
+    def passed_on(ranks: DataFrame) -> DataFrame:
+        passed = (ranks.withColumnRenamed("host", "src").join(both, ["kind", "src"])
+                  .select(F.col("dst").alias("host"), "kind", (DAMPING * F.col("share") * F.col("rank")).alias("rank")))
+        return (passed.union(start.select("host", "kind", (1 - DAMPING) * F.col("rank")))
+                .groupBy("host", "kind").agg(F.sum("rank").alias("rank")))
+
     ranks = start
     while True:
-        passed = (ranks.withColumnRenamed("host", "src").join(both, ["kind", "src"])
-                  .select(F.col("dst").alias("host"), "kind", (DAMPING * F.col("share") * F.col("rank")).alias("rank"), F.lit(0.0).alias("before")))
-        moved = stored(passed.union(start.select("host", "kind", (1 - DAMPING) * F.col("rank"), F.lit(0.0)))
-                       .union(ranks.select("host", "kind", F.lit(0.0), "rank"))
+        for _ in range(ROUNDS_PER_WRITE - 1):
+            ranks = passed_on(ranks)
+        before = ranks.select("host", "kind", F.lit(0.0).alias("rank"), F.col("rank").alias("before"))
+        moved = stored(passed_on(ranks).withColumn("before", F.lit(0.0)).union(before)
                        .groupBy("host", "kind").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before")), "ranks")
         ranks = moved.select("host", "kind", "rank")
         if moved.where(F.abs(F.col("rank") - F.col("before")) > tolerance * F.col("rank")).isEmpty():

@@ -1,6 +1,9 @@
 import collections
 import re
+import time
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from llm.conftest import prose
 from pyspark.sql import functions as F
@@ -94,3 +97,36 @@ def test_distrust_reaches_hosts_over_long_link_chains(spark):
     pages = spark.createDataFrame([(i, f"http://h{i}.info/", f'<a href="http://h{i + 1}.info/">x</a>') for i in range(13)], "page_id long, url string, html string")
     rules = spark.createDataFrame([("h12.info", "/", "block")], "host string, path string, verdict string")
     assert {r.verdict for r in urls.judge_urls(pages, rules).collect()} == {"block"}
+
+
+def test_language_counts_keep_rows_apart():
+    texts = ["no", "the", "", None, "é", "other no", " ", "x"]
+    alone = {(i, int(g), int(n)) for i, t in enumerate(texts) for _, g, n in zip(*languages.count_ngrams(pa.array([t], pa.string()), np.zeros(1, int)))}
+    for order in (range(len(texts)), [5, 1, 3, 0, 7, 2, 6, 4]):
+        together = languages.count_ngrams(pa.array([texts[i] for i in order], pa.string()), np.array(order))
+        assert {tuple(map(int, x)) for x in zip(*together)} == alone
+
+
+# Pages written by hand for the test: unclosed elements that HTML allows or browsers forgive.
+ARTICLE = "<article><h1>Tides</h1><p>The sea rises twice a day along this coast, and falls as often.</p></article>"
+FOUND = "Tides\nThe sea rises twice a day along this coast, and falls as often."
+
+
+@pytest.mark.parametrize("page", [
+    f"<html><head><title>x</title><meta charset=utf-8><body>{ARTICLE}</body></html>",
+    f"<!doctype html><title>Sea</title><nav><ul><li><a href=/>Home</a><li><a href=/b>Boats</a></ul></nav>{ARTICLE}<footer>&copy; Harbour</footer>",
+    f"<html><head><title>x</title></head><body><noscript>{ARTICLE}</body></html>",
+    f"<html><body><form><select><option>a<option>b</form>{ARTICLE}</body></html>",
+    f"<html><head><script>var a = '<p>no</p>';</script><style>p {{}}</style></head><body>{ARTICLE}</body></html>"])
+def test_pages_with_unclosed_elements(page):
+    assert "\n".join(main_text.sample_tagger().main_blocks(page)) == FOUND
+
+
+def test_deeply_nested_pages_take_linear_time():
+    def seconds(depth):
+        start = time.process_time()
+        main_text.Blocks("<div class='a b'>x" * depth)
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(20_000) < 12 * seconds(4_000) + 0.5
