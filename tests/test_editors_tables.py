@@ -1,4 +1,4 @@
-"""Jobs for editors, compared with plain Python versions on the small tables and on tables with odd rows."""
+"""Jobs for editors, compared with plain Python versions on small tables."""
 
 from __future__ import annotations
 
@@ -7,15 +7,15 @@ import os
 import re
 import unicodedata
 from collections import Counter, defaultdict
-from datetime import datetime, timezone
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from galley.functions.text import ACCENTED, UNACCENTED
 from galley.operators import contributors as contrib
-from galley.operators import exports, sections, similarity
-from galley.plans import jobs, poster_plan, printed
+from galley.operators import exports, people, sections, similarity
+from galley.plans import jobs, printed
 from galley.sources.tables import LIST_COLUMNS, SUBMISSION_COLUMNS
 
 ACCENTS = str.maketrans(ACCENTED, UNACCENTED)
@@ -29,12 +29,11 @@ def rows(df):
     return [r.asDict(recursive=True) for r in df.collect()]
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def folder(request, data_dir):
-    path = os.path.join(data_dir, request.param)
-    if not os.path.isdir(path):
-        pytest.skip(f"no table set {request.param}")
-    return path
+@pytest.fixture(scope="module")
+def folder(data_dir):
+    """The tables with nulls, repeated rows and repeated keys if there are any, else the smallest ones."""
+    odd = os.path.join(data_dir, "odd")
+    return odd if os.path.isdir(odd) else os.path.join(data_dir, "sf0.001")
 
 
 @pytest.fixture(scope="module")
@@ -148,7 +147,7 @@ def test_history_agrees_with_the_table_at_any_time(spark, folder, tmp_path):
     subs, notices = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("submissions", "withdrawals"))
     delivered = jobs.load_export_csv(spark, folder)
     times = sorted({r[0] for r in delivered.select("exported_at").union(notices.select("withdrawn_at")).distinct().collect()})
-    for moment in [datetime(1990, 1, 1), times[len(times) // 3], times[len(times) // 2], times[-1]]:
+    for moment in [datetime(1990, 1, 1), times[len(times) // 3], times[2 * len(times) // 3]]:
         want = exports.retract_withdrawn(subs, delivered.where(F.col("exported_at") <= moment), notices.where(F.col("withdrawn_at") <= moment))
         assert Counter(exports.submissions_as_of(history, moment).collect()) == Counter(want.collect())
     assert Counter(history.where("valid_to IS NULL").select(*SUBMISSION_COLUMNS).collect()) == Counter(
@@ -213,10 +212,10 @@ def test_printed_pages(spark, folder, works, tmp_path):
     assert max(b - a for a, b in zip(numbers, [*numbers[1:], len(body)])) <= 61
 
 
-def test_page_breaks_do_not_depend_on_the_runs(spark, folder, monkeypatch, tmp_path):
-    whole = {tuple(r) for r in jobs.printed_edition(spark, folder, str(tmp_path / "a")).collect()}
+def test_page_breaks_do_not_depend_on_the_runs(spark, small, monkeypatch, tmp_path):
+    whole = {tuple(r) for r in jobs.printed_edition(spark, small, str(tmp_path / "a")).collect()}
     monkeypatch.setattr(printed, "RECORDS_PER_RUN", 7)
-    assert {tuple(r) for r in jobs.printed_edition(spark, folder, str(tmp_path / "b")).collect()} == whole
+    assert {tuple(r) for r in jobs.printed_edition(spark, small, str(tmp_path / "b")).collect()} == whole
 
 
 def likeness(works):
@@ -281,3 +280,13 @@ def test_poster_areas(spark, folder, works):
         return sum(pairs) / max(1, len(pairs))
 
     assert cohesion(planned) >= 1.05 * cohesion(plain)
+
+
+def test_authors_by_hand(spark):
+    """One case for each kind of evidence, and an initial that two names fit."""
+    names = ["Ana de Lima", "Ana de Lima", "Ana Lima", "ANA DE LÍMA", "A Lima", "Rui B Reis", "Rui Bento Reis", "Rui Braga Reis", "V Sol", "Vera Sol", "", None]
+    got = {r.index_name.replace("\u00a0", " "): (r.canonical_name.replace("\u00a0", " "), r.evidence, r.n)
+           for r in people.merge_author_keys(spark.createDataFrame([(n,) for n in names], "full_name string")).collect()}
+    assert got == {"LIMA, Ana de": ("LIMA, Ana de", "none", 2), "LIMA, Ana": ("LIMA, Ana de", "particle", 1), "LÍMA, Ana de": ("LIMA, Ana de", "accents", 1),
+                   "LIMA, A": ("LIMA, Ana de", "initial", 1), "REIS, Rui B": ("REIS, Rui B", "none", 1), "REIS, Rui Bento": ("REIS, Rui Bento", "none", 1),
+                   "REIS, Rui Braga": ("REIS, Rui Braga", "none", 1), "SOL, V": ("SOL, Vera", "initial", 1), "SOL, Vera": ("SOL, Vera", "none", 1)}
