@@ -7,6 +7,8 @@ entered once for each step its count reaches, and probing step after step gives
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +25,7 @@ WORD_WEIGHT, LONGER_WEIGHT = 0.8, 0.85
 WORD_ORDER, PRIOR = 3, 20.0
 #: Additive smoothing of the plain word score that comes with the model's.
 SMOOTHING = 0.1
-PROBES, BITS_PER_ENTRY = 3, 8
+PROBES, BITS_PER_ENTRY, LEVELS_TOGETHER = 3, 8, 3
 #: The filter is broadcast, so its size is bounded: with more entries than fit, wrong hits get likelier, but no
 #: n-gram is left out. Up to that many bits, about 1 in 30 probes for an absent entry hits.
 MAX_FILTER_BITS = 1 << 30
@@ -66,14 +68,24 @@ def spell(found: words.Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return grams, first
 
 
+def _key(grams: np.ndarray) -> np.ndarray:
+    """Evenly spread keys below 2 ** 62; those of word n-grams lie above."""
+    return (words.mix(grams) >> np.uint64(2)).astype(np.int64)
+
+
+def shard_of(keys: np.ndarray) -> np.ndarray:
+    """The shard of the filter that holds a key. Among keys of one kind, ascending keys have ascending shards."""
+    return keys >> 56 & FILTER_SHARDS - 1
+
+
 def shorter(grams: np.ndarray, length: int) -> np.ndarray:
-    """The last ``length`` bytes of ORDER-byte n-grams, marked with that length."""
-    return (grams & ((1 << 8 * length) - 1)) | (length << 8 * ORDER)
+    """Keys of the last ``length`` bytes of ORDER-byte n-grams."""
+    return _key((grams & ((1 << 8 * length) - 1)) | (length << 8 * ORDER))
 
 
 def contexts(grams: np.ndarray, length: int) -> np.ndarray:
-    """The ``length`` bytes before the last one, marked as a context of that length."""
-    return (grams >> 8 & ((1 << 8 * length) - 1)) | (length + ORDER + 1 << 8 * ORDER)
+    """Keys of the ``length`` bytes before the last one, apart from those of n-grams."""
+    return _key((grams >> 8 & ((1 << 8 * length) - 1)) | (length + ORDER + 1 << 8 * ORDER))
 
 
 def _entries(grams: np.ndarray) -> np.ndarray:
@@ -113,15 +125,16 @@ def _counted(batches):
             _, counts, which, _ = distinct_words(found, np.ones(len(found.hashes), np.int64))
             grams, first = spell(found, which)
             grams, counts = _sums(grams, np.repeat(counts, np.diff(first)))
-            by_word = np.concatenate(word_grams(found)[0])
-            grams, counts = _sums(np.concatenate([_entries(grams), by_word]), np.concatenate([np.tile(counts, 2 * ORDER), np.ones(len(by_word), np.int64)]))
-            shard = (words.mix(grams) % np.uint64(FILTER_SHARDS)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
-            cuts = np.searchsorted(shard[order], np.arange(FILTER_SHARDS + 1))
+            by_word = np.sort(np.concatenate(word_grams(found)[0]))
+            begin = np.flatnonzero(np.concatenate([by_word[:1] == by_word[:1], by_word[1:] != by_word[:-1]]))
             own = np.arange(FILTER_SHARDS) == 0
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(FILTER_SHARDS, dtype=np.int32)), exchange.lists(grams[order], cuts), exchange.lists(counts[order], cuts),
-                 pa.array(own * (len(found.hashes) + len(rows))), pa.array(own * len(rows))], [f.split()[0] for f in GRAMS.split(", ")])
+            totals = len(found.hashes) + len(rows), len(rows)
+            for (keys, n), seen in (((by_word[begin], np.diff(np.append(begin, len(by_word)))), totals),
+                                    (_sums(_entries(grams), np.tile(counts, 2 * ORDER)), (0, 0))):
+                cuts = np.searchsorted(shard_of(keys), np.arange(FILTER_SHARDS + 1))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(FILTER_SHARDS, dtype=np.int32)), exchange.lists(keys, cuts), exchange.lists(n, cuts),
+                     *(pa.array(own * x) for x in seen)], [f.split()[0] for f in GRAMS.split(", ")])
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
@@ -130,25 +143,33 @@ def levels(counts: np.ndarray) -> np.ndarray:
 
 
 class CountFilter:
-    """A Bloom filter of (n-gram, level) entries in shards of equal size."""
+    """A Bloom filter of (n-gram, level) entries in shards of equal size.
+
+    The bits of three successive levels of an n-gram lie in one 64-bit word, so most counts take a single look.
+    """
 
     def __init__(self, shards: list[np.ndarray]):
-        self.bits = np.concatenate(shards)
-        self.size = 8 * len(shards[0])
+        self.words = np.concatenate(shards).view(np.uint64)
+        self.shards, self.size = len(shards), len(shards[0]) // 8
 
     @staticmethod
-    def places(grams: np.ndarray, level: np.ndarray | int, size: int) -> list[np.ndarray]:
-        """Bits of an entry within its shard."""
-        one = words.mix(words.mix(grams) + np.uint64(1) * np.asarray(level).astype(np.uint64))
-        two = (one >> np.uint64(32)) | np.uint64(1)
-        return [((one + np.uint64(i) * two) & np.uint64(size - 1)).astype(np.int64) for i in range(PROBES)]
+    def places(keys: np.ndarray, group: int, n_words: int) -> tuple[np.ndarray, list[list[np.ndarray]]]:
+        """An n-gram's word for a group of LEVELS_TOGETHER levels, and the PROBES bits of each of them."""
+        mixed = words.mix(keys.astype(np.uint64) ^ np.uint64(group << 58))
+        bits = words.mix(mixed)
+        return ((mixed & np.uint64(n_words - 1)).astype(np.int64),
+                [[bits >> np.uint64(6 * (PROBES * level + i)) & np.uint64(63) for i in range(PROBES)] for level in range(LEVELS_TOGETHER)])
 
     @classmethod
-    def shard(cls, grams: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    def shard(cls, keys: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
         bits, reached = np.zeros(size, bool), levels(counts)
-        for level in range(1, int(reached.max(initial=0)) + 1):
-            for place in cls.places(grams[reached >= level], level, size):
-                bits[place] = True
+        for group in range(-(-int(reached.max(initial=0)) // LEVELS_TOGETHER)):
+            some = reached > group * LEVELS_TOGETHER
+            keys, reached = keys[some], reached[some]
+            place, each = cls.places(keys, group, size // 64)
+            for level, probes in enumerate(each, group * LEVELS_TOGETHER + 1):
+                for bit in probes:
+                    bits[(place * 64 + bit.astype(np.int64))[reached >= level]] = True
         return np.packbits(bits, bitorder="little")
 
     @staticmethod
@@ -156,17 +177,19 @@ class CountFilter:
         """A shard cut to ``size`` bits: entries keep the lower part of their places."""
         return np.bitwise_or.reduce(bits.reshape(-1, size // 8), axis=0)
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
+    def counts(self, keys: np.ndarray) -> np.ndarray:
         """Approximate counts: probe level after level until one is absent; the middle of the last step counts."""
-        shard = (words.mix(grams) % np.uint64(len(self.bits) * 8 // self.size)).astype(np.int64) * self.size
-        level, left = np.zeros(len(grams), np.int64), np.arange(len(grams))
-        while len(left) and level.max() < HASH_BITS:
-            hit = np.ones(len(left), bool)
-            for place in self.places(grams[left], level[left] + 1, self.size):
-                at = place + shard[left]
-                hit &= (self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-            left = left[hit]
-            level[left] += 1
+        level, left, one = np.zeros(len(keys), np.int64), np.arange(len(keys)), np.uint64(1)
+        for group in range(HASH_BITS // LEVELS_TOGETHER):
+            if not len(left):
+                break
+            place, each = self.places(keys[left], group, self.size)
+            word, held = self.words[place + shard_of(keys[left]) % self.shards * self.size], np.ones(len(left), bool)
+            for probes in each:
+                mask = reduce(np.bitwise_or, (one << bit for bit in probes))
+                held &= word & mask == mask
+                level[left] += held
+            left = left[held]
         return np.where(level > 0, STEP ** (level - 1) * (1 + np.where(level > 1, (STEP - 1) / 2, 0)), 0)
 
     def log_probability(self, grams: np.ndarray) -> np.ndarray:
