@@ -284,9 +284,9 @@ def test_poster_areas(spark, folder, works):
 
 def test_authors_by_hand(spark):
     """One case for each kind of evidence, and an initial that two names fit."""
-    names = ["Ana de Lima", "Ana de Lima", "Ana Lima", "ANA DE LÍMA", "A Lima", "Rui B Reis", "Rui Bento Reis", "Rui Braga Reis", "V Sol", "Vera Sol", "", None]
+    names = ["Ana de Lima", "Ana de Lima", "Ana Lima", "ANA DE LÍMA", "A Lima", "Rui B Reis", "Rui Bento Reis", "Rui Braga Reis", "V Sol", "Vera Sol", "Vera Sol", "", None]
     got = {r.index_name.replace("\u00a0", " "): (r.canonical_name.replace("\u00a0", " "), r.evidence, r.n)
            for r in people.merge_author_keys(spark.createDataFrame([(n,) for n in names], "full_name string")).collect()}
     assert got == {"LIMA, Ana de": ("LIMA, Ana de", "none", 2), "LIMA, Ana": ("LIMA, Ana de", "particle", 1), "LÍMA, Ana de": ("LIMA, Ana de", "accents", 1),
                    "LIMA, A": ("LIMA, Ana de", "initial", 1), "REIS, Rui B": ("REIS, Rui B", "none", 1), "REIS, Rui Bento": ("REIS, Rui Bento", "none", 1),
-                   "REIS, Rui Braga": ("REIS, Rui Braga", "none", 1), "SOL, V": ("SOL, Vera", "initial", 1), "SOL, Vera": ("SOL, Vera", "none", 1)}
+                   "REIS, Rui Braga": ("REIS, Rui Braga", "none", 1), "SOL, V": ("SOL, Vera", "initial", 1), "SOL, Vera": ("SOL, Vera", "none", 2)}
