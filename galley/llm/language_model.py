@@ -30,6 +30,8 @@ PROBES, BITS_PER_ENTRY, LEVELS_TOGETHER = 3, 8, 3
 #: n-gram is left out. Up to that many bits, about 1 in 30 probes for an absent entry hits.
 MAX_FILTER_BITS = 1 << 30
 FILTER_SHARDS = 64
+#: Text whose n-grams are added up before they are shuffled.
+PIECE_BYTES = 24 << 20
 HASH_BITS = 63
 FILTER = "shard int, bits binary, tokens long, documents long"
 GRAMS = "shard int, grams array<long>, counts array<long>, tokens long, documents long"
@@ -120,7 +122,7 @@ def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def _counted(batches):
     """Training counts of the n-grams of each piece of the corpus, by shard of the filter."""
     for batch in batches:
-        for rows in words.row_pieces(batch, "text"):
+        for rows in words.row_pieces(batch, "text", PIECE_BYTES):
             found = words.hash_words(rows.column("text"))
             _, counts, which, _ = distinct_words(found, np.ones(len(found.hashes), np.int64))
             grams, first = spell(found, which)
