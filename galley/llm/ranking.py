@@ -153,7 +153,7 @@ def _rank(docs: DataFrame, texts: list[list[bytes]]) -> DataFrame:
             yield batch.append_column("length", pa.array(np.sqrt(np.diff(squares[first]).clip(0))))
 
     ordered = (searched.mapInArrow(lengths, "doc_id long, n long, terms array<int>, counts array<int>, length double")
-               .repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length")))
+               .repartitionByRange(F.desc("length"), "doc_id").sortWithinPartitions(F.desc("length")))
     return best(ordered.mapInArrow(_search(queries, least), schema))
 
 
