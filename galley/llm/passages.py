@@ -7,11 +7,9 @@ wanted length, and any passage that two documents share lies in a window of the
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galley.llm import exchange, words
@@ -21,6 +19,8 @@ MIN_WORDS = 50
 #: Hash functions, and in how many of them two documents must share a window to be compared.
 HASHES, ENOUGH = 4, 2
 SIMILARITY = 0.8
+#: Shingles in a row that edits leave alone in two similar passages of ``MIN_WORDS``, and shingles in a key for such a run.
+RUN, RUN_KEY = 20, 15
 SPANS = "doc_id long, first_word long, n_words long, of_doc_id long, of_first_word long, similarity double"
 _PLACE = np.uint64(24)
 
@@ -142,54 +142,79 @@ def _verified(width: int, similarity: float):
     return run
 
 
-def _count_holders(table: pa.Table):
-    return np.unique(words.shingle_sets(words.hash_words(table.column("text")))[0].astype(np.int64), return_counts=True)
+def grams(values: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size`` shingles within rows, and the places where they start."""
+    n = len(values)
+    at = np.flatnonzero(np.repeat(first[1:], np.diff(first)) - np.arange(n) >= size)
+    powers, inverse = words.powers(n + 1)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(words.mix(values) * powers[:n], out=sums[1:])
+    return words.mix((sums[at + size] - sums[at]) * inverse[at]), at
 
 
-def _window_pairs(width: int):
-    """Every two windows of a document that a passage can lie in together, under one key for both.
+def _open_parts(width: int):
+    """Cut each text to the parts around its open windows, with keys for what other documents may hold of them.
 
-    A passage that another document repeats consists mostly of shingles that occur elsewhere. Where fewer than half
-    do, as around a line that many texts share, no pair is made.
+    A passage of ``width`` shingles that two documents share word for word lies in one window of every hash, and
+    its own hash is a key. If it was edited but is still similar enough, it lies in windows of ``ENOUGH`` hashes, and
+    a run of ``RUN`` shingles is left as it was. That run holds one of the shorter keys, which are chosen by their
+    hashes alone.
     """
-    def run(table: pa.Table, answers: np.ndarray) -> pa.Table:
-        values, first = words.hash_shingles(words.hash_words(table.column("text")))
-        known = (answers >> 1)[np.searchsorted(words.distinct(values), values)] > 1 if len(values) else np.empty(0, bool)
-        keys, cuts = exchange.flat(table.column("keys"))
-        columns = [keys, *(exchange.flat(table.column(c))[0].astype(np.int64) for c in ("place", "low", "high"))]
-        out = [[np.empty(0, np.int64)] for _ in range(4)]
-        for row, doc in enumerate(table.column("doc_id").to_pylist()):
-            sums = np.concatenate([[0], np.cumsum(known[first[row]:first[row + 1]])])
-            good = np.concatenate([[0], np.cumsum(2 * (sums[width:] - sums[:-width]) >= width)])
-            order = np.argsort(columns[1][cuts[row]:cuts[row + 1]], kind="stable") + cuts[row]
-            key, place, low, high = (c[order] for c in columns)
-            for step in range(1, len(key)):
-                near = np.flatnonzero(place[step:] - place[:-step] < width)
-                if not len(near):
-                    break
-                a, b = near, near + step
-                begin = np.maximum(np.maximum(low[a], low[b]), place[b] - width + 1)
-                end = np.minimum(np.minimum(high[a], high[b]) - width + 1, place[a])
-                fit = (begin <= end) & (key[a] % HASHES != key[b] % HASHES)
-                a, b, begin, end = a[fit], b[fit], begin[fit], end[fit]
-                fit = good[end + 1] > good[begin]
-                a, b = a[fit], b[fit]
-                both = (words.mix(key[a]) + words.mix(key[b])) >> np.uint64(1)
-                for column, part in zip(out, (both.astype(np.int64), np.full(len(a), doc), place[a], place[b])):
-                    column.append(part)
-        return pa.table(dict(zip(("key", "doc_id", "place", "last"), map(np.concatenate, out))))
+    def run(batches):
+        for batch in batches:
+            for rows in words.row_pieces(batch, "text"):
+                found = words.hash_words(rows.column("text"))
+                values, first = words.hash_shingles(found)
+                keys, cuts = exchange.flat(rows.column("keys"))
+                place, low, high = (exchange.flat(rows.column(c))[0].astype(np.int64) for c in ("place", "low", "high"))
+                shift = np.repeat(first[:-1], np.diff(cuts))
+                begin, end = np.maximum(low, place - width + 1) + shift, np.minimum(high - width + 1, place) + shift + 1
+                hashes = np.zeros(len(values) + 1, np.int8)
+                for k in range(HASHES):
+                    own, steps = keys % HASHES == k, np.zeros(len(values) + 1, np.int64)
+                    np.add.at(steps, begin[own], 1)
+                    np.add.at(steps, end[own], -1)
+                    hashes += np.cumsum(steps) > 0
+                steps = np.zeros(len(values) + 1, np.int64)
+                starts = np.flatnonzero(hashes >= ENOUGH)
+                np.add.at(steps, starts, 1)
+                np.add.at(steps, starts + width, -1)
+                # Parts of neighbouring texts may touch, so every text's first shingle begins a new one.
+                inside = np.cumsum(steps) > 0
+                opens, closes = inside.copy(), inside.copy()
+                opens[1:] &= ~inside[:-1] | np.isin(np.arange(1, len(inside)), first)
+                closes[:-1] &= ~inside[1:] | np.isin(np.arange(1, len(inside)), first)
+                opens, closes = np.flatnonzero(opens), np.flatnonzero(closes)
+                if not len(opens):
+                    continue
+                whole, at = grams(values, first, width)
+                whole, at = whole[hashes[at] == HASHES], at[hashes[at] == HASHES]
+                short, begins = grams(values, first, RUN_KEY)
+                ranked = np.full(len(values), np.iinfo(np.uint64).max, np.uint64)
+                ranked[begins] = short
+                chosen = compact_windows(ranked, first, RUN - RUN_KEY + 1)[0]
+                chosen = chosen[np.isin(chosen, begins, assume_unique=True) & inside[chosen]]
+                at, order = np.concatenate([at, chosen]), np.argsort(np.concatenate([at, chosen]), kind="stable")
+                both = np.concatenate([whole, ranked[chosen]])[order].astype(np.int64)
+                row = np.searchsorted(first, opens, "right") - 1
+                word = found.first[row] + opens - first[row]
+                last = word + closes - opens + words.SHINGLE_WORDS - 1
+                data = found.data.tobytes()
+                texts = [data[a:b].decode() for a, b in zip(found.starts[word].tolist(), found.ends[last].tolist())]
+                limits = np.searchsorted(at[order], np.append(opens, len(values)))
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id").cast(pa.int64()).take(pa.array(row)), pa.array(opens - first[row]), pa.array(texts, pa.string()),
+                     exchange.lists(both, limits)], ["doc", "start", "text", "keys"])
     return run
 
 
-def _unconfirmed(holders: DataFrame, spans: DataFrame, last: str) -> DataFrame:
-    """Holders whose shared shingles, from ``place`` to ``last``, lie in none of their document's passages."""
+def _open_windows(windows: DataFrame, spans: DataFrame, width: int) -> DataFrame:
+    """Windows that hold a passage outside their document's known ones, if several documents have them."""
     spans = spans.select(F.col("doc_id").alias("of"), "first_word", (F.col("first_word") + F.col("n_words") - words.SHINGLE_WORDS).alias("end"))
-    return holders.join(spans, (F.col("doc_id") == F.col("of")) & (F.col("place") >= F.col("first_word")) & (F.col(last) <= F.col("end")), "left_anti")
-
-
-def _contested(holders: DataFrame, key: str) -> DataFrame:
-    """The holders of keys that several documents hold."""
-    return holders.join(holders.groupBy(key).agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select(key), key, "left_semi")
+    left = windows.join(spans, (F.col("doc_id") == F.col("of")) & (F.greatest("low", F.col("place") - width + 1) >= F.col("first_word"))
+                        & (F.least("high", F.col("place") + width - 1) <= F.col("end")), "left_anti")
+    several = left.groupBy("keys").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select("keys")
+    return left.join(several, "keys", "left_semi")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -200,44 +225,38 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     and ``n_words`` (counted in words from 0), ``of_doc_id``, ``of_first_word`` and ``similarity``.
 
     All documents that share a window are compared with the first of them, so copies need no pairs. That one may
-    hold just a part of what the others share, or a variant of it. Those it doesn't confirm are therefore compared
-    among themselves: each with the first, then with the next two, the next four and so on, until one confirms it.
+    hold just a part of what the others share, or a variant of it. What it leaves open is cut out of the texts and
+    compared once more, with the first document that holds the same whole passage or the same long run of words.
     """
     width = min_words - words.SHINGLE_WORDS + 1
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    windows = stored(docs.mapInArrow(_windows(width), "owner long, keys array<long>, place array<int>, low array<int>, high array<int>"), "windows")
-    shared = stored(exchange.keep_shared(exchange.in_chunks(windows, "owner", windows.count()), words.SHINGLE_BITS), "shared-windows")
+    windows = docs.mapInArrow(_windows(width), "owner long, keys array<long>, place array<int>, low array<int>, high array<int>")
+    shared = stored(exchange.keep_shared(exchange.in_chunks(windows, "owner", docs.count()), words.SHINGLE_BITS), "shared-windows")
     flat = shared.select(F.col("owner").alias("doc_id"), F.inline(F.arrays_zip("keys", "place", "low", "high")))
     earliest = flat.groupBy("keys").agg(F.min(F.struct("doc_id", "place", "low", "high")).alias("e"))
     shift = F.col("place") - F.col("e.place")
-    pairs = (flat.join(earliest, "keys").where("doc_id <> e.doc_id")
-             .where(F.least("high", F.col("e.high") + shift) - F.greatest("low", F.col("e.low") + shift) + 1 >= width)
-             .groupBy("doc_id", F.col("e.doc_id").alias("of_doc_id")).agg(F.collect_set(F.col("keys") % HASHES).alias("hashes"))
-             .where(F.size("hashes") >= ENOUGH).drop("hashes"))
-
-    def compared(pairs: DataFrame) -> DataFrame:
-        return stored(exchange.with_texts(pairs, docs, "doc_id", "of_doc_id").mapInArrow(_verified(width, similarity), SPANS), "passages")
-
-    done = stored(pairs, "pairs")
-    spans = compared(done)
-    left = (_contested(_unconfirmed(flat, spans, "place"), "keys").groupBy("doc_id")
-            .agg(F.collect_list(F.struct("keys", "place", "low", "high")).alias("w"))
+    pairs = stored(flat.join(earliest, "keys").where("doc_id <> e.doc_id")
+                   .where(F.least("high", F.col("e.high") + shift) - F.greatest("low", F.col("e.low") + shift) + 1 >= width)
+                   .groupBy("doc_id", F.col("e.doc_id").alias("of_doc_id")).agg(F.collect_set(F.col("keys") % HASHES).alias("hashes"))
+                   .where(F.size("hashes") >= ENOUGH).drop("hashes"), "pairs")
+
+    def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        return stored(exchange.with_texts(pairs, texts, "doc_id", "of_doc_id").mapInArrow(_verified(width, similarity), SPANS), "passages")
+
+    spans = compared(pairs, docs)
+    left = (_open_windows(flat, spans, width).groupBy("doc_id").agg(F.collect_list(F.struct("keys", "place", "low", "high")).alias("w"))
             .select("doc_id", *(F.col(f"w.{c}").alias(c) for c in ("keys", "place", "low", "high"))))
-    ranges = 1 + int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = stored(left.join(docs.hint("merge"), "doc_id"), "unconfirmed")
-    holders = stored(exchange.consult(exchange.in_chunks(left, "doc_id", left.count()), _count_holders, "sum", _window_pairs(width),
-                               "key long, doc_id long, place long, last long", ranges, words.SHINGLE_BITS), "window-pairs")
-    order = F.dense_rank().over(Window.partitionBy("key").orderBy("doc_id"))
-    left = holders = stored(_contested(holders, "key").withColumn("rank", order), "holders")
-    most, first, found = holders.agg(F.max("rank")).first()[0] or 0, 1, [spans]
-    while first < most:
-        earlier = holders.where((F.col("rank") >= first) & (F.col("rank") < 2 * first)).select("key", F.col("doc_id").alias("of_doc_id")).distinct()
-        new = stored(left.join(earlier, "key").where("doc_id > of_doc_id").select("doc_id", "of_doc_id").distinct()
-                     .join(done, ["doc_id", "of_doc_id"], "left_anti"), "pairs")
-        found.append(compared(new))
-        done, first = stored(done.union(new), "compared"), 2 * first
-        left = stored(_unconfirmed(left, found[-1], "last").where(F.col("rank") > first), "unconfirmed")
-    return reduce(DataFrame.union, found)
+    parts = stored(left.join(docs.hint("merge"), "doc_id").mapInArrow(_open_parts(width), "doc long, start long, text string, keys array<long>")
+                   .withColumn("doc_id", F.monotonically_increasing_id()), "open-parts")
+    holders = parts.select(F.struct("doc", "doc_id").alias("part"), F.explode("keys").alias("key"))
+    again = (holders.join(holders.groupBy("key").agg(F.min("part").alias("first")), "key").where("part.doc > first.doc")
+             .select(F.col("part.doc").alias("doc"), F.col("first.doc").alias("of"), F.col("part.doc_id").alias("doc_id"), F.col("first.doc_id").alias("of_doc_id"))
+             .distinct().join(pairs.toDF("doc", "of"), ["doc", "of"], "left_anti").select("doc_id", "of_doc_id"))
+    more = compared(again, parts)
+    for column, word in (("doc_id", "first_word"), ("of_doc_id", "of_first_word")):
+        where = parts.select(F.col("doc_id").alias(column), "doc", "start")
+        more = more.join(where, column).withColumn(column, F.col("doc")).withColumn(word, F.col(word) + F.col("start")).drop("doc", "start")
+    return spans.unionByName(more)
 
 
 def _without_spans(batches):

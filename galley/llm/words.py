@@ -51,6 +51,11 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash base and their inverses, for hashes of runs from running sums."""
+    return _powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n)
+
+
 @dataclass
 class Words:
     """Hashes of all words of a column; row ``i`` owns ``first[i]:first[i + 1]``.
@@ -94,13 +99,13 @@ def hash_words(column: pa.Array) -> Words:
     codes, at = _byte_codes(), 0
     longest = int((ends - starts).max()) if len(starts) else 0
     size = min(n, _PIECE + longest) + 1
-    powers, inverse = _powers(_BASE, size), _powers(pow(_BASE, -1, 1 << 64), size)
+    base, inverse = powers(size)
     while at < len(starts):
         low = starts[at]
         to = max(at + 1, int(np.searchsorted(ends, low + _PIECE, "right")))
         high = ends[to - 1]
         sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(codes[data[low:high]] * powers[:high - low], out=sums[1:])
+        np.cumsum(codes[data[low:high]] * base[:high - low], out=sums[1:])
         s, e = starts[at:to] - low, ends[at:to] - low
         hashes[at:to] = mix((sums[e] - sums[s]) * inverse[s])
         at = to
