@@ -259,22 +259,24 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     return spans.unionByName(more)
 
 
-def _without_spans(batches):
-    for batch in batches:
-        text = batch.schema.get_field_index("text")
-        for rows in words.row_pieces(batch, "text"):
-            found = words.hash_words(rows.column("text"))
-            out = []
-            for i, (old, spans) in enumerate(zip(rows.column("text").to_pylist(), rows.column("spans").to_pylist())):
-                if spans:
-                    data, at, kept = old.encode(), 0, []
-                    starts, ends = (x[found.first[i]:found.first[i + 1]] - found.offsets[i] for x in (found.starts, found.ends))
-                    for span in sorted(spans, key=lambda s: s["first_word"]):
-                        kept.append(data[at:max(at, starts[span["first_word"]])])
-                        at = max(at, ends[span["first_word"] + span["n_words"] - 1])
-                    old = b"".join([*kept, data[at:]]).decode().strip()
-                out.append(old)
-            yield rows.set_column(text, "text", pa.array(out, rows.schema.field(text).type)).drop_columns(["spans"])
+def _without_spans(name: str):
+    def run(batches):
+        for batch in batches:
+            text = batch.schema.get_field_index("text")
+            for rows in words.row_pieces(batch, "text"):
+                found = words.hash_words(rows.column("text"))
+                out = []
+                for i, (old, spans) in enumerate(zip(rows.column("text").to_pylist(), rows.column(name).to_pylist())):
+                    if spans:
+                        data, at, kept = old.encode(), 0, []
+                        starts, ends = (x[found.first[i]:found.first[i + 1]] - found.offsets[i] for x in (found.starts, found.ends))
+                        for span in sorted(spans, key=lambda s: s["first_word"]):
+                            kept.append(data[at:max(at, starts[span["first_word"]])])
+                            at = max(at, ends[span["first_word"] + span["n_words"] - 1])
+                        old = b"".join([*kept, data[at:]]).decode().strip()
+                    out.append(old)
+                yield rows.set_column(text, "text", pa.array(out, rows.schema.field(text).type)).drop_columns([name])
+    return run
 
 
 def cut_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -282,7 +284,7 @@ def cut_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     Rows whose ``doc_id`` is null or has no span keep their text as it is.
     """
-    name = "spans"
+    name = "spans" + "_" * max(map(len, docs.columns))  # longer than any column, so it can't clash
     by_doc = spans.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "n_words")).alias(name))
-    cut = docs.join(by_doc, "doc_id", "left").select(*docs.columns, name).mapInArrow(_without_spans, docs.schema)
+    cut = docs.join(by_doc, "doc_id", "left").select(*docs.columns, name).mapInArrow(_without_spans(name), docs.schema)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut

@@ -78,6 +78,29 @@ def test_passages_are_found_behind_earlier_partial_holders(documents):
     assert {(r.doc_id, r.of_doc_id) for r in passages.repeated_passages(documents(rows)).collect()} == want
 
 
+def test_repeats_equal_brute_force(documents):
+    rng = np.random.default_rng(8)
+    source = prose(77, 400).split()  # texts quote stretches of one source, which overlap and hide one another
+    rows = []
+    for i in range(120):
+        at, n = int(rng.integers(0, 300)), int(rng.integers(20, 100))
+        rows.append((i, f"{prose(5000 + i, 30)} {' '.join(source[at:at + n])} {prose(6000 + i, 30)}"))
+    seen, want = set(), set()
+    for i, text in rows:
+        w = text.split()
+        runs = {" ".join(w[k:k + 50]): k for k in range(len(w) - 49)}
+        want |= {(i, k) for run, k in runs.items() if run in seen}
+        seen |= set(runs)
+    held = {(r.doc_id, k) for r in passages.repeated_passages(documents(rows)).collect()
+            for k in range(r.first_word, r.first_word + r.n_words - 49)}
+    assert want and want <= held
+
+
+def test_a_column_named_spans_stays(documents):
+    docs = documents([(1, prose(1, 60)), (2, prose(1, 60))]).selectExpr("*", "'kept' AS spans")
+    assert [(r.spans, r.text == "") for r in passages.cut_passages(docs, passages.repeated_passages(docs)).orderBy("doc_id").collect()] == [("kept", False), ("kept", True)]
+
+
 def test_odd_rows(odd):
     got = jaccard.near_copy_groups(odd).collect()
     assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (2, 2), (3, 3), (4, 4), (4, 4), (5, 5), (6, 6), (7, 7), (8, 7), (9, 9)]
