@@ -2,7 +2,7 @@
 
 Rows are handled in chunks. Each chunk sends its distinct keys once, packed by range of the key space; each
 range is merged with numpy and answers every chunk. A key that occurs in every document costs one entry per
-chunk, so no key is hot, and the number of ranges grows with the corpus, so none gets large.
+chunk, so no key is hot. The numbers of chunks and of ranges follow the size of the texts, so none gets large.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from galley.session import work_dir
 
-ROWS_PER_CHUNK = 2000
+CHUNK_BYTES = 4 << 20
+RANGES_PER_CHUNK = 2
 LONGS = pa.list_(pa.int64())
 
 
@@ -27,9 +28,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def in_chunks(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+def count_chunks(n_bytes: int | None) -> int:
+    """How many chunks rows of that size in all are dealt into; null is the size of no rows."""
+    return max(1, -(-(n_bytes or 0) // CHUNK_BYTES))
+
+
+def in_chunks(rows: DataFrame, key: str, chunks: int) -> DataFrame:
     """Add the column ``chunk``, which deals rows out evenly by the hash of ``key``."""
-    return rows.withColumn("chunk", F.pmod(F.xxhash64(key), F.lit(max(1, -(-n_rows // ROWS_PER_CHUNK)))))
+    return rows.withColumn("chunk", F.pmod(F.xxhash64(key), F.lit(chunks)))
 
 
 def lists(values: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
@@ -85,14 +91,17 @@ def _tell(tell: Callable):
     return run
 
 
-def consult(rows: DataFrame, ask: Callable, combine: str, tell: Callable, schema: str, shards: int, bits: int) -> DataFrame:
-    """Let every chunk of ``rows`` ask about its keys and use the answers.
+def consult(rows: DataFrame, key: str, n_bytes: int | None, ask: Callable, combine: str, tell: Callable, schema: str, bits: int) -> DataFrame:
+    """Let chunks of ``rows`` ask about their keys and use the answers.
 
+    Rows are dealt into chunks by the hash of the column ``key``, as many as ``n_bytes``, their size in all, needs.
     ``ask(table)`` returns a chunk's keys in ascending order, below ``2 ** bits``, and a value for each.
     ``combine`` says how values of one key meet: ``differ`` (1 if any two differ, else 0) or ``sum`` (twice the
     sum; 1 is added for just one of the chunks that ask, so that distinct keys can be counted).
     ``tell(table, answers)`` gets the answers in the same order and returns rows of ``schema``.
     """
+    chunks = count_chunks(n_bytes)
+    rows, shards = in_chunks(rows, key, chunks), RANGES_PER_CHUNK * chunks
     sent = rows.groupBy("chunk").applyInArrow(_ask(ask, shards, bits), "chunk long, shard int, keys array<long>, value array<long>")
     answers = sent.groupBy("shard").applyInArrow(_merge(combine), "chunk long, shard int, answer array<long>")
     return rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_tell(tell), schema)
@@ -120,15 +129,13 @@ def _cut_to_shared(table: pa.Table, answers: np.ndarray) -> pa.Table:
     return pa.table(columns).filter(full)
 
 
-def keep_shared(rows: DataFrame, bits: int) -> DataFrame:
+def keep_shared(rows: DataFrame, key: str, n_bytes: int | None, bits: int) -> DataFrame:
     """Cut the rows' lists to the entries whose key some other owner has as well.
 
-    ``rows`` has ``chunk``, ``owner`` (long), ``keys`` (array<long>) and any further columns; other lists run
-    parallel to ``keys`` and are cut alike. Rows left without entries go.
+    ``rows`` has ``owner`` (long), ``keys`` (array<long>) and any further columns; other lists run parallel to
+    ``keys`` and are cut alike. Rows left without entries go. ``key`` and ``n_bytes`` are those of ``consult``.
     """
-    kept = rows.drop("chunk")
-    shards = 1 + int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return consult(rows, _owned_keys, "differ", _cut_to_shared, kept.schema, shards, bits)
+    return consult(rows, key, n_bytes, _owned_keys, "differ", _cut_to_shared, rows.schema, bits)
 
 
 def with_texts(pairs: DataFrame, docs: DataFrame, a: str, b: str) -> DataFrame:

@@ -171,13 +171,13 @@ def near_copy_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sets = stored(docs.mapInArrow(_first_elements(percent), "doc_id long, n_shingles long, owner long, keys array<long>"), "shingles")
     full = sets.where("n_shingles > 0")
     same = full.groupBy("owner", "n_shingles").agg(F.min("doc_id").alias("first_doc"))
-    shared = exchange.keep_shared(exchange.in_chunks(full, "doc_id", sets.count()), words.SHINGLE_BITS)
+    shared = exchange.keep_shared(full, "doc_id", full.agg(8 * F.sum("n_shingles")).first()[0], words.SHINGLE_BITS)
     alive = stored(shared.where(F.size("keys") * 100 >= MARGIN * F.col("n_shingles")).select("doc_id")
                    .join(same.select(F.col("first_doc").alias("doc_id")), "doc_id", "left_semi"), "candidates")
     texts = stored(docs.join(alive, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
-    ranges = 1 + int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rarest = exchange.consult(exchange.in_chunks(texts, "doc_id", texts.count()), _count_shingles, "sum", _rarest_shared(percent),
-                              "doc_id long, keys array<long>", ranges, words.SHINGLE_BITS)
+    n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0]
+    rarest = exchange.consult(texts, "doc_id", n_bytes, _count_shingles, "sum", _rarest_shared(percent), "doc_id long, keys array<long>",
+                              words.SHINGLE_BITS)
     members = stored(rarest.select("doc_id", F.explode("keys").alias("key"), F.col("doc_id").alias("component")), "members")
     least = members.groupBy("key").agg(F.min("doc_id").alias("least"))
     pairs = stored(members.join(least, "key").where("doc_id <> least").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).distinct(), "pairs")

@@ -1,8 +1,12 @@
 """Score texts with a language model whose n-gram counts sit in a log-frequency Bloom filter.
 
 A word's probability follows from the two words before it, smoothed with that after one word and that of the word
-alone. The last is mixed with a spelling model over byte n-grams, which also covers words never seen. The filter holds the n-grams' counts on a logarithmic scale: an n-gram is
-entered once for each step its count reaches, and probing step after step gives the count back.
+alone. The last is mixed with a spelling model over byte n-grams, which also covers words never seen. The filter
+holds the n-grams' counts on a logarithmic scale: an n-gram is entered once for each step its count reaches, and
+probing step after step gives the count back.
+
+N-grams are counted in shards, whose number follows the size of the corpus. So a shard never holds many of them,
+and 32 bits are enough to tell its n-grams apart.
 """
 
 from __future__ import annotations
@@ -29,12 +33,14 @@ PROBES, BITS_PER_ENTRY, LEVELS_TOGETHER = 3, 8, 3
 #: The filter is broadcast, so its size is bounded: with more entries than fit, wrong hits get likelier, but no
 #: n-gram is left out. Up to that many bits, about 1 in 30 probes for an absent entry hits.
 MAX_FILTER_BITS = 1 << 30
-FILTER_SHARDS = 64
+#: Text for each shard of the filter; there is a power of two of them.
+SHARD_BYTES = 4 << 20
+KEY_BITS = 32
 #: Text whose n-grams are added up before they are shuffled.
 PIECE_BYTES = 24 << 20
 HASH_BITS = 63
 FILTER = "shard int, bits binary, tokens long, documents long"
-GRAMS = "shard int, grams array<long>, counts array<long>, tokens long, documents long"
+GRAMS = "shard int, grams array<int>, counts array<int>, tokens long, documents long"
 SCORED = ("doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double, new_words long")
 
 
@@ -71,13 +77,17 @@ def spell(found: words.Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _key(grams: np.ndarray) -> np.ndarray:
-    """Evenly spread keys below 2 ** 62; those of word n-grams lie above."""
+    """Evenly spread keys below 2 ** 62."""
     return (words.mix(grams) >> np.uint64(2)).astype(np.int64)
 
 
-def shard_of(keys: np.ndarray) -> np.ndarray:
-    """The shard of the filter that holds a key. Among keys of one kind, ascending keys have ascending shards."""
-    return keys >> 56 & FILTER_SHARDS - 1
+def count_shards(n_bytes: int) -> int:
+    return 1 << (n_bytes // SHARD_BYTES).bit_length()
+
+
+def within(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The part of the keys that counts: the shard's number, then KEY_BITS bits for the n-gram."""
+    return keys & (shards << KEY_BITS) - 1
 
 
 def shorter(grams: np.ndarray, length: int) -> np.ndarray:
@@ -108,7 +118,7 @@ def word_grams(found: words.Words) -> tuple[list[np.ndarray], np.ndarray]:
     for back in range(WORD_ORDER):
         before = np.where(place >= back, np.roll(tokens, back), np.uint64(1))
         key = words.mix(key + words.mix(before + np.uint64(back + 1)))
-        out.append(((key >> np.uint64(2)) | np.uint64(1 << 62)).astype(np.int64))
+        out.append((key >> np.uint64(2)).astype(np.int64))
     return out, first
 
 
@@ -119,24 +129,28 @@ def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[begin], np.add.reduceat(counts[order], begin) if len(begin) else counts[:0]
 
 
-def _counted(batches):
+def _counted(shards: int):
     """Training counts of the n-grams of each piece of the corpus, by shard of the filter."""
-    for batch in batches:
-        for rows in words.row_pieces(batch, "text", PIECE_BYTES):
-            found = words.hash_words(rows.column("text"))
-            _, counts, which, _ = distinct_words(found, np.ones(len(found.hashes), np.int64))
-            grams, first = spell(found, which)
-            grams, counts = _sums(grams, np.repeat(counts, np.diff(first)))
-            by_word = np.sort(np.concatenate(word_grams(found)[0]))
-            begin = np.flatnonzero(np.concatenate([by_word[:1] == by_word[:1], by_word[1:] != by_word[:-1]]))
-            own = np.arange(FILTER_SHARDS) == 0
-            totals = len(found.hashes) + len(rows), len(rows)
-            for (keys, n), seen in (((by_word[begin], np.diff(np.append(begin, len(by_word)))), totals),
-                                    (_sums(_entries(grams), np.tile(counts, 2 * ORDER)), (0, 0))):
-                cuts = np.searchsorted(shard_of(keys), np.arange(FILTER_SHARDS + 1))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(FILTER_SHARDS, dtype=np.int32)), exchange.lists(keys, cuts), exchange.lists(n, cuts),
-                     *(pa.array(own * x) for x in seen)], [f.split()[0] for f in GRAMS.split(", ")])
+    def run(batches):
+        for batch in batches:
+            for rows in words.row_pieces(batch, "text", PIECE_BYTES):
+                found = words.hash_words(rows.column("text"))
+                _, counts, which, _ = distinct_words(found, np.ones(len(found.hashes), np.int64))
+                grams, first = spell(found, which)
+                grams, counts = _sums(grams, np.repeat(counts, np.diff(first)))
+                by_word = np.sort(within(np.concatenate(word_grams(found)[0]), shards))
+                begin = np.flatnonzero(np.concatenate([by_word[:1] == by_word[:1], by_word[1:] != by_word[:-1]]))
+                totals = len(found.hashes) + len(rows), len(rows)
+                for (keys, n), seen in (((by_word[begin], np.diff(np.append(begin, len(by_word)))), totals),
+                                        (_sums(within(_entries(grams), shards), np.tile(counts, 2 * ORDER)), (0, 0))):
+                    cuts = np.searchsorted(keys, np.arange(shards + 1) << KEY_BITS)
+                    sent = np.flatnonzero((np.diff(cuts) > 0) | (np.arange(shards) == 0))  # the first one brings the totals
+                    cuts = np.append(cuts[sent], len(keys))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(sent.astype(np.int32)), exchange.lists(keys.astype(np.uint32).view(np.int32), cuts),
+                         exchange.lists(n.astype(np.int32), cuts), *(pa.array((sent == 0) * x) for x in seen)],
+                        [f.split()[0] for f in GRAMS.split(", ")])
+    return run
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
@@ -182,11 +196,13 @@ class CountFilter:
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Approximate counts: probe level after level until one is absent; the middle of the last step counts."""
         level, left, one = np.zeros(len(keys), np.int64), np.arange(len(keys)), np.uint64(1)
+        keys = within(keys, self.shards)
+        shard, keys = keys >> KEY_BITS, within(keys, 1)
         for group in range(HASH_BITS // LEVELS_TOGETHER):
             if not len(left):
                 break
             place, each = self.places(keys[left], group, self.size)
-            word, held = self.words[place + shard_of(keys[left]) % self.shards * self.size], np.ones(len(left), bool)
+            word, held = self.words[place + shard[left] * self.size], np.ones(len(left), bool)
             for probes in each:
                 mask = reduce(np.bitwise_or, (one << bit for bit in probes))
                 held &= word & mask == mask
@@ -204,13 +220,15 @@ class CountFilter:
         return np.log10(p)
 
 
-def _merged(table: pa.Table) -> pa.Table:
+def _merged(shards: int):
     """A shard of the filter, sized by its own entries."""
-    keys, counts = _sums(exchange.flat(table.column("grams"))[0], exchange.flat(table.column("counts"))[0])
-    size = min(1 << int(max(levels(counts).sum() * BITS_PER_ENTRY, 64)).bit_length(), MAX_FILTER_BITS // FILTER_SHARDS)
-    total = lambda c: pa.array([sum(table.column(c).to_pylist())], pa.int64())
-    return pa.table({"shard": table.column("shard")[:1], "bits": pa.array([CountFilter.shard(keys, counts, size).tobytes()], pa.binary()),
-                     "tokens": total("tokens"), "documents": total("documents")})
+    def run(table: pa.Table) -> pa.Table:
+        keys, counts = _sums(exchange.flat(table.column("grams"))[0].view(np.uint32), exchange.flat(table.column("counts"))[0].astype(np.int64))
+        size = min(1 << int(max(levels(counts).sum() * BITS_PER_ENTRY, 64)).bit_length(), max(MAX_FILTER_BITS // shards, 64))
+        total = lambda c: pa.array([sum(table.column(c).to_pylist())], pa.int64())
+        return pa.table({"shard": table.column("shard")[:1], "bits": pa.array([CountFilter.shard(keys, counts, size).tobytes()], pa.binary()),
+                         "tokens": total("tokens"), "documents": total("documents")})
+    return run
 
 
 def _ask(table: pa.Table):
@@ -264,17 +282,17 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out"))
-    merged = stored(docs.where("NOT held_out").mapInArrow(_counted, GRAMS).groupBy("shard").applyInArrow(_merged, FILTER), "n-grams")
+    n_bytes = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    shards = count_shards(n_bytes)
+    merged = stored(docs.where("NOT held_out").mapInArrow(_counted(shards), GRAMS).groupBy("shard").applyInArrow(_merged(shards), FILTER), "n-grams")
     total = merged.select(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "documents")),
                           F.coalesce(F.min(F.octet_length("bits")), F.lit(8)).alias("bytes")).first()
-    shards = [np.zeros(total["bytes"], np.uint8)] * FILTER_SHARDS
+    bits = [np.zeros(total["bytes"], np.uint8)] * shards
     for row in merged.select("shard", "bits").toLocalIterator():
-        shards[row["shard"]] = CountFilter.folded(np.frombuffer(row["bits"], np.uint8), 8 * total["bytes"])
-    model = spark.sparkContext.broadcast(CountFilter(shards))
+        bits[row["shard"]] = CountFilter.folded(np.frombuffer(row["bits"], np.uint8), 8 * total["bytes"])
+    model = spark.sparkContext.broadcast(CountFilter(bits))
 
-    rows = exchange.in_chunks(docs, "doc_id", docs.count())
-    ranges = 1 + int(spark.conf.get("spark.sql.shuffle.partitions"))
-    scored = stored(exchange.consult(rows, _ask, "sum", _score(model, total["tokens"], total["documents"]), SCORED, ranges, HASH_BITS), "scores")
+    scored = stored(exchange.consult(docs, "doc_id", n_bytes, _ask, "sum", _score(model, total["tokens"], total["documents"]), SCORED, HASH_BITS), "scores")
     new = scored.agg(F.sum("new_words")).first()[0] or 0
     seen = new + (total["documents"] > 0)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total["tokens"]).cast("long").alias("train_tokens"),

@@ -231,7 +231,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     width = min_words - words.SHINGLE_WORDS + 1
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     windows = docs.mapInArrow(_windows(width), "owner long, keys array<long>, place array<int>, low array<int>, high array<int>")
-    shared = stored(exchange.keep_shared(exchange.in_chunks(windows, "owner", docs.count()), words.SHINGLE_BITS), "shared-windows")
+    n_bytes = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0]
+    shared = stored(exchange.keep_shared(windows, "owner", n_bytes, words.SHINGLE_BITS), "shared-windows")
     flat = shared.select(F.col("owner").alias("doc_id"), F.inline(F.arrays_zip("keys", "place", "low", "high")))
     earliest = flat.groupBy("keys").agg(F.min(F.struct("doc_id", "place", "low", "high")).alias("e"))
     shift = F.col("place") - F.col("e.place")
