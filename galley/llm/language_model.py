@@ -129,6 +129,17 @@ def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[begin], np.add.reduceat(counts[order], begin) if len(begin) else counts[:0]
 
 
+def _once_each(function, keys: np.ndarray) -> np.ndarray:
+    """``function(keys)``, worked out once for each distinct key, in ascending order, so that shards are read in turn."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    out = np.empty(len(keys))
+    out[order] = function(ordered[new])[np.cumsum(new) - 1]
+    return out
+
+
 def _counted(shards: int):
     """Training counts of the n-grams of each piece of the corpus, by shard of the filter."""
     def run(batches):
@@ -243,14 +254,12 @@ def _score(model, tokens: int, documents: int):
         _, _, which, number = distinct_words(found, np.ones(len(found.hashes), np.int64))
         counts = answers >> 1
         grams, first = spell(found, which)
-        distinct = words.distinct(grams)
-        spelled = model.value.log_probability(distinct)[np.searchsorted(distinct, grams)]
+        spelled = _once_each(model.value.log_probability, grams)
         spelled = np.add.reduceat(spelled, first[:-1]) if len(which) else spelled
         end = documents / max(tokens, 1)
         grams, begin = word_grams(found)
-        distinct = words.distinct(np.concatenate(grams))
-        held = model.value.counts(distinct)
-        held = [held[np.searchsorted(distinct, g)] for g in grams]
+        grams = [within(g, model.value.shards) for g in grams]
+        held = np.split(_once_each(model.value.counts, np.concatenate(grams)), WORD_ORDER)
         word = np.ones(begin[-1], bool)
         word[begin[1:] - 1] = False
         p = np.full(begin[-1], max(end, 1e-12))
