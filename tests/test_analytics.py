@@ -54,6 +54,16 @@ def test_near_duplicates_against_all_pairs(spark):
     assert all(a < b for a, b in got)
 
 
+def test_shingles_are_never_broadcast(spark):
+    texts = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(40)), lambda i: F.concat(F.lit("w"), F.floor(F.col("id") / 2) * 40 + i)))
+    pairs = analytics.near_duplicate_abstracts(spark.range(40).select(F.col("id").alias("record_id"), F.concat(
+        texts, F.when(F.col("id") % 2 == 0, " end").otherwise("")).alias("abstract")))
+    assert pairs.count() == 20
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    joined = [line for line in plan.splitlines() if "Join" in line and "strategy=merge" in line]
+    assert len(joined) == 2, plan
+
+
 def union_find_components(edges):
     parent = {}
 
