@@ -11,7 +11,7 @@ import regex
 from pyspark.sql import functions as F
 
 from galley.functions import names
-from galley.operators import analytics
+from galley.operators import analytics, phrases
 from galley.operators import contributors as contrib
 from galley.operators.prepare import recode_category
 
@@ -135,3 +135,12 @@ def test_length_quantiles_rank_error(spark, data_dir):
             hi = np.searchsorted(values, v, side="right")
             target = q * len(values)
             assert lo - 0.01 * len(values) <= target <= hi + 0.01 * len(values) + 1, (chapter, q, v)
+
+
+def test_subject_phrases_store_only_common_phrases(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(phrases, "work_dir", lambda session, name: str(tmp_path / name))
+    texts = [(i, "Vagus nerve", " ".join(f"w{i}x{k}" for k in range(50))) for i in range(6)]
+    records = spark.createDataFrame(texts, "record_id long, title string, abstract string")
+    assert {(r.phrase, r.record_id, r.n) for r in phrases.subject_index(records).collect()} == {("vagus nerve", i, 1) for i in range(6)}
+    totals = spark.read.parquet(str(tmp_path / "subject-phrases" / "totals"))
+    assert totals.where("size > 1").count() == 1 and totals.where("size = 1").count() == 302
