@@ -25,8 +25,9 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8  # a power of two
 #: Largest divergence (in bits) of characters; of common words, which short texts hold too few of to judge.
+#: A text without any common word diverges by 0.091, so a limit from there on would let every mix of words pass.
 MAX_CHARACTER_DIVERGENCE = 0.1
-MAX_WORD_DIVERGENCE, MIN_WORDS_FOR_HISTOGRAM = 0.11, 50
+MAX_WORD_DIVERGENCE, MIN_WORDS_FOR_HISTOGRAM = 0.06, 50
 
 _BLANK = r"[\x20\x09-\x0D]"
 

@@ -46,6 +46,14 @@ def test_rules_keep_prose_and_reject_noise(documents):
     assert got == {1: True, 2: False, 3: False, 4: False, 5: False, 6: False}
 
 
+def test_rules_reject_texts_without_common_words(documents):
+    # Made-up words in the shape of prose: only the common words tell the two texts apart.
+    rare = [f"{a}{b}{c}en" for a in ("bra", "sto", "gri", "plu") for b in ("ma", "li", "to", "ne", "du") for c in ("r", "s", "t", "k")]
+    mixed = [*rare, *"the of the and the of to a in the and".split()]
+    got = {r.doc_id: (r.base_failed, r.kept) for r in quality_rules.judge_texts(documents([(1, " ".join(rare)), (2, " ".join(mixed))])).collect()}
+    assert got == {1: (False, False), 2: (False, True)}
+
+
 def test_held_out_languages_and_quality(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
     got = languages.identify_languages(docs, jobs.one_in(5)).join(docs.select("doc_id", "lang"), "doc_id").where("held_out")
