@@ -6,12 +6,13 @@ import itertools
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
 
 from galley.functions import names
-from galley.operators import analytics, phrases
+from galley.operators import analytics, phrases, similarity
 from galley.operators import contributors as contrib
 from galley.operators.prepare import recode_category
 
@@ -144,3 +145,20 @@ def test_subject_phrases_store_only_common_phrases(spark, tmp_path, monkeypatch)
     assert {(r.phrase, r.record_id, r.n) for r in phrases.subject_index(records).collect()} == {("vagus nerve", i, 1) for i in range(6)}
     totals = spark.read.parquet(str(tmp_path / "subject-phrases" / "totals"))
     assert totals.where("size > 1").count() == 1 and totals.where("size = 1").count() == 302
+
+
+def test_seekers_are_sent_once_for_each_cell(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "WORKS_PER_CELL", 50)
+    monkeypatch.setattr(similarity, "BLOCK", 150)
+
+    def counted(seekers, works):
+        n = [len(seekers)] if len(seekers) else []
+        return pa.table({"record_id": pa.array([seekers["record_id"][0].as_py()] if n else [], pa.int64()),
+                         "related_id": pa.array(n, pa.int64()), "similarity": pa.array([1.0] * len(n), pa.float64())})
+
+    monkeypatch.setattr(similarity, "_nearest", counted)
+    rng = np.random.default_rng(3)
+    texts = [(i, " ".join(f"w{w}" for w in rng.integers(0, 300, 30)), None) for i in range(400)]
+    works = similarity.word_weights(spark.createDataFrame(texts, "record_id long, title string, abstract string"))
+    sent = similarity.nearest_works(works).agg(F.sum("related_id")).first()[0]
+    assert sent == 400 * similarity.CELLS_SEARCHED
