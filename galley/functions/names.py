@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from galley.functions.text import ASCII_SPACE, NBSP
+from galley.functions.text import ASCII_SPACE, NBSP, bind
 
 # Particles written in lower case inside a standardised name.
 LOWER_PARTICLES = ("DE", "DA", "DO", "DOS", "DAS", "E")
@@ -22,7 +22,8 @@ def title_case(token: Column) -> Column:
     """Upper-case every letter or digit that follows a character that is neither, lower-case
     the rest (``ana-clara`` gives ``Ana-Clara``, ``d'ávila`` gives ``D'Ávila``)."""
     pieces = F.split(token, r"(?<=[^\p{L}\p{N}])")
-    return F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    return F.when(token.rlike(r"(?s)[^\p{L}\p{N}]."), F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")).otherwise(
+        F.initcap(token))
 
 
 def standardize_name(name: Column) -> Column:
@@ -33,23 +34,26 @@ def standardize_name(name: Column) -> Column:
     acronym) is kept; ``de da do dos das e`` go to lower case; anything else is title-cased.
     Tokens are joined with single spaces.
     """
-    tokens = F.split(name, f"[{ASCII_SPACE}.,;]+")
-    mixed = name != F.upper(name)
+    def rule(t: Column, mixed: Column) -> Column:
+        return bind(F.upper(t), lambda capitals: F.when(mixed & (t == capitals), t)
+                    .when(capitals.isin(*LOWER_PARTICLES), F.lower(t))
+                    .otherwise(title_case(t)))
 
-    def rule(t: Column) -> Column:
-        return (F.when(mixed & (t == F.upper(t)), t)
-                .when(F.upper(t).isin(*LOWER_PARTICLES), F.lower(t))
-                .otherwise(title_case(t)))
+    def standardized(name: Column) -> Column:
+        tokens = F.split(name, f"[{ASCII_SPACE}.,;]+")
+        return bind(name != F.upper(name), lambda mixed: F.array_join(F.transform(tokens, lambda t: rule(t, mixed)), " "))
 
-    return F.array_join(F.transform(tokens, rule), " ")
+    return bind(name, standardized)
 
 
 def index_name(full_name: Column) -> Column:
     """Author-index key: the last word in capitals, a comma and a no-break space, then the
     standardised given names (``João da Silva`` gives ``SILVA, João da``)."""
-    tokens = F.split(full_name, f"[{ASCII_SPACE}]+")
-    given = F.array_join(F.slice(tokens, F.lit(1), F.size(tokens) - 1), " ")
-    return F.concat(F.upper(F.element_at(tokens, -1)), F.lit("," + NBSP), standardize_name(given))
+    def key(tokens: Column) -> Column:
+        given = F.array_join(F.slice(tokens, F.lit(1), F.size(tokens) - 1), " ")
+        return F.concat(F.upper(F.element_at(tokens, -1)), F.lit("," + NBSP), standardize_name(given))
+
+    return bind(F.split(full_name, f"[{ASCII_SPACE}]+"), key)
 
 
 def uses_short_name(full_name: Column, short_name: Column) -> Column:
@@ -70,18 +74,21 @@ def citation_parts(full_name: Column, short_name: Column) -> tuple[Column, Colum
     ``,`` or ``;`` character.
     """
     use_short = uses_short_name(full_name, short_name)
-    chosen = F.when(use_short, short_name).otherwise(full_name)
-    tokens = F.split(chosen, f"[{ASCII_SPACE}+,;]")
-    n = F.size(tokens)
-    others = F.slice(tokens, F.lit(1), n - 1)
-    short_initials = F.regexp_replace(
-        F.array_join(F.slice(tokens, F.lit(2), F.greatest(n - 1, F.lit(0))), ""), "[.,; ]+", "")
-    kept = F.filter(F.transform(others, lambda t: F.regexp_replace(t, "^[. ,;]+|[. ,;]+\\z", "")),
-                    lambda t: ~F.upper(t).isin(*NO_INITIAL_PARTICLES))
-    full_initials = F.when(F.size(kept) == 0, F.lit("?")).otherwise(
-        F.array_join(F.transform(kept, lambda t: F.upper(F.substring(t, 1, 1))), ""))
-    surname = F.when(use_short, F.element_at(tokens, 1)).otherwise(F.element_at(tokens, -1))
-    initials = F.when(use_short, short_initials).otherwise(full_initials)
+    short_tokens, full_tokens = (F.split(c, f"[{ASCII_SPACE}+,;]") for c in (short_name, full_name))
+
+    def short_initials(tokens: Column) -> Column:
+        others = F.slice(tokens, F.lit(2), F.greatest(F.size(tokens) - 1, F.lit(0)))
+        return F.regexp_replace(F.array_join(others, ""), "[.,; ]+", "")
+
+    def full_initials(tokens: Column) -> Column:
+        others = F.slice(tokens, F.lit(1), F.size(tokens) - 1)
+        kept = F.filter(F.transform(others, lambda t: F.btrim(t, F.lit(". ,;"))),
+                        lambda t: ~F.upper(t).isin(*NO_INITIAL_PARTICLES))
+        return bind(kept, lambda kept: F.when(F.size(kept) == 0, F.lit("?")).otherwise(
+            F.array_join(F.transform(kept, lambda t: F.upper(F.substring(t, 1, 1))), "")))
+
+    surname = F.when(use_short, F.element_at(short_tokens, 1)).otherwise(F.element_at(full_tokens, -1))
+    initials = F.when(use_short, bind(short_tokens, short_initials)).otherwise(bind(full_tokens, full_initials))
     return surname, initials
 
 

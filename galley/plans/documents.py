@@ -95,6 +95,9 @@ def _para(cls: str, content: Column) -> Column:
 # Record fields that a publication block shows, besides the abstract and the byline.
 BLOCK_COLUMNS = ("record_id", "chapter", "topic", "pub_id", "title", "email", "presented_on", "room", "time_slot")
 
+# Every field of an identified submission that its publication block depends on.
+BLOCK_SOURCES = (*BLOCK_COLUMNS, "abstract", "authors", "responsible")
+
 
 def _narrow(prepared: DataFrame, columns) -> DataFrame:
     """The named columns and those that the abstract's markup and the byline come from."""
@@ -123,10 +126,10 @@ def record_block() -> Column:
     )
 
 
-def record_blocks(prepared: DataFrame) -> DataFrame:
-    """Each record rendered as its seven-paragraph publication block."""
+def record_blocks(prepared: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each record rendered as its seven-paragraph publication block, with the ``keep`` columns."""
     return with_bylines(prep.with_markup(prepared)).select(
-        "chapter", "topic", "pub_id", "record_id", record_block().alias("block"))
+        "chapter", "topic", "pub_id", "record_id", record_block().alias("block"), *keep)
 
 
 def _fixed_chapters(spark: SparkSession, order=ids.CHAPTER_ORDER) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from galley.functions.encoding import repair
 from galley.operators.prepare import CheckFailed
 from galley.plans import editorial, jobs
+from galley.sources.storage import read_current
 from galley.sources.tables import SUBMISSION_COLUMNS, SUBMISSION_SCHEMA
 
 NB = " "
@@ -149,6 +150,11 @@ def test_corrected_edition_lists_what_changed(spark, congress):
     assert changes == [(3, "changed", f"TL{NB}01", f"TL{NB}01"), (7, "removed", f"TL{NB}02", None)]
 
 
+def test_only_edited_records_are_compared_as_blocks(spark, congress, tmp_path):
+    jobs.corrected_edition(spark, congress, str(tmp_path))
+    assert rows(read_current(spark, f"{tmp_path}/edited_records")) == [(3,), (7,)]
+
+
 def test_text_repair(spark):
     # Made up for the test: text as it looks after a wrong decoding, and correct text that must stay.
     cases = {"Ã§Ã£o": "ção", "SÃ\u0083O": "SÃO", "a \u0096 b": "a – b", "â€“ x": "– x", "Âº": "º", "\u0081": "\u0081",
