@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galley.functions import ids, names, text
-from galley.operators import contributors as contrib
 from galley.operators import prepare as prep
 from galley.operators.ordering import global_row_number
 from galley.plans import documents
@@ -23,7 +22,7 @@ RECORDS_PER_RUN = 20_000
 
 def printed_paragraphs(block: Column) -> Column:
     """The text of a publication block's paragraphs as it appears in print, without tags."""
-    inner = F.regexp_extract_all(block, F.lit(r"(?s)<p [^>]*/>|<p [^>]*[^/]>(.*?)</p>"), 1)
+    inner = F.regexp_extract_all(block, F.lit(r"<p [^>]*/>|<p [^>]*[^/]>([^<]*+(?:<(?!/p>)[^<]*+)*+)</p>"), 1)
     return F.transform(inner, lambda p: text.unescape(F.regexp_replace(p, "<[^>]*>", "")))
 
 
@@ -84,10 +83,13 @@ def lay_out(submissions: DataFrame, folder: str) -> DataFrame:
     """One row per record in publication order: its paragraphs and the place of each on the printed pages.
 
     ``headings`` counts the chapter and topic headings directly before the record, which stay with it.
-    Only line counts take part in sorting and page breaking; the text joins them at the end.
+    Only line counts take part in sorting and page breaking; the text joins them at the end. ``index_names`` holds the
+    keys of the record's authors in the author index.
     """
-    blocks = store_table(documents.record_blocks(prep.identify_records(submissions)).select(
-        "record_id", "chapter", "topic", "pub_id", printed_paragraphs(F.col("block")).alias("paragraphs")), f"{folder}/blocks")
+    index_names = F.array_distinct(F.transform("contributors", lambda x: names.index_name(x["full_name"])))
+    blocks = store_table(documents.record_blocks(prep.identify_records(submissions), keep=("contributors",)).select(
+        "record_id", "chapter", "topic", "pub_id", printed_paragraphs(F.col("block")).alias("paragraphs"),
+        index_names.alias("index_names")), f"{folder}/blocks")
     lines = F.transform("paragraphs", lambda p: F.greatest(F.lit(1), F.ceil(F.length(p) / CHARACTERS_PER_LINE)).cast("long"))
     records = global_row_number(
         blocks.select("record_id", "chapter", "topic", "pub_id", F.aggregate(lines, F.lit(0).cast("long"), lambda a, n: a + n).alias("lines")),
@@ -102,39 +104,48 @@ def lay_out(submissions: DataFrame, folder: str) -> DataFrame:
              .withColumn("height", F.col("lines") + F.col("headings")))
     page_of = lambda line: (F.col("page") + F.floor((F.col("above") + line) / LINES_PER_PAGE)).cast("long")
     placed = paginate(units).withColumns({"first_page": page_of(F.col("headings")), "last_page": page_of(F.col("height") - 1)})
-    return store_table(placed.join(blocks.select("record_id", "paragraphs"), "record_id"), f"{folder}/layout")
+    return store_table(placed.join(blocks.select("record_id", "paragraphs", "index_names"), "record_id"), f"{folder}/layout")
+
+
+def _in_order(rows: DataFrame, order: list[Column]) -> DataFrame:
+    """The rows dealt to tasks by ranges of ``order`` and sorted in each, as documents are written."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def printed_body(layout: DataFrame) -> DataFrame:
-    """The body line by line, each page under its number: ``(page, line, fragment)``."""
+    """The body line by line in print order, each page under its number.
+
+    The records are put in order before their paragraphs are cut into lines, so that the sort moves and samples
+    whole records and no line is cut twice.
+    """
     chapter, topic = documents.shown_chapter(F.col("chapter")), documents.shown_topic(F.col("topic"))
     headings = F.when(F.col("headings") == 2, F.array(chapter, topic)).when(F.col("headings") == 1, F.array(topic)).otherwise(F.array())
-    cut = F.flatten(F.transform("paragraphs", lambda p: F.transform(
-        F.sequence(F.lit(0), F.greatest(F.lit(1), F.ceil(F.length(p) / CHARACTERS_PER_LINE)).cast("int") - 1),
-        lambda i: F.regexp_replace(F.substring(p, i * CHARACTERS_PER_LINE + 1, F.lit(CHARACTERS_PER_LINE)), r"[\n\r\x0B\f]", " "))))
+    one_line = F.lit(f"(?s).{{1,{CHARACTERS_PER_LINE}}}")
+    cut = F.flatten(F.transform("paragraphs", lambda p: F.when(p == "", F.array(p)).otherwise(
+        F.regexp_extract_all(F.translate(p, "\n\r\x0B\f", "    "), one_line, F.lit(0)))))
     at = F.col("above") + F.col("nth")
-    lines = layout.select("page", "above", F.posexplode(F.concat(headings, cut)).alias("nth", "fragment")).select(
-        (F.col("page") + F.floor(at / LINES_PER_PAGE)).cast("long").alias("page"), (at % LINES_PER_PAGE + 1).alias("line"), "fragment")
-    numbers = lines.where("line = 1").select("page", F.lit(0).cast("long").alias("line"), F.concat(F.lit("— "), F.col("page").cast("string"), F.lit(" —")).alias("fragment"))
-    return lines.unionByName(numbers)
+    number = F.concat(F.lit("— "), (F.col("page") + F.floor(at / LINES_PER_PAGE)).cast("string"), F.lit(" —"))
+    return (_in_order(layout, [F.col("pos")])
+            .select("page", "above", F.posexplode(F.concat(headings, cut)).alias("nth", "text"))
+            .select(F.explode(F.when(at % LINES_PER_PAGE == 0, F.array(number, F.col("text"))).otherwise(F.array("text"))).alias("fragment")))
 
 
 def printed_contents(layout: DataFrame) -> DataFrame:
-    """Chapters and their topics with the page on which each begins."""
+    """Chapters and their topics in print order with the page on which each begins."""
     chapter, topic = documents.shown_chapter(F.col("chapter")), documents.shown_topic(F.col("topic"))
     entry = lambda title, line: F.struct(line.alias("line"), F.concat(
         title, F.lit(" ... "), (F.col("page") + F.floor((F.col("above") + line) / LINES_PER_PAGE)).cast("string")).alias("fragment"))
     both = F.when(F.col("headings") == 2, F.array(entry(chapter, F.lit(0)), entry(topic, F.lit(1)))).otherwise(F.array(entry(topic, F.lit(0))))
-    return layout.where("headings > 0").select("pos", F.inline(both))
+    return _in_order(layout.where("headings > 0").select("pos", F.inline(both)), [F.col("pos"), F.col("line")])
 
 
-def printed_author_index(layout: DataFrame, submissions: DataFrame) -> DataFrame:
+def printed_author_index(layout: DataFrame) -> DataFrame:
     """Each author in Portuguese order with the works and the pages on which they begin."""
-    people = contrib.build_contributors(submissions).select("record_id", names.index_name(F.col("full_name")).alias("index_name")).distinct()
     work = F.struct("pos", F.concat("pub_id", F.lit(", p. "), F.col("first_page").cast("string")).alias("shown"))
-    return (people.join(layout.select("record_id", "pos", "pub_id", "first_page"), "record_id").groupBy("index_name")
-            .agg(F.array_sort(F.collect_list(work)).alias("works"))
-            .select("index_name", F.concat("index_name", F.lit(" ... "), F.array_join("works.shown", "; ")).alias("fragment")))
+    lines = (layout.select(F.explode("index_names").alias("index_name"), work.alias("work")).groupBy("index_name")
+             .agg(F.sort_array(F.collect_list("work")).alias("works"))
+             .select("index_name", F.concat("index_name", F.lit(" ... "), F.array_join("works.shown", "; ")).alias("fragment")))
+    return _in_order(lines, ids.pt_order(F.col("index_name")))
 
 
 def printed_edition(submissions: DataFrame, out_dir: str) -> DataFrame:
@@ -143,8 +154,6 @@ def printed_edition(submissions: DataFrame, out_dir: str) -> DataFrame:
     Returns the first and last page of each record: ``(record_id, first_page, last_page)``.
     """
     layout = lay_out(submissions, out_dir)
-    for name, lines, order in (("body", printed_body(layout), [F.col("page"), F.col("line")]),
-                               ("contents", printed_contents(layout), [F.col("pos"), F.col("line")]),
-                               ("index", printed_author_index(layout, submissions), ids.pt_order(F.col("index_name")))):
-        write_document(lines.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("pos", F.lit(0)), f"{out_dir}/printed-{name}", in_order=True)
+    for name, lines in (("body", printed_body(layout)), ("contents", printed_contents(layout)), ("index", printed_author_index(layout))):
+        write_document(lines.select("fragment", F.lit(0).alias("pos")), f"{out_dir}/printed-{name}", in_order=True)
     return layout.select("record_id", "first_page", "last_page")

@@ -212,6 +212,12 @@ def test_printed_pages(spark, folder, works, tmp_path):
     assert max(b - a for a, b in zip(numbers, [*numbers[1:], len(body)])) <= 61
 
 
+def test_records_are_ordered_before_their_lines_are_cut(spark, small, tmp_path):
+    body = printed.printed_body(printed.lay_out(jobs._subs(spark, small), str(tmp_path)))
+    plan = body._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Generate") < plan.index("RepartitionByExpression")
+
+
 def test_page_breaks_do_not_depend_on_the_runs(spark, small, monkeypatch, tmp_path):
     whole = {tuple(r) for r in jobs.printed_edition(spark, small, str(tmp_path / "a")).collect()}
     monkeypatch.setattr(printed, "RECORDS_PER_RUN", 7)
